@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.common import (
-    JUNK_WORDS, NONEMPTY_JUNK_WORDS, collect_small, is_junk, non_empty,
+    JUNK_WORDS, NONEMPTY_JUNK_WORDS, collect_small, is_junk,
 )
 from lodgeflow.functions.places import Gazetteer, strip_ws
 
@@ -132,20 +132,23 @@ def year_range(col: str, year: int) -> Column:
 # Write-side gate
 # ---------------------------------------------------------------------------------
 
-def junk_reason(registry: Registry) -> Column:
+def junk_reason(registry: Registry, record_type: str = "record_type",
+                location_verified: str = "location_verified") -> Column:
     """First write-side rule a row breaks, or NULL when it may be stored.
 
-    Values are compared trimmed and lower-cased, NULL as ''.
+    Values are compared trimmed and lower-cased, NULL as ''.  The record
+    type and verified flag may be read from other columns (for example
+    values promoted out of raw_data).
     """
     src = F.lower(strip_ws(F.coalesce(F.col("source"), F.lit(""))))
     kind = registry.kind_of(src)
-    rtype = F.lower(strip_ws(F.coalesce(F.col("record_type"), F.lit(""))))
+    rtype = F.lower(strip_ws(F.coalesce(F.col(record_type), F.lit(""))))
     return (
         F.when(kind.isNull() | (kind == F.lit("catalogue")), F.lit("source"))
         .when(is_junk(F.col("hotel_name")), F.lit("name"))
         .when(is_junk(F.col("city")), F.lit("city"))
         .when((kind == F.lit("government")) & rtype.isin(*STATISTICS_RECORD_TYPES), F.lit("statistics"))
-        .when((kind == F.lit("travel")) & ~F.coalesce(F.col("location_verified"), F.lit(False)),
+        .when((kind == F.lit("travel")) & ~F.coalesce(F.col(location_verified), F.lit(False)),
               F.lit("unverified"))
     )
 
@@ -246,7 +249,12 @@ def merged_raw_data() -> Column:
 
 def validate_offers(offers: DataFrame, registry: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Annotate every offer with the constraints it breaks; nothing is dropped."""
-    reg = Registry(registry)
+    errors = validation_errors(Registry(registry), as_of)
+    return offers.select(F.col("id"), errors.alias("errors")).withColumn("is_valid", F.size("errors") == 0)
+
+
+def validation_errors(reg: Registry, as_of: dt.date | str) -> Column:
+    """Codes of the record constraints a row breaks, in a fixed order."""
     c = F.col
     as_of_d = F.lit(as_of).cast("date")
     name_norm = F.trim(F.regexp_replace(c("hotel_name"), r"(?U)\s+", " "))
@@ -271,8 +279,7 @@ def validate_offers(offers: DataFrame, registry: DataFrame, as_of: dt.date | str
         ("url", F.coalesce(F.char_length(c("url")) > 2000, F.lit(False))),
         ("address", F.coalesce(F.char_length(c("address")) > 500, F.lit(False))),
     ]
-    errors = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
-    return offers.select(c("id"), errors.alias("errors")).withColumn("is_valid", F.size("errors") == 0)
+    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
 
 
 VALIDATION_CODES = ("name", "source", "city", "country", "checkin", "checkout", "rate", "currency",
@@ -280,19 +287,21 @@ VALIDATION_CODES = ("name", "source", "city", "country", "checkin", "checkout",
 
 
 def validation_report(offers: DataFrame, registry: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Accepted and rejected counts and failures per rule, by trimmed lower-cased source."""
-    validated = validate_offers(
-        offers.select("id", "hotel_name", "source", "city", "country", "checkin_date", "checkout_date",
-                      "nightly_rate", "currency", "available_rooms", "occupancy_pct", "room_type",
-                      "guest_score", "review_count", "url", "address"),
-        registry, as_of,
-    )
-    joined = validated.join(offers.select("id", F.lower(strip_ws(F.col("source"))).alias("src")), "id")
-    aggs = [F.count_if(F.col("is_valid")).alias("accepted"), F.count_if(~F.col("is_valid")).alias("rejected")]
-    aggs += [F.count_if(F.array_contains("errors", code)).alias(code) for code in VALIDATION_CODES]
-    per_source = joined.groupBy(F.col("src").alias("source")).agg(*aggs)
+    """Accepted and rejected counts and failures per rule, by trimmed lower-cased source.
+
+    Errors are computed and counted in the same pass: one partial and one
+    final aggregate keyed by source, then the wide counts are turned into
+    (source, measure, value) rows.
+    """
+    errors = validation_errors(Registry(registry), as_of)
+    rows = offers.select(F.lower(strip_ws(F.col("source"))).alias("source"), errors.alias("errors"))
+    valid = F.size("errors") == 0
     measures = ["accepted", "rejected", *VALIDATION_CODES]
-    long = per_source.unpivot("source", measures, "measure", "value")
+    aggs = [F.count_if(valid).alias("m_accepted"), F.count_if(~valid).alias("m_rejected")]
+    aggs += [F.count_if(F.array_contains("errors", code)).alias(f"m_{code}") for code in VALIDATION_CODES]
+    per_source = rows.groupBy("source").agg(*aggs)
+    long = per_source.select("source", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"m_{m}").alias("value")) for m in measures])))
     return long.filter(F.col("value") != 0)
 
 
@@ -317,4 +326,3 @@ def precheck_offers(offers: DataFrame, registry: DataFrame) -> DataFrame:
     return offers.select(c("id"), reason.isNull().alias("is_valid"), reason.alias("reason"))
 
 
-JUNK_SQL_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in JUNK_WORDS)
