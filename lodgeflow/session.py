@@ -21,10 +21,10 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "lodgeflow") -> SparkSession:
+                  app_name: str = "lodgeflow", extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library expects."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in SESSION_CONF.items():
+    for key, value in {**SESSION_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -39,15 +39,18 @@ def shared_dir(spark: SparkSession) -> str:
     reach.  Only a local session without that setting gets a fresh
     temporary folder, which is then recorded as the session's setting.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="lodgeflow-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    local = tempfile.mkdtemp(prefix="lodgeflow-")
+    sc.setCheckpointDir(local)
+    return sc.getCheckpointDir() or local
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
