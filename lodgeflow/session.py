@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,33 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     path = os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (page parsing) need the package
+    there.  When it was not already passed with ``--py-files``, the
+    package's source is zipped on the driver and added with ``addPyFile``,
+    which Spark serves to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    submitted = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if "lodgeflow" not in submitted:
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        parent = os.path.dirname(pkg_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="lodgeflow-code-"), "lodgeflow.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _dirs, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(root, name)
+                        zf.write(path, os.path.relpath(path, parent))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
