@@ -11,8 +11,12 @@ hotel.
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeflow.functions.common import JUNK_WORDS, round_half_up
 from lodgeflow.functions.places import Gazetteer, strip_ws
@@ -35,11 +39,18 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
 # Search pages
 # ---------------------------------------------------------------------------------
 
-def scan_search_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per search page: context, item count, next-control state and the raw cards."""
+def scan_search_pages(pages: DataFrame, profiles: DataFrame, with_candidates: bool = False) -> DataFrame:
+    """One row per search page: context, item count, next-control state and the raw cards.
+
+    ``with_candidates`` also reads the hotel-like objects of JSON blobs in
+    the page's scripts (map-site pages) in the same pass.
+    """
+    extras = {"candidates": (T.ArrayType(HOTEL_CANDIDATE), lambda page: hotel_objects(find_blobs(page["html"])))} \
+        if with_candidates else None
     return scan_pages(
         pages_of_kind(pages, "search"), load_profiles(profiles), item_field="item", fields=SEARCH_FIELDS,
-        page_fields={"next_state": "next"}, with_card_text=True, with_jsonld=True, carry=PAGE_CONTEXT)
+        page_fields={"next_state": "next"}, with_card_text=True, with_jsonld=True, carry=PAGE_CONTEXT,
+        extras=extras)
 
 
 def card_records(scanned: DataFrame) -> DataFrame:
@@ -243,39 +254,44 @@ def resolve_cities(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame,
 # Pagination
 # ---------------------------------------------------------------------------------
 
-def trim_pagination(scanned: DataFrame) -> DataFrame:
-    """Pages a sequential crawler would have used, per search.
+def with_pagination(scanned: DataFrame) -> DataFrame:
+    """Flag the pages a sequential crawler would have used, keeping every column of ``scanned``.
 
     ``scanned`` is a search-page scan over all captures (failed ones
     included, as rows with no parse).  Each page number is represented by
     its earliest capture; pages are walked in order and the walk stops
     before a missing, failed or empty page and after a page whose next
-    control is absent or disabled.  The window is partitioned by search, so
-    each search's handful of pages is ordered within one task.
+    control is absent or disabled.  Adds ``kept`` and ``is_last``.  Both
+    windows are partitioned by search alone, so the whole decision costs
+    one exchange, and each search's handful of pages is ordered in one task.
     """
     c = F.col
-    first_capture = Window.partitionBy("search_id", "page_no").orderBy("fetched_at", "page_id")
-    pages = (scanned.filter(c("search_id").isNotNull() & c("page_no").isNotNull())
-             .withColumn("_rank", F.row_number().over(first_capture))
-             .filter(c("_rank") == 1).drop("_rank"))
-    usable = c("fetch_ok") & c("n_items").isNotNull() & (c("n_items") > 0)
-    stops_after = c("next_state").isin("absent", "disabled")
-    walk = Window.partitionBy("search_id").orderBy("page_no")
+    by_search = Window.partitionBy("search_id")
+    captures = by_search.orderBy("page_no", "fetched_at", "page_id")
+    firsts = (scanned.filter(c("search_id").isNotNull() & c("page_no").isNotNull())
+              .withColumn("_prev_no", F.lag("page_no").over(captures))
+              .filter(c("_prev_no").isNull() | (c("_prev_no") != c("page_no"))).drop("_prev_no"))
+    usable = F.coalesce(c("fetch_ok") & c("n_items").isNotNull() & (c("n_items") > 0), F.lit(False))
+    stops_after = F.coalesce(c("next_state").isin("absent", "disabled"), F.lit(True))
+    walk = by_search.orderBy("page_no")
     before = walk.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = pages.select(
-        "search_id", "page_no", "page_id",
-        F.coalesce(usable, F.lit(False)).alias("_ok"),
-        F.coalesce(stops_after, F.lit(True)).alias("_stop"),
-    ).withColumns({
+    flagged = firsts.withColumns({
+        "_ok": usable,
         # Pages must be contiguous from 0: page k sits at row k of its search.
         "_row": F.row_number().over(walk) - 1,
-        "_bad_before": F.coalesce(F.max(~c("_ok")).over(before), F.lit(False)),
-        "_stop_before": F.coalesce(F.max(c("_stop")).over(before), F.lit(False)),
+        "_bad_before": F.coalesce(F.max(~usable).over(before), F.lit(False)),
+        "_stop_before": F.coalesce(F.max(stops_after).over(before), F.lit(False)),
     })
-    kept = flagged.filter(c("_ok") & ~c("_bad_before") & ~c("_stop_before") & (c("_row") == c("page_no")))
-    last = Window.partitionBy("search_id")
-    return kept.withColumn("is_last", c("page_no") == F.max("page_no").over(last)).select(
-        "search_id", "page_no", "page_id", "is_last")
+    kept = c("_ok") & ~c("_bad_before") & ~c("_stop_before") & (c("_row") == c("page_no"))
+    marked = flagged.withColumn("kept", kept)
+    last_kept = F.max(F.when(c("kept"), c("page_no"))).over(by_search)
+    return marked.withColumn("is_last", c("kept") & (c("page_no") == last_kept)).drop(
+        "_ok", "_row", "_bad_before", "_stop_before")
+
+
+def trim_pagination(scanned: DataFrame) -> DataFrame:
+    """One row per kept search page: search, page number, the capture used and whether it is the last."""
+    return with_pagination(scanned).filter(F.col("kept")).select("search_id", "page_no", "page_id", "is_last")
 
 
 def scan_all_search_captures(pages: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -400,3 +416,214 @@ def review_summary(details: DataFrame, reviews: DataFrame) -> DataFrame:
         F.coalesce(F.col("reviews_with_scores"), F.lit(0).cast("bigint")).alias("reviews_with_scores"),
         F.coalesce(round_half_up(F.col("_avg"), 2), F.lit(0.0)).alias("average_score"),
     )
+
+
+# ---------------------------------------------------------------------------------
+# Map-site fallbacks: JSON blobs in scripts, then visible card text
+# ---------------------------------------------------------------------------------
+
+# Script patterns holding hotel JSON on map-site search pages.
+APP_STATE_BLOB = re.compile(r"window\.__APP_STATE__ = (.*?);</script>", re.S)
+CALLBACK_BLOB = re.compile(r"AF_initDataCallback\(\{data: (\[.*?\])\}\);", re.S)
+HOTEL_CANDIDATE = T.StructType([
+    T.StructField("position", T.IntegerType()), T.StructField("name", T.StringType()),
+    T.StructField("rating", T.StringType()), T.StructField("price", T.StringType()),
+    T.StructField("address", T.StringType()),
+])
+
+
+def find_blobs(html: str | None) -> list[str]:
+    """JSON text of every app-state and data-callback blob of a page, pattern by pattern."""
+    if not html:
+        return []
+    return APP_STATE_BLOB.findall(html) + CALLBACK_BLOB.findall(html)
+
+
+def _first_truthy(node: dict, *keys: str):
+    for k in keys:
+        v = node.get(k)
+        if v:
+            return v
+    return None
+
+
+def hotel_objects(blobs: list[str]) -> list[dict]:
+    """Hotel-like objects at any depth of the JSON blobs, in document (pre-)order.
+
+    An object counts when its name (else title) is longer than 3 characters
+    and it has a rating, a price or an address.  Invalid blobs are skipped.
+    """
+    found: list[dict] = []
+
+    def walk(node) -> None:
+        stack = [node]
+        while stack:
+            item = stack.pop()
+            if isinstance(item, dict):
+                name = _first_truthy(item, "name", "title")
+                if name and len(str(name)) > 3:
+                    rating = _first_truthy(item, "rating", "userRating")
+                    price = _first_truthy(item, "price", "displayPrice")
+                    address = _first_truthy(item, "address", "formattedAddress")
+                    if rating or price or address:
+                        found.append({
+                            "position": len(found), "name": str(name),
+                            "rating": None if rating is None else str(rating),
+                            "price": None if price is None else str(price),
+                            "address": str(address) if address else "",
+                        })
+                stack.extend(reversed(list(item.values())))
+            elif isinstance(item, list):
+                stack.extend(reversed(item))
+
+    for blob in blobs or []:
+        try:
+            doc = json.loads(blob)
+        except (ValueError, TypeError):
+            continue
+        walk(doc)
+    return found
+
+
+def embedded_candidates(scanned: DataFrame) -> DataFrame:
+    """One row per hotel-like JSON object of a scan made with candidates, page context carried."""
+    context = [x for x in PAGE_CONTEXT if x in scanned.columns]
+    return scanned.select(*context, F.explode("candidates").alias("h")).select(*context, "h.*")
+
+
+FALLBACK_COLUMNS = ("page_id", "item_pos", "source", "hotel_name", "url", "nightly_rate", "currency",
+                    "guest_score", "review_count", "address", "room_type", "city", "location_verified",
+                    "search_city", "checkin_date", "checkout_date", "fetched_at", "search_id", "page_no")
+
+
+def candidate_city(gaz: Gazetteer, name: Column, address: Column) -> Column:
+    """City of a JSON hotel object: its cleaned address, else its cleaned name ('' when none)."""
+    return first_nonempty(gaz.match_text(X.clean_text(address)), gaz.match_text(X.clean_text(name)))
+
+
+def embedded_offers(scanned: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Verified hotel offers from the JSON objects of a scan made with candidates."""
+    gaz = Gazetteer(gazetteer)
+    c = F.col
+    cands = embedded_candidates(scanned)
+    named = cands.select(
+        *[x for x in PAGE_CONTEXT if x in cands.columns], "position",
+        X.clean_text(c("name")).alias("hotel_name"),
+        X.clean_text(c("address")).alias("address"),
+        F.least(c("rating").try_cast("double"), F.lit(10.0)).alias("guest_score"),
+        F.coalesce(F.regexp_replace(F.coalesce(c("price"), F.lit("")), r"[^0-9.]", "").try_cast("double"),
+                   F.lit(0.0)).alias("nightly_rate"),
+    )
+    resolved = named.withColumn("city", first_nonempty(gaz.match_text(c("address")), gaz.match_text(c("hotel_name"))))
+    return resolved.filter(c("city") != F.lit("")).withColumns({
+        "address": F.when(c("address") == F.lit(""), F.concat(c("city"), F.lit(", Ceylara"))).otherwise(c("address")),
+        "currency": F.lit("USD"),
+    })
+
+
+def extract_embedded_offers(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame,
+                            source: str = "mapstay") -> DataFrame:
+    """Hotel offers inside JSON blobs of map-site search page scripts."""
+    mapsite = pages.filter(F.col("source") == F.lit(source))
+    scanned = scan_search_pages(mapsite, profiles, with_candidates=True)
+    return embedded_offers(scanned, gazetteer).select(
+        "page_id", "position", "hotel_name", "address", "city", "nightly_rate", "currency", "guest_score")
+
+
+TEXT_CARDS_PER_PAGE = 40
+MIN_CARD_TEXT = 5
+MIN_CARD_NAME = 4
+MAX_CARD_NAME = 120
+
+
+def text_card_array(items: Column, gaz: Gazetteer) -> Column:
+    """Kept text cards of one page's card array: (card_pos, name, city, text).
+
+    Cards are cleaned, named and resolved in place; a name is used up only
+    by a kept card, so later cards with the same name (case-blind) are
+    skipped.  Works within the page's row, so it needs no shuffle.
+    """
+    def card(it: Column) -> Column:
+        text = X.clean_text(it.getField("card_text"))
+        name = F.substring(strip_ws(F.substring_index(F.substring_index(text, "·", 1), "—", 1)), 1, MAX_CARD_NAME)
+        return F.struct(it.getField("item_pos").alias("card_pos"), text.alias("text"), name.alias("name"))
+
+    first = F.filter(F.coalesce(items, F.array()), lambda it: it.getField("item_pos") < TEXT_CARDS_PER_PAGE)
+    named = F.filter(F.transform(first, card), lambda x: (F.char_length(x.getField("text")) >= MIN_CARD_TEXT)
+                     & (F.char_length(x.getField("name")) >= MIN_CARD_NAME))
+    resolved = F.transform(named, lambda x: F.struct(
+        x.getField("card_pos").alias("card_pos"), x.getField("text").alias("text"), x.getField("name").alias("name"),
+        first_nonempty(gaz.match_text(x.getField("text")), gaz.match_text(x.getField("name"))).alias("city")))
+    verified = F.filter(resolved, lambda x: x.getField("city") != F.lit(""))
+    return F.filter(verified, lambda x, i: ~F.exists(
+        F.slice(verified, 1, i), lambda y: F.lower(y.getField("name")) == F.lower(x.getField("name"))))
+
+
+def text_card_offers(scanned: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Verified hotel names from the visible text of each page's first 40 cards."""
+    gaz = Gazetteer(gazetteer)
+    c = F.col
+    context = [x for x in PAGE_CONTEXT if x in scanned.columns]
+    kept = scanned.select(*context, F.explode(text_card_array(c("items"), gaz)).alias("k"))
+    return kept.select(
+        *context, c("k.card_pos").alias("card_pos"), c("k.name").alias("hotel_name"), c("k.city").alias("city"),
+        F.substring(c("k.text"), 1, CARD_ADDRESS_CHARS).alias("address"))
+
+
+def has_named_card(items: Column) -> Column:
+    """The page has a card whose cleaned name is neither empty nor a junk word."""
+    return F.exists(F.coalesce(items, F.array()), lambda it: ~is_junk_name(X.clean_text(it.getField("name"))))
+
+
+def has_verified_object(candidates: Column, gaz: Gazetteer) -> Column:
+    """The page has a JSON hotel object whose address or name names a city."""
+    return F.exists(F.coalesce(candidates, F.array()), lambda h: candidate_city(
+        gaz, h.getField("name"), h.getField("address")) != F.lit(""))
+
+
+def page_route(gaz: Gazetteer) -> Column:
+    """Which extractor serves a scanned page: 'cards', else 'json', else 'text'."""
+    c = F.col
+    return (F.when(has_named_card(c("items")), F.lit("cards"))
+            .when(has_verified_object(c("candidates"), gaz), F.lit("json"))
+            .otherwise(F.lit("text")))
+
+
+LARGE_PAGE_CHARS = 10_000
+
+
+def extraction_health(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per source: search pages, pages that yield records, their share, and large pages yielding none.
+
+    Every capture counts.  The yield of a page is decided from its own
+    parsed arrays; the per-page flags are then joined back to all captures
+    (one row per page on each side) and aggregated by source.
+    """
+    gaz = Gazetteer(gazetteer)
+    c = F.col
+    scanned = scan_search_pages(pages, profiles, with_candidates=True)
+    productive = scanned.select(
+        "page_id",
+        (has_named_card(c("items")) | has_verified_object(c("candidates"), gaz)
+         | (F.size(text_card_array(c("items"), gaz)) > 0)).alias("productive"))
+    captures = pages.filter(c("page_kind") == F.lit("search")).select(
+        "page_id", "source", F.coalesce(F.char_length("html"), F.lit(0)).alias("chars"))
+    flagged = captures.join(productive, "page_id", "left").withColumn(
+        "productive", F.coalesce(c("productive"), F.lit(False)))
+    per_source = flagged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(c("productive")).alias("productive_pages"),
+        F.count_if(~c("productive") & (c("chars") > LARGE_PAGE_CHARS)).alias("large_empty_pages"),
+    )
+    return per_source.select("source", "pages", "productive_pages",
+                             (c("productive_pages") / c("pages")).alias("yield_share"), "large_empty_pages")
+
+
+def extract_text_cards(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame,
+                       source: str = "mapstay") -> DataFrame:
+    """Last-resort hotel names from the visible text of map-site cards."""
+    mapsite = pages.filter(F.col("source") == F.lit(source))
+    cards = text_card_offers(scan_search_pages(mapsite, profiles), gazetteer)
+    return cards.select("page_id", "card_pos", "hotel_name", "city",
+                        F.lit(None).cast("double").alias("nightly_rate"),
+                        F.lit(None).cast("double").alias("guest_score"))

@@ -18,6 +18,7 @@ from lodgeflow.functions.common import (
 from lodgeflow.functions.places import Gazetteer, strip_ws
 
 STATISTICS_RECORD_TYPES = ("tourist_arrival", "monthly_report", "generic", "revenue")
+DEFAULT_COUNTRY = "Ceylara"
 
 
 class Registry:
@@ -193,30 +194,33 @@ def normalize_currency(col: Column) -> Column:
     )
 
 
-def conform_offers(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Bring stored offers to the canonical typed shape with defaults filled."""
-    gaz = Gazetteer(gazetteer)
+def conformed_columns(gaz: Gazetteer) -> dict[str, Column]:
+    """The canonical typed offer columns, defaults filled, as expressions over a raw offer row."""
     c = F.col
     checkin = F.coalesce(c("checkin_date"), F.to_date(c("scraped_at")))
-    return offers.select(
-        c("id"),
-        strip_ws(c("hotel_name")).alias("hotel_name"),
-        F.lower(strip_ws(c("source"))).alias("source"),
-        gaz.normalize(c("city")).alias("city"),
-        F.coalesce(c("country"), F.lit("Ceylara")).alias("country"),
-        checkin.alias("checkin_date"),
-        F.coalesce(c("checkout_date"), checkin).alias("checkout_date"),
-        F.coalesce(c("nightly_rate"), F.lit(0.0)).alias("nightly_rate"),
-        normalize_currency(c("currency")).alias("currency"),
-        F.coalesce(c("available_rooms"), F.lit(0)).alias("available_rooms"),
-        F.coalesce(c("occupancy_pct"), F.lit(0.0)).alias("occupancy_pct"),
-        F.coalesce(c("room_type"), F.lit("")).alias("room_type"),
-        F.coalesce(c("guest_score"), F.lit(0.0)).alias("guest_score"),
-        F.coalesce(c("review_count"), F.lit(0).cast("bigint")).alias("review_count"),
-        F.coalesce(c("url"), F.lit("")).alias("url"),
-        F.coalesce(c("address"), F.lit("")).alias("address"),
-        merged_raw_data().alias("raw_data"),
-    )
+    return {
+        "hotel_name": strip_ws(c("hotel_name")),
+        "source": F.lower(strip_ws(c("source"))),
+        "city": gaz.normalize(c("city")),
+        "country": F.coalesce(c("country"), F.lit(DEFAULT_COUNTRY)),
+        "checkin_date": checkin,
+        "checkout_date": F.coalesce(c("checkout_date"), checkin),
+        "nightly_rate": F.coalesce(c("nightly_rate"), F.lit(0.0)),
+        "currency": normalize_currency(c("currency")),
+        "available_rooms": F.coalesce(c("available_rooms"), F.lit(0)),
+        "occupancy_pct": F.coalesce(c("occupancy_pct"), F.lit(0.0)),
+        "room_type": F.coalesce(c("room_type"), F.lit("")),
+        "guest_score": F.coalesce(c("guest_score"), F.lit(0.0)),
+        "review_count": F.coalesce(c("review_count"), F.lit(0).cast("bigint")),
+        "url": F.coalesce(c("url"), F.lit("")),
+        "address": F.coalesce(c("address"), F.lit("")),
+    }
+
+
+def conform_offers(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Bring stored offers to the canonical typed shape with defaults filled."""
+    cols = conformed_columns(Gazetteer(gazetteer))
+    return offers.select(F.col("id"), *[e.alias(n) for n, e in cols.items()], merged_raw_data().alias("raw_data"))
 
 
 def _as_variant(col: Column) -> Column:

@@ -165,7 +165,8 @@ def map_pages(pages: DataFrame, carry: tuple[str, ...], computed: T.StructType,
 def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
                item_field: str | None, fields: dict[str, str], page_fields: dict[str, str] | None = None,
                list_fields: tuple[str, ...] = (), with_card_text: bool = False, with_jsonld: bool = False,
-               max_items: int | None = None, carry: tuple[str, ...] = ("page_id",)) -> DataFrame:
+               max_items: int | None = None, carry: tuple[str, ...] = ("page_id",),
+               extras: dict | None = None) -> DataFrame:
     """One row per parsed page: carried columns, page-level values and an array of matched items.
 
     ``item_field`` names the profile field whose selector finds the items
@@ -176,8 +177,11 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     source's profile lacks the field.  ``n_items`` counts every matched
     item; at most ``max_items`` are returned.  Pages whose source has no
     profile (or no item selector, when items are asked for) yield nothing.
+    ``extras`` maps further output names to ``(type, fn(page) -> value)``,
+    computed from the page's row in the same pass.
     """
     page_fields = page_fields or {}
+    extras = extras or {}
 
     def ftype(name: str) -> T.DataType:
         return _field_type("list" if name in list_fields else "text")
@@ -192,6 +196,7 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
         [T.StructField("n_items", T.IntegerType())]
         + [T.StructField(o, ftype(o)) for o in page_fields]
         + [T.StructField("items", T.ArrayType(T.StructType(item_struct)))]
+        + [T.StructField(name, dtype) for name, (dtype, _fn) in extras.items()]
     )
 
     def rule_for(profile: dict[str, Rule], name: str, out_name: str) -> Rule | None:
@@ -231,6 +236,8 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
                 item["jsonld"] = jsonld_blocks(node)
             items.append(item)
         row["items"] = items
+        for name, (_dtype, fn) in extras.items():
+            row[name] = fn(page)
         return [row]
 
     return map_pages(pages, carry, computed, per_page)
