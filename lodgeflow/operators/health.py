@@ -19,12 +19,11 @@ RUN_COLUMNS = ("run_id", "batch_id", "source", "city", "status", "records_scrape
                "started_at", "completed_at", "duration_seconds", "data_last_scraped_at")
 
 
-def build_runs(run_events: DataFrame) -> DataFrame:
-    """One row per run that has a start event, paired with its latest completion.
+def pair_run_events(run_events: DataFrame) -> DataFrame:
+    """Per run: the earliest start ``s`` and the latest completion ``c`` (structs; NULL when absent).
 
-    A single aggregation keyed by ``run_id`` takes the earliest start and the
-    latest completion (conditional min/max over structs), so the pairing is
-    one exchange and needs no join.
+    Min and max over structs are mergeable, so this one aggregation serves
+    both the batch job and the streaming state keyed by run.
     """
     is_start = F.col("event") == "start"
     is_done = F.col("event") == "complete"
@@ -33,9 +32,13 @@ def build_runs(run_events: DataFrame) -> DataFrame:
     done = F.max(F.when(is_done, F.struct(
         F.col("ts").alias("ts"), "status", "records_scraped", "error_message", "duration_seconds",
         "data_last_scraped_at")))
-    paired = run_events.groupBy("run_id").agg(start.alias("s"), done.alias("c")).filter(F.col("s").isNotNull())
+    return run_events.groupBy("run_id").agg(start.alias("s"), done.alias("c"))
+
+
+def runs_from_pairs(paired: DataFrame) -> DataFrame:
+    """Run rows from paired events: runs with no start are ignored, unfinished ones stay 'started'."""
     finished = F.col("c").isNotNull()
-    return paired.select(
+    return paired.filter(F.col("s").isNotNull()).select(
         "run_id",
         F.col("s.batch_id").alias("batch_id"),
         F.col("s.source").alias("source"),
@@ -50,6 +53,16 @@ def build_runs(run_events: DataFrame) -> DataFrame:
     )
 
 
+def build_runs(run_events: DataFrame) -> DataFrame:
+    """One row per run that has a start event, paired with its latest completion.
+
+    A single aggregation keyed by ``run_id`` takes the earliest start and the
+    latest completion (conditional min/max over structs), so the pairing is
+    one exchange and needs no join.
+    """
+    return runs_from_pairs(pair_run_events(run_events))
+
+
 def _status_aggs() -> list[Column]:
     c = F.col
     success = c("status") == "success"
