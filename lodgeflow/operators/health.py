@@ -258,13 +258,20 @@ def duration_histograms(fetch_events: DataFrame) -> DataFrame:
 
 BUILD_RUNS_SQL = """
 WITH s AS (
-    SELECT run_id, min({'ts': ts, 'batch_id': batch_id, 'source': source, 'city': city}) AS s
-    FROM run_events WHERE event = 'start' GROUP BY run_id),
+    SELECT run_id, {'ts': ts, 'batch_id': batch_id, 'source': source, 'city': city} AS s
+    FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ts, batch_id NULLS FIRST,
+                 source NULLS FIRST, city NULLS FIRST) AS rn
+          FROM run_events WHERE event = 'start')
+    WHERE rn = 1),
 c AS (
-    SELECT run_id, max({'ts': ts, 'status': status, 'records_scraped': records_scraped,
-                        'error_message': error_message, 'duration_seconds': duration_seconds,
-                        'data_last_scraped_at': data_last_scraped_at}) AS c
-    FROM run_events WHERE event = 'complete' GROUP BY run_id)
+    SELECT run_id, {'ts': ts, 'status': status, 'records_scraped': records_scraped,
+                    'error_message': error_message, 'duration_seconds': duration_seconds,
+                    'data_last_scraped_at': data_last_scraped_at} AS c
+    FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ts DESC, status DESC NULLS LAST,
+                 records_scraped DESC NULLS LAST, error_message DESC NULLS LAST,
+                 duration_seconds DESC NULLS LAST, data_last_scraped_at DESC NULLS LAST) AS rn
+          FROM run_events WHERE event = 'complete')
+    WHERE rn = 1)
 SELECT s.run_id, s.s.batch_id AS batch_id, s.s.source AS source, s.s.city AS city,
        coalesce(c.c.status, 'started') AS status,
        CASE WHEN c.c IS NULL THEN 0 ELSE c.c.records_scraped END AS records_scraped,
