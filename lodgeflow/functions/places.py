@@ -38,6 +38,30 @@ def title_case(col: Column) -> Column:
     return F.when(col.isNull(), F.lit(None)).when(col == "", F.lit("")).otherwise(F.array_join(titled, ""))
 
 
+def trie_pattern(words) -> str:
+    """A regex matching any of ``words``, factored as a character trie.
+
+    At each position the engine follows one branch per character instead
+    of trying every word, and optional longer continuations are tried
+    first, so the longest word starting there that fits the context wins.
+    """
+    trie: dict = {}
+    for word in words:
+        node = trie
+        for ch in word:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        branches = [re.escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return "(?:" + body + ")?" if "" in node else body
+
+    return emit(trie)
+
+
 class Gazetteer:
     """Literal lookups built from the gazetteer dimension."""
 
@@ -80,8 +104,7 @@ class Gazetteer:
         """
         if not self.rows:
             return F.when(text.isNull(), F.lit("")).otherwise(F.lit(""))
-        aliases = sorted(self.alias_to_city, key=lambda a: (-len(a), a))
-        pattern = r"(?U)(?=\b(" + "|".join(re.escape(a) for a in aliases) + r")\b)"
+        pattern = r"(?U)(?=\b(" + trie_pattern(self.alias_to_city) + r")\b)"
         lowered = F.lower(F.coalesce(text, F.lit("")))
         found = F.regexp_extract_all(lowered, F.lit(pattern), 1)
         ranked = F.transform(

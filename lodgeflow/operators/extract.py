@@ -157,41 +157,39 @@ def resolve_card_cities(cards: DataFrame, gaz: Gazetteer) -> DataFrame:
 
     ``cards`` has ``hotel_name``, ``url`` (absolute), ``address`` (cleaned
     CSS address), ``card_text`` and ``ld`` (see :func:`jsonld_location`).
-    Pass 1 resolves the CSS fields; pass 2, when the CSS address is empty
-    and JSON-LD has one, resolves the JSON-LD locality and address and wins
-    when verified; pass 3, when still unverified, resolves the first 800
-    characters of the card text, which also fill an empty address.  Each
-    alias scan is a named column computed once.
+    Pass 1 resolves the CSS address, then name, then link; pass 2, when the
+    CSS address is empty and JSON-LD has one, resolves the JSON-LD locality
+    and address (then name and link) and wins when verified; pass 3, when
+    still unverified, resolves the first 800 characters of the card text,
+    which also fill an empty address.  Alias scans sit inside conditional
+    expressions, so a card stops scanning once a pass verifies it; name and
+    link are scanned at most once.  Pass 3 needs only the text: a card
+    reaching it has already failed on its name and link.
     """
     c = F.col
-    text800 = X.clean_text(F.substring(F.coalesce(c("card_text"), F.lit("")), 1, CARD_TEXT_CHARS))
-    tagged = cards.withColumns({
-        "_m_addr": gaz.match_text(c("address")),
-        "_m_name": gaz.match_text(c("hotel_name")),
-        "_m_url": gaz.match_url(c("url")),
-        "_ld_addr": c("ld.address"),
-        "_m_loc": gaz.match_text(c("ld.locality")),
-        "_m_ldaddr": gaz.match_text(c("ld.address")),
-        "_text": text800,
-        "_m_text": gaz.match_text(text800),
-    })
-    pass1 = first_nonempty(c("_m_addr"), c("_m_name"), c("_m_url"))
-    use_ld = (c("address") == F.lit("")) & F.coalesce(c("_ld_addr") != F.lit(""), F.lit(False))
-    pass2 = first_nonempty(c("_m_loc"), c("_m_ldaddr"), c("_m_name"), c("_m_url"))
-    ld_wins = use_ld & (pass2 != F.lit(""))
-    after2 = tagged.withColumns({
-        "_city": F.when(ld_wins, pass2).otherwise(pass1),
-        "_address": F.when(ld_wins, c("_ld_addr")).otherwise(c("address")),
+    ld_address = c("ld.address")
+    use_ld = (c("address") == F.lit("")) & F.coalesce(ld_address != F.lit(""), F.lit(False))
+    staged = cards.withColumn("_m_addr", gaz.match_text(c("address")))
+    staged = staged.withColumn("_tail", F.when(
+        (c("_m_addr") == F.lit("")) | use_ld,
+        first_nonempty(gaz.match_text(c("hotel_name")), gaz.match_url(c("url")))))
+    staged = staged.withColumn("_p2", F.when(use_ld, first_nonempty(
+        gaz.match_text(c("ld.locality")), gaz.match_text(ld_address), c("_tail"))))
+    ld_wins = F.coalesce(c("_p2") != F.lit(""), F.lit(False))
+    staged = staged.withColumns({
+        "_city": F.when(ld_wins, c("_p2")).otherwise(first_nonempty(c("_m_addr"), c("_tail"))),
+        "_address": F.when(ld_wins, ld_address).otherwise(c("address")),
     })
-    pass3 = first_nonempty(c("_m_text"), c("_m_name"), c("_m_url"))
-    unverified = c("_city") == F.lit("")
-    text_wins = unverified & (pass3 != F.lit(""))
-    return after2.withColumns({
-        "city": F.when(text_wins, pass3).otherwise(c("_city")),
+    text800 = X.clean_text(F.substring(F.coalesce(c("card_text"), F.lit("")), 1, CARD_TEXT_CHARS))
+    staged = staged.withColumn("_text", F.when(c("_city") == F.lit(""), text800))
+    staged = staged.withColumn("_p3", F.when(c("_city") == F.lit(""), gaz.match_text(c("_text"))))
+    text_wins = F.coalesce(c("_p3") != F.lit(""), F.lit(False))
+    return staged.withColumns({
+        "city": F.when(text_wins, c("_p3")).otherwise(c("_city")),
         "address": F.when(text_wins & (c("_address") == F.lit("")),
                           F.substring(c("_text"), 1, CARD_ADDRESS_CHARS)).otherwise(c("_address")),
     }).withColumn("location_verified", c("city") != F.lit("")).drop(
-        "_m_addr", "_m_name", "_m_url", "_ld_addr", "_m_loc", "_m_ldaddr", "_text", "_m_text", "_city", "_address")
+        "_m_addr", "_tail", "_p2", "_city", "_address", "_text", "_p3")
 
 
 def is_junk_name(col: Column) -> Column:

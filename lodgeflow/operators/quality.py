@@ -223,11 +223,6 @@ def conform_offers(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return offers.select(F.col("id"), *[e.alias(n) for n, e in cols.items()], merged_raw_data().alias("raw_data"))
 
 
-def _as_variant(col: Column) -> Column:
-    """A scalar column as a JSON variant value."""
-    return F.variant_get(F.parse_json(F.to_json(F.array(col))), "$[0]", "variant")
-
-
 PROMOTED_KEYS = ("search_city", "record_type", "location_verified")
 
 
@@ -235,20 +230,20 @@ def merged_raw_data() -> Column:
     """JSON object of raw_data's keys plus the promoted columns that are set (columns win).
 
     raw_data that is NULL or not a JSON object contributes nothing; an empty
-    result is NULL.  Values keep their JSON types.
+    result is NULL.  Values keep their JSON types.  Rows without raw_data
+    take a fast path: the promoted columns written as one JSON object.
     """
-    raw = F.from_json(F.col("raw_data"), "map<string,variant>")
-    raw = F.coalesce(raw, F.create_map().cast("map<string,variant>"))
-    promoted = F.map_from_entries(F.filter(
-        F.array(*[
-            F.when(F.col(k).isNotNull(), F.struct(F.lit(k).alias("k"), _as_variant(F.col(k)).alias("v")))
-            for k in PROMOTED_KEYS
-        ]),
-        lambda x: x.isNotNull(),
-    ))
+    promoted_json = F.to_json(F.struct(*[F.col(k) for k in PROMOTED_KEYS]))
+    any_promoted = F.lit(False)
+    for k in PROMOTED_KEYS:
+        any_promoted = any_promoted | F.col(k).isNotNull()
+    empty = F.create_map().cast("map<string,variant>")
+    raw = F.coalesce(F.from_json(F.col("raw_data"), "map<string,variant>"), empty)
+    promoted = F.when(any_promoted, F.from_json(promoted_json, "map<string,variant>")).otherwise(empty)
     kept = F.map_filter(raw, lambda k, v: ~F.array_contains(F.map_keys(promoted), k))
     merged = F.map_concat(kept, promoted)
-    return F.when(F.size(merged) > 0, F.to_json(merged))
+    return (F.when(F.col("raw_data").isNull(), F.when(any_promoted, promoted_json))
+            .otherwise(F.when(F.size(merged) > 0, F.to_json(merged))))
 
 
 def validate_offers(offers: DataFrame, registry: DataFrame, as_of: dt.date | str) -> DataFrame:
