@@ -315,6 +315,35 @@ def normalize_cities(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
 # each question returns for the city 'Marisport'.  Tests compare the operators with it.
 # ---------------------------------------------------------------------------------
 
+OFFER_CONTENT = ("hotel_name", "source", "city", "checkin_date", "checkout_date", "nightly_rate", "currency",
+                 "room_type", "url")
+
+
+def duplicate_offers(offers: DataFrame) -> DataFrame:
+    """Offers stored more than once: the same content under several ids.
+
+    Collection runs append without de-duplication, so the same offer seen
+    again is stored again and counts again as a check-in.  Rows are grouped
+    on their content (every column except id, collection time and raw
+    extras); groups with more than one row are reported with the number of
+    copies and the first and last collection times.  The grouping combines
+    map-side first, so a hotel holding many rows never lands in one task
+    whole.
+    """
+    return (offers.groupBy(*OFFER_CONTENT)
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("scraped_at").alias("first_scraped_at"),
+                 F.max("scraped_at").alias("last_scraped_at"))
+            .filter(F.col("copies") > 1))
+
+
+DUPLICATE_OFFERS_SQL = """
+SELECT hotel_name, source, city, checkin_date, checkout_date, nightly_rate, currency, room_type, url,
+       count(*) AS copies, min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at
+FROM offers
+GROUP BY hotel_name, source, city, checkin_date, checkout_date, nightly_rate, currency, room_type, url
+HAVING count(*) > 1
+"""
+
 JUNK_SQL = "('unknown', 'n/a', 'na', 'none', 'null', '-', '—', 'not available', 'unnamed')"
 
 QUALITY_WHERE_SQL = f"""

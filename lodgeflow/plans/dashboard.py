@@ -131,3 +131,7 @@ def run_top_hotels_per_city(spark: SparkSession, tables_dir: str, k: int = 3) ->
 def run_normalize_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return A.normalize_cities(t.offers, t.gazetteer)
+
+
+def run_duplicate_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.duplicate_offers(Tables(spark, tables_dir).offers)
