@@ -326,3 +326,22 @@ UNION ALL
 SELECT 'source_errors', source, NULL, NULL,
        count(*) FILTER (WHERE status <> '200' OR error_type IS NOT NULL) FROM f GROUP BY source
 """
+
+
+# Cumulative duration histograms, one row per series and upper bound, copies of a fetch counted once.
+DURATION_HISTOGRAMS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM fetch_events),
+req AS (SELECT 'request_seconds' AS metric, source, endpoint, request_seconds AS v FROM f WHERE request_seconds IS NOT NULL),
+par AS (SELECT 'parse_seconds' AS metric, source, NULL::VARCHAR AS endpoint, parse_seconds AS v FROM f WHERE parse_seconds IS NOT NULL),
+obs AS (SELECT * FROM req UNION ALL SELECT * FROM par),
+bounds AS (SELECT * FROM (VALUES ('request_seconds', '0.1', 0.1), ('request_seconds', '0.5', 0.5), ('request_seconds', '1', 1.0),
+  ('request_seconds', '2', 2.0), ('request_seconds', '5', 5.0), ('request_seconds', '10', 10.0), ('request_seconds', '30', 30.0),
+  ('request_seconds', '60', 60.0), ('request_seconds', '+Inf', 'inf'::DOUBLE), ('parse_seconds', '0.01', 0.01), ('parse_seconds', '0.05', 0.05),
+  ('parse_seconds', '0.1', 0.1), ('parse_seconds', '0.5', 0.5), ('parse_seconds', '1', 1.0), ('parse_seconds', '5', 5.0),
+  ('parse_seconds', '+Inf', 'inf'::DOUBLE)) AS t(metric, le, b)),
+series AS (SELECT metric, source, endpoint, count(*) AS total_count, sum(v) AS total_sum FROM obs GROUP BY ALL)
+SELECT s.metric, s.source, s.endpoint, b.le,
+  (SELECT count(*) FROM obs o WHERE o.metric = s.metric AND o.source = s.source AND o.endpoint IS NOT DISTINCT FROM s.endpoint AND o.v <= b.b) AS bucket_count,
+  s.total_count, s.total_sum
+FROM series s JOIN bounds b USING (metric)
+"""

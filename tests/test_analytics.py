@@ -37,6 +37,7 @@ CASES = {
     "run_history": (S.run_run_history, H.RUN_HISTORY_SQL),
     "source_status": (S.run_source_status, H.SOURCE_STATUS_SQL),
     "ingest_counters": (S.run_ingest_counters, H.INGEST_COUNTERS_SQL),
+    "duration_histograms": (S.run_duration_histograms, H.DURATION_HISTOGRAMS_SQL),
 }
 
 
