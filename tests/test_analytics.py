@@ -1,4 +1,4 @@
-"""Dashboard and status queries against their reference SQL, run by DuckDB on the same tables."""
+"""Dashboard, status and payload queries against their reference SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ import pytest
 
 from lodgeflow.operators import analytics as A
 from lodgeflow.operators import health as H
+from lodgeflow.operators import payloads as P
 from lodgeflow.plans import dashboard as D
+from lodgeflow.plans import extraction as X
 from lodgeflow.plans import status as S
 
 CASES = {
@@ -38,6 +40,9 @@ CASES = {
     "source_status": (S.run_source_status, H.SOURCE_STATUS_SQL),
     "ingest_counters": (S.run_ingest_counters, H.INGEST_COUNTERS_SQL),
     "duration_histograms": (S.run_duration_histograms, H.DURATION_HISTOGRAMS_SQL),
+    "flatten_graphql_payloads": (X.run_flatten_graphql_payloads, P.FLATTEN_GRAPHQL_PAYLOADS_SQL),
+    "catalog_datasets": (X.run_catalog_datasets, P.CATALOG_DATASETS_SQL),
+    "catalog_resources": (X.run_catalog_resources, P.CATALOG_RESOURCES_SQL),
 }
 
 
