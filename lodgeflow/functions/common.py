@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,6 +26,22 @@ def zero_if_null(col: Column) -> Column:
     return F.coalesce(col, F.lit(0.0))
 
 
+_COLLECTED: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
+def dimension_rows(df: DataFrame, *columns: str, max_rows: int = MAX_DIMENSION_ROWS) -> list[Row]:
+    """Size-checked rows of a dimension DataFrame, collected once per DataFrame object.
+
+    Several operators of one job read the same gazetteer or registry; the
+    rows are kept for as long as the DataFrame object lives, so the tiny
+    table is read once rather than once per operator.
+    """
+    per_df = _COLLECTED.setdefault(df, {})
+    if columns not in per_df:
+        per_df[columns] = collect_small(df.select(*columns), max_rows)
+    return per_df[columns]
+
+
 def collect_small(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> list[Row]:
     """Collect a dimension table, refusing if it holds more than ``max_rows`` rows.
 

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.common import collect_small
+from lodgeflow.functions.common import dimension_rows
 
 WS = r"(?U)"
 
@@ -66,7 +66,7 @@ class Gazetteer:
     """Literal lookups built from the gazetteer dimension."""
 
     def __init__(self, gazetteer: DataFrame):
-        rows = collect_small(gazetteer.select("alias", "city", "unless_word", "unless_pattern", "then_city"))
+        rows = dimension_rows(gazetteer, "alias", "city", "unless_word", "unless_pattern", "then_city")
         self.rows = [r for r in rows if r["alias"] is not None and r["city"] is not None]
         self.alias_to_city = {r["alias"]: r["city"] for r in self.rows}
         self._map = F.create_map(*[x for a, c in sorted(self.alias_to_city.items()) for x in (F.lit(a), F.lit(c))])

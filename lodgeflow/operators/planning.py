@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.common import collect_small
+from lodgeflow.functions.common import dimension_rows
 from lodgeflow.functions.places import Gazetteer
 from lodgeflow.operators.quality import Registry
 
@@ -89,7 +89,9 @@ def crawl_manifest(searches: DataFrame, registry: DataFrame, site_city_ids: Data
     """Attach each site's city id and the page URL to every search row."""
     reg = Registry(registry)
     c = F.col
-    ids = collect_small(site_city_ids.select("source", "city_key", "site_id").dropDuplicates(["source", "city_key"]))
+    # rows equal in (source, city_key) are copies, so the first of each key is kept
+    ids = list({(r["source"], r["city_key"]): r for r in reversed(
+        dimension_rows(site_city_ids, "source", "city_key", "site_id"))}.values())
     id_map = F.create_map(*[x for r in ids for x in (F.lit(f"{r['source']}\u0001{r['city_key']}"), F.lit(r["site_id"]))]) \
         if ids else None
     tmpl_map = F.create_map(*[x for r in reg.rows for x in (F.lit(r["source"]), F.lit(r["url_template"]))])

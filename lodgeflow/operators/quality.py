@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.common import (
-    JUNK_WORDS, NONEMPTY_JUNK_WORDS, collect_small, is_junk,
+    NONEMPTY_JUNK_WORDS, dimension_rows, is_junk,
 )
 from lodgeflow.functions.places import Gazetteer, strip_ws
 
@@ -25,7 +25,7 @@ class Registry:
     """Sources and their kinds, read once from the registry dimension."""
 
     def __init__(self, registry: DataFrame):
-        rows = collect_small(registry.select("source", "kind", "base_url", "page_size", "page_param", "url_template"))
+        rows = dimension_rows(registry, "source", "kind", "base_url", "page_size", "page_param", "url_template")
         self.rows = rows
         self.kind = {r["source"]: r["kind"] for r in rows}
         self.base_url = {r["source"]: r["base_url"] for r in rows}

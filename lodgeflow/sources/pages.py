@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeflow.functions.common import collect_small
+from lodgeflow.functions.common import dimension_rows
 from lodgeflow.functions.html import Node, parse_html, selector
 from lodgeflow.session import ship_package
 
@@ -37,7 +37,7 @@ class Rule:
 
 def load_profiles(profiles: DataFrame) -> dict[str, dict[str, Rule]]:
     """``{source: {field: Rule}}`` from the profile dimension (first row per source and field)."""
-    rows = collect_small(profiles.select("source", "field", "selector", "mode", "attr"))
+    rows = dimension_rows(profiles, "source", "field", "selector", "mode", "attr")
     out: dict[str, dict[str, Rule]] = {}
     for r in sorted(rows, key=lambda r: (r["source"] or "", r["field"] or "", r["selector"] or "")):
         if r["source"] is None or r["field"] is None or r["selector"] is None:

@@ -9,10 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodgeflow.operators import extract as E
-from lodgeflow.sources.tables import LISTING_PAGES, conform_to
+from lodgeflow.sources.tables import LISTING_PAGES
 
 FETCHED = dt.datetime(2026, 3, 1, 12, 0)
 

@@ -6,8 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from lodgeflow.operators import quality as Q
 from lodgeflow.plans.offers_jobs import purge_junk
 from lodgeflow.sources import offers_store as store
