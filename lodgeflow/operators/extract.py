@@ -259,7 +259,9 @@ def with_pagination(scanned: DataFrame) -> DataFrame:
     included, as rows with no parse).  Each page number is represented by
     its earliest capture; pages are walked in order and the walk stops
     before a missing, failed or empty page and after a page whose next
-    control is absent or disabled.  Adds ``kept`` and ``is_last``.  Both
+    control is absent or disabled.  Adds ``kept``, ``is_last`` and
+    ``ends_walk`` (the page where the walk stops for good; a missing page
+    only pauses it, since it may still arrive).  Both
     windows are partitioned by search alone, so the whole decision costs
     one exchange, and each search's handful of pages is ordered in one task.
     """
@@ -280,8 +282,12 @@ def with_pagination(scanned: DataFrame) -> DataFrame:
         "_bad_before": F.coalesce(F.max(~usable).over(before), F.lit(False)),
         "_stop_before": F.coalesce(F.max(stops_after).over(before), F.lit(False)),
     })
-    kept = c("_ok") & ~c("_bad_before") & ~c("_stop_before") & (c("_row") == c("page_no"))
-    marked = flagged.withColumn("kept", kept)
+    reached = ~c("_bad_before") & ~c("_stop_before") & (c("_row") == c("page_no"))
+    marked = flagged.withColumns({
+        "kept": c("_ok") & reached,
+        # the walk ends here for good: a failed or empty page, or a kept page that is the last
+        "ends_walk": reached & (~c("_ok") | stops_after),
+    })
     last_kept = F.max(F.when(c("kept"), c("page_no"))).over(by_search)
     return marked.withColumn("is_last", c("kept") & (c("page_no") == last_kept)).drop(
         "_ok", "_row", "_bad_before", "_stop_before")

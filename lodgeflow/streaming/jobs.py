@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import extract as E
@@ -243,29 +243,35 @@ def run_stream_monthly_checkins(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_ingest_pages(pages: DataFrame, tables: Tables, work_dir: str) -> dict[str, str]:
     """Extract, clean and append new captured pages as they arrive.
 
-    Each micro-batch parses only its own pages and writes that parse under
-    its batch id.  Pagination is then decided per search over every page
-    of the touched searches parsed so far; kept pages that no earlier batch
-    appended are turned into offers exactly as the batch job does and
-    written under the batch id.  Rows already appended are never
-    withdrawn, late pages are kept (no watermark), and a replayed batch
-    overwrites its own folders, so nothing is appended twice.
+    Each micro-batch parses only its own pages.  Pagination is decided per
+    search over the pages that have arrived so far: the batch's pages plus
+    the carried-over pages of searches still open after the previous
+    batch.  Kept pages not appended before become offers exactly as in the
+    batch job.  A search whose walk has ended (a failed or empty page, or a
+    last page) is closed and no longer carried, so each batch reads only
+    its own pages and the open searches, not the history.  Rows already
+    appended are never withdrawn, late pages are kept (no watermark), and
+    every folder is written under the batch id with overwrite, so a
+    replayed batch reads the same inputs and replaces its own outputs.
     """
-    paths = _folders(work_dir, "scan", "offers", "checkpoint")
+    paths = _folders(work_dir, "incoming", "open", "offers", "checkpoint")
     spark = pages.sparkSession
     offer_cols = list(I.OFFER_COLUMNS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(I.scan_collection_pages(batch, tables.extract_profiles), paths["scan"], batch_id)
-        seen = spark.read.parquet(paths["scan"])
-        touched = seen.filter(F.col("batch_id") == F.lit(batch_id)).select("search_id").distinct()
-        relevant = seen.filter(F.col("batch_id") <= F.lit(batch_id)).join(touched, "search_id", "left_semi")
-        kept = E.with_pagination(relevant.drop("batch_id")).filter(F.col("kept"))
-        if os.path.isdir(paths["offers"]):
-            done = (spark.read.parquet(paths["offers"]).filter(F.col("batch_id") < F.lit(batch_id))
-                    .select("page_id").distinct())
-            kept = kept.join(done, "page_id", "left_anti")
-        offers = I.page_offers(kept, tables.gazetteer, tables.source_registry)
+        parsed = I.scan_collection_pages(batch, tables.extract_profiles).withColumn("appended", F.lit(False))
+        write_batch(parsed, paths["incoming"], batch_id)
+        pool = spark.read.parquet(batch_folder(paths["incoming"], batch_id))
+        previous = batch_folder(paths["open"], batch_id - 1)
+        if batch_id > 0 and os.path.isdir(previous):
+            pool = pool.unionByName(spark.read.parquet(previous))
+        walked = E.with_pagination(pool)
+        closed = F.max(F.col("ends_walk").cast("int")).over(Window.partitionBy("search_id")) == 1
+        walked = walked.withColumn("closed", closed)
+        write_batch(walked.filter(~F.col("closed")).withColumn("appended", F.col("appended") | F.col("kept"))
+                    .select(*pool.columns), paths["open"], batch_id)
+        fresh = walked.filter(F.col("kept") & ~F.col("appended"))
+        offers = I.page_offers(fresh, tables.gazetteer, tables.source_registry)
         enriched = I.enrich_offers(offers, tables.api_payloads, tables.gazetteer, tables.site_city_ids)
         reason = Q.junk_reason(Q.Registry(tables.source_registry), record_type="_record_type")
         gated = enriched.withColumn("_record_type", F.lit(None).cast("string")).filter(reason.isNull())

@@ -101,3 +101,43 @@ def test_ingest_pages_stream_equals_batch(spark, mid_dir, work):
     want = spark.read.parquet(result["paths"]["offers"]).select(*I.OFFER_COLUMNS)
     assert rows_of(got) == rows_of(want)
     assert result["saved"] == want.count()
+
+
+def test_ingest_pages_search_split_across_batches(spark, work, small_dir):
+    """Page 1 arrives before page 0; a late page of a finished search is not appended.
+
+    The pages are made up for this test.
+    """
+    import datetime as dt
+    from lodgeflow.sources.tables import LISTING_PAGES
+
+    card = ('<div data-testid="property-card"><div data-testid="title">{name}</div>'
+            '<span data-testid="address">1 Beach Road, Marisport</span></div>')
+    nxt, off = '<button class="pagination-next">Next</button>', '<button class="pagination-next" disabled>N</button>'
+
+    def page(pid, no, name, button, minute):
+        html = f"<html><body>{card.format(name=name)}{button}</body></html>"
+        return (pid, 1, no, "search", dt.datetime(2026, 3, 1, 12, minute), True, "stayfinder",
+                "https://stayfinder.example/s", "Marisport", dt.date(2026, 7, 1), dt.date(2026, 7, 3), html)
+
+    folder = os.path.join(work, "in", "listing_pages.parquet")
+    os.makedirs(folder)
+    arrivals = [[page(11, 1, "Second Page Inn", off, 2)],          # batch 0: page 0 missing, nothing kept
+                [page(10, 0, "First Page Inn", nxt, 1)],           # batch 1: pages 0 and 1 kept
+                [page(12, 2, "Beyond The End Inn", nxt, 3)]]       # batch 2: after the last page, ignored
+    paths = None
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, LISTING_PAGES).write.parquet(os.path.join(folder, f"part{i}"))
+    # each arrival is a folder of files; the stream reads them in the order written
+    stream_dir = os.path.join(work, "flat", "listing_pages.parquet")
+    os.makedirs(stream_dir)
+    import glob
+    import shutil
+    for i in range(len(arrivals)):
+        for f in glob.glob(os.path.join(folder, f"part{i}", "*.parquet")):
+            shutil.copy(f, os.path.join(stream_dir, f"p{i}-{os.path.basename(f)}"))
+        paths = R.stream_ingest_pages(R.read_stream(spark, os.path.join(work, "flat"), "listing_pages"),
+                                      Tables(spark, small_dir), os.path.join(work, "out"))
+    got = spark.read.parquet(paths["offers"]).select("batch_id", "page_id", "hotel_name").collect()
+    assert sorted((r["batch_id"], r["page_id"], r["hotel_name"]) for r in got) == \
+        [(1, 10, "First Page Inn"), (1, 11, "Second Page Inn")]
