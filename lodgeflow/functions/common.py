@@ -55,8 +55,9 @@ def collect_small(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> list[Row
 
 
 def is_junk(col: Column) -> Column:
-    """Trimmed, lower-cased value is a junk word; NULL counts as ''."""
-    return F.lower(F.trim(F.coalesce(col, F.lit("")))).isin(*JUNK_WORDS)
+    """Value, trimmed of any white space and lower-cased, is a junk word; NULL counts as ''."""
+    trimmed = F.regexp_replace(F.coalesce(col, F.lit("")), r"(?U)^\s+|\s+$", "")
+    return F.lower(trimmed).isin(*JUNK_WORDS)
 
 
 def non_empty(col: Column) -> Column:

@@ -107,3 +107,9 @@ def test_purge_writes_new_version(spark, tables, tmp_path):
     kept, removed = purge_junk(rows(spark), tables.source_registry, target)
     assert removed == 9 and kept.count() == 6
     assert os.path.isdir(target)
+
+
+def test_write_gate_trims_any_white_space(spark, tables):
+    df = spark.createDataFrame([offer(1, name="\tUnknown "), offer(2, city="　n/a "), offer(3)], OFFERS)
+    kept = [r["id"] for r in Q.drop_junk(df, tables.gazetteer, tables.source_registry).collect()]
+    assert kept == [3]
