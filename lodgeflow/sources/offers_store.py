@@ -42,6 +42,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
     (out.write.mode(mode)
      .option("header", True).option("escape", '"').option("quoteAll", False)
      .option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", ISO_DATE).option("timestampFormat", ISO_TS)
      .csv(path))
 
@@ -52,6 +53,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.schema(schema)
            .option("header", True).option("escape", '"').option("multiLine", True)
            .option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     raw = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in CSV_COLUMNS])
     return raw.select(*[_typed(c, OFFERS[c].dataType).alias(c) for c in CSV_COLUMNS])

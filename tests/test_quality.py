@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from lodgeflow.operators import quality as Q
 from lodgeflow.plans.offers_jobs import purge_junk
 from lodgeflow.sources import offers_store as store
@@ -92,11 +94,14 @@ def test_precheck(spark, tables):
 
 
 def test_csv_and_json_round_trip(spark, tmp_path):
-    df = rows(spark)
+    odd = spark.createDataFrame([offer(90, name=' Quote "Inn", by the\nsea ', city=" "),
+                                 offer(91, name="Café Côte", city="")], OFFERS)
+    df = rows(spark).unionByName(odd)
     store.write_csv(df, str(tmp_path / "csv"), mode="overwrite")
-    back = {r["hotel_name"]: r for r in store.read_csv(spark, str(tmp_path / "csv")).collect() if r["hotel_name"]}
-    assert back["Palm House"]["scraped_at"] == T0
-    assert back["Palm House"]["checkin_date"] == dt.date(2026, 7, 1)
+    back = store.read_csv(spark, str(tmp_path / "csv"))
+    want = df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                       for c, t in df.select(*store.CSV_COLUMNS).dtypes])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     store.write_json(df, str(tmp_path / "json"), mode="overwrite")
     again = sorted(tuple(r) for r in store.read_json(spark, str(tmp_path / "json")).collect())
     assert again == sorted(tuple(r) for r in df.collect())
