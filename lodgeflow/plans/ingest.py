@@ -38,10 +38,7 @@ JUNK_RULES = ("source", "name", "city", "statistics", "unverified")
 
 def scan_collection_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every search capture: parsed cards and JSON objects, or a bare row for a failed capture."""
-    scanned = E.scan_search_pages(pages, profiles, with_candidates=True)
-    failed = (pages.filter((F.col("page_kind") == F.lit("search")) & F.col("html").isNull())
-              .select(*E.PAGE_CONTEXT))
-    return scanned.unionByName(failed, allowMissingColumns=True)
+    return E.scan_search_pages(pages, profiles, with_candidates=True, with_failed=True)
 
 
 def page_offers(kept_scan: DataFrame, gazetteer: DataFrame, registry: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
                item_field: str | None, fields: dict[str, str], page_fields: dict[str, str] | None = None,
                list_fields: tuple[str, ...] = (), with_card_text: bool = False, with_jsonld: bool = False,
                max_items: int | None = None, carry: tuple[str, ...] = ("page_id",),
-               extras: dict | None = None) -> DataFrame:
+               extras: dict | None = None, keep_unparsed: bool = False) -> DataFrame:
     """One row per parsed page: carried columns, page-level values and an array of matched items.
 
     ``item_field`` names the profile field whose selector finds the items
@@ -178,7 +178,9 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     item; at most ``max_items`` are returned.  Pages whose source has no
     profile (or no item selector, when items are asked for) yield nothing.
     ``extras`` maps further output names to ``(type, fn(page) -> value)``,
-    computed from the page's row in the same pass.
+    computed from the page's row in the same pass.  ``keep_unparsed`` also
+    emits a bare row (no items, NULL values) for a page with NULL html, so
+    failed captures stay visible without a second read of the table.
     """
     page_fields = page_fields or {}
     extras = extras or {}
@@ -212,6 +214,8 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     def per_page(page: dict) -> list[dict]:
         profile = profiles.get(page.get("source"))
         html = page["html"]
+        if html is None and keep_unparsed:
+            return [{}]
         if profile is None or html is None:
             return []
         if item_field is not None and item_field not in profile:
