@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from lodgeflow.functions.common import dimension_rows
 from lodgeflow.functions.html import Node, parse_html, selector
 from lodgeflow.session import ship_package
+from lodgeflow.sources.tables import spread
 
 JSONLD_TYPE = "application/ld+json"
 
@@ -247,18 +248,6 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     return map_pages(pages, carry, computed, per_page)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give the Python parse at least one partition per core.
-
-    A large table already arrives in many file splits and is left alone; a
-    table stored as one or two files is hash-spread on ``key`` first.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
-
-
 def explode_items(scanned: DataFrame, *page_cols: str) -> DataFrame:
     """One row per item of a page scan, with ``page_id`` and the named page columns."""
     return scanned.select("page_id", *page_cols, F.explode("items").alias("it")).select(

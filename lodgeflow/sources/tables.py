@@ -129,3 +129,16 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Give row-by-row work at least one partition per core.
+
+    A large table already arrives in many file splits and is left alone;
+    a table stored as one file (one split) is hash-spread on ``key``.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
