@@ -63,26 +63,52 @@ def build_runs(run_events: DataFrame) -> DataFrame:
     return runs_from_pairs(pair_run_events(run_events))
 
 
-def _status_aggs() -> list[Column]:
+STATE_FIELDS = ("latest", "ld", "ok_at", "ok_data", "fail_data")
+
+
+def status_state(runs: DataFrame) -> DataFrame:
+    """Per source, the mergeable fold of its finished runs.
+
+    Each field is an extreme (max or min over structs) that also names the
+    run holding it, so two states merge by taking the extremes again, and a
+    change to a run can be checked against the runs a state depends on.
+    """
     c = F.col
     success = c("status") == "success"
-    latest = F.max(F.struct(c("completed_at"), c("run_id"), c("status"), c("error_message"), c("city"),
-                            c("records_scraped")))
-    latest_duration = F.max(F.when(c("duration_seconds").isNotNull(),
-                                   F.struct(c("completed_at"), c("run_id"), c("duration_seconds"))))
-    return [
-        latest.alias("latest"),
-        latest_duration.alias("ld"),
-        F.max(F.when(success, c("completed_at"))).alias("last_success_at"),
-        F.max(F.when(success, c("data_last_scraped_at"))).alias("_ok_data"),
-        F.min(F.when(~success, c("data_last_scraped_at"))).alias("_fail_data"),
-    ]
-
-
-def _status_select(agg: DataFrame) -> DataFrame:
-    data_at = F.coalesce(F.col("_ok_data"), F.col("_fail_data"))
+    finished = runs.filter(c("completed_at").isNotNull())
+    return finished.groupBy("source").agg(
+        F.max(F.struct(c("completed_at"), c("run_id"), c("status"), c("error_message"), c("city"),
+                       c("records_scraped"))).alias("latest"),
+        F.max(F.when(c("duration_seconds").isNotNull(),
+                     F.struct(c("completed_at"), c("run_id"), c("duration_seconds")))).alias("ld"),
+        F.max(F.when(success, F.struct(c("completed_at"), c("run_id")))).alias("ok_at"),
+        F.max(F.when(success & c("data_last_scraped_at").isNotNull(),
+                     F.struct(c("data_last_scraped_at").alias("at"), c("run_id")))).alias("ok_data"),
+        F.min(F.when(~success & c("data_last_scraped_at").isNotNull(),
+                     F.struct(c("data_last_scraped_at").alias("at"), c("run_id")))).alias("fail_data"),
+    )
+
+
+def merge_status_states(*states: DataFrame) -> DataFrame:
+    """Combine status states by taking each field's extreme again."""
+    union = states[0]
+    for other in states[1:]:
+        union = union.unionByName(other)
+    return union.groupBy("source").agg(
+        F.max("latest").alias("latest"), F.max("ld").alias("ld"), F.max("ok_at").alias("ok_at"),
+        F.max("ok_data").alias("ok_data"), F.min("fail_data").alias("fail_data"))
+
+
+def state_run_ids(state: DataFrame) -> DataFrame:
+    """(source, run_id) of every run a status state depends on."""
+    ids = F.array(*[F.col(f"{f}.run_id") for f in STATE_FIELDS])
+    return state.select("source", F.explode(F.array_compact(ids)).alias("run_id"))
+
+
+def status_from_state(state: DataFrame) -> DataFrame:
+    data_at = F.coalesce(F.col("ok_data.at"), F.col("fail_data.at"))
     status = F.col("latest.status")
-    return agg.select(
+    return state.select(
         "source",
         status.alias("status"),
         F.col("latest.completed_at").alias("last_attempt_at"),
@@ -90,7 +116,7 @@ def _status_select(agg: DataFrame) -> DataFrame:
         F.col("latest.city").alias("last_city"),
         F.col("latest.records_scraped").alias("last_records"),
         round_half_up(F.col("ld.duration_seconds"), 2).alias("duration_seconds"),
-        "last_success_at",
+        F.col("ok_at.completed_at").alias("last_success_at"),
         data_at.alias("data_last_scraped_at"),
         (F.coalesce(status != "success", F.lit(True)) & data_at.isNotNull()).alias("using_cached_data"),
     )
@@ -98,8 +124,7 @@ def _status_select(agg: DataFrame) -> DataFrame:
 
 def source_status(runs: DataFrame) -> DataFrame:
     """Current state of each source, folded from its finished runs in closed form."""
-    finished = runs.filter(F.col("completed_at").isNotNull())
-    return _status_select(finished.groupBy("source").agg(*_status_aggs()))
+    return status_from_state(status_state(runs))
 
 
 def source_freshness(registry: DataFrame, offers: DataFrame, runs: DataFrame, status: DataFrame) -> DataFrame:

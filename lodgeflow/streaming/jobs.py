@@ -92,18 +92,39 @@ def stream_source_status(run_events: DataFrame, work_dir: str) -> dict[str, str]
 
     Events are paired per run in the state store (update mode: one small
     state per run, spread over executors by run id).  Each micro-batch
-    writes the runs it changed; the per-source fold is then recomputed from
-    the newest version of every run, with partial aggregation before the
-    exchange, so duplicates, completions before starts and late events
-    give exactly the batch answer.
+    stores the new versions of the runs it changed, partitioned by source,
+    and merges them into the per-source fold of the previous batch.  The
+    fold records which run holds each of its extremes; a source is
+    re-folded from its stored run versions only when one of those runs
+    changed (a repeated or corrected completion), so the answer stays
+    exactly the batch one while a trigger normally reads only its own runs.
     """
-    paths = _folders(work_dir, "runs", "status", "checkpoint")
+    paths = _folders(work_dir, "runs", "state", "status", "checkpoint")
     spark = run_events.sparkSession
 
     def fold(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, paths["runs"], batch_id)
-        pairs = latest_per_key(spark, paths["runs"], ["run_id"])
-        write_batch(H.source_status(H.runs_from_pairs(pairs)), paths["status"], batch_id)
+        write_batch(changed.withColumn("source", F.col("s.source")), paths["runs"], batch_id)
+        current = spark.read.parquet(batch_folder(paths["runs"], batch_id)).drop("source")
+        delta = H.status_state(H.runs_from_pairs(current))
+        previous = batch_folder(paths["state"], batch_id - 1)
+        if batch_id > 0 and os.path.isdir(previous):
+            before = spark.read.parquet(previous)
+            touched = (H.state_run_ids(before).join(current.select("run_id"), "run_id", "left_semi")
+                       .select("source").distinct())
+            redo = sorted(r["source"] for r in touched.collect())
+            kept = before.filter(~F.col("source").isin(*redo)) if redo else before
+            fresh = delta.filter(~F.col("source").isin(*redo)) if redo else delta
+            state = H.merge_status_states(kept, fresh)
+            if redo:
+                versions = spark.read.parquet(paths["runs"]).filter(
+                    F.col("source").isin(*redo) & (F.col("batch_id") <= F.lit(batch_id)))
+                latest = versions.groupBy("run_id").agg(F.max_by(F.struct("s", "c"), F.col("batch_id")).alias("v"))
+                state = state.unionByName(H.status_state(H.runs_from_pairs(latest.select("run_id", "v.*"))))
+        else:
+            state = delta
+        write_batch(state, paths["state"], batch_id)
+        write_batch(H.status_from_state(spark.read.parquet(batch_folder(paths["state"], batch_id))),
+                    paths["status"], batch_id)
 
     writer = H.pair_run_events(run_events).writeStream.outputMode("update").foreachBatch(fold)
     run_until_caught_up(writer, paths["checkpoint"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -132,7 +133,6 @@ def test_ingest_pages_search_split_across_batches(spark, work, small_dir):
     stream_dir = os.path.join(work, "flat", "listing_pages.parquet")
     os.makedirs(stream_dir)
     import glob
-    import shutil
     for i in range(len(arrivals)):
         for f in glob.glob(os.path.join(folder, f"part{i}", "*.parquet")):
             shutil.copy(f, os.path.join(stream_dir, f"p{i}-{os.path.basename(f)}"))
@@ -141,3 +141,42 @@ def test_ingest_pages_search_split_across_batches(spark, work, small_dir):
     got = spark.read.parquet(paths["offers"]).select("batch_id", "page_id", "hotel_name").collect()
     assert sorted((r["batch_id"], r["page_id"], r["hotel_name"]) for r in got) == \
         [(1, 10, "First Page Inn"), (1, 11, "Second Page Inn")]
+
+
+def test_source_status_when_a_latest_run_is_corrected(spark, work):
+    """A run's completion is followed, one batch later, by a later failed completion of the same run.
+
+    The events are made up for this test.
+    """
+    import datetime as dt
+    from lodgeflow.sources.tables import RUN_EVENTS
+
+    t = lambda minute: dt.datetime(2026, 5, 1, 10, minute)
+
+    def ev(run, event, minute, source, status, records=0, data=None, duration=None, error=None):
+        return (run, 1, event, t(minute), source, "Marisport", status, records, error, duration, data)
+
+    batches = [
+        [ev(1, "start", 0, "stayfinder", "running"), ev(1, "complete", 5, "stayfinder", "success", 10, t(4), 3.0),
+         ev(2, "start", 1, "tripnest", "running"), ev(2, "complete", 6, "tripnest", "failed", 0, t(2), None, "boom")],
+        [ev(1, "complete", 9, "stayfinder", "failed", 0, t(8), None, "blocked"),
+         ev(3, "complete", 7, "tripnest", "success", 4, t(7), 1.234)],          # run 3 has no start yet
+        [ev(3, "start", 2, "tripnest", "running"), ev(4, "start", 3, "stayfinder", "running")],
+    ]
+    folder = os.path.join(work, "in", "run_events.parquet")
+    os.makedirs(folder)
+    out = os.path.join(work, "out")
+    events = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RUN_EVENTS).coalesce(1).write.parquet(os.path.join(work, f"b{i}"))
+        for name in os.listdir(os.path.join(work, f"b{i}")):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(work, f"b{i}", name), os.path.join(folder, f"b{i}-{name}"))
+        events += rows
+        paths = R.stream_source_status(R.read_stream(spark, os.path.join(work, "in"), "run_events"), out)
+        got = R.current_status(spark, paths["status"])
+        want = H.source_status(H.build_runs(spark.createDataFrame(events, RUN_EVENTS)))
+        assert rows_of(got, want.columns) == rows_of(want)
+    final = {r["source"]: r for r in got.collect()}
+    assert final["stayfinder"]["status"] == "failed" and final["stayfinder"]["last_success_at"] is None
+    assert final["tripnest"]["status"] == "success" and final["tripnest"]["duration_seconds"] == 1.23
