@@ -85,7 +85,7 @@ def _last_nonempty(values: Column) -> Column:
 
 
 def jsonld_location(blocks: Column) -> Column:
-    """Struct (counted, address, locality, latitude, longitude) from a card's JSON-LD blocks.
+    """Struct (counted, address, locality, latitude, longitude) from a card's JSON-LD blocks; NULL without blocks.
 
     Each block holds an object or a list of objects; invalid JSON counts
     for nothing.  Entries count when their ``@type`` is a lodging type or
@@ -118,13 +118,15 @@ def jsonld_location(blocks: Column) -> Column:
     per_entry = F.transform(counting, parts)
     pair = F.try_element_at(F.filter(F.transform(per_entry, lambda p: p.getField("pair")), lambda p: p.isNotNull()),
                             F.lit(-1))
-    return F.struct(
+    decoded = F.struct(
         (F.size(counting) > 0).alias("counted"),
         _last_nonempty(F.transform(per_entry, lambda p: p.getField("address"))).alias("address"),
         _last_nonempty(F.transform(per_entry, lambda p: p.getField("locality"))).alias("locality"),
         pair.getField("lat").alias("latitude"),
         pair.getField("lng").alias("longitude"),
     )
+    # most cards carry no JSON-LD at all; they skip the decoding and get a NULL struct
+    return F.when(F.size(F.coalesce(blocks, F.array().cast("array<string>"))) > 0, decoded)
 
 
 def extract_jsonld_locations(pages: DataFrame, profiles: DataFrame) -> DataFrame:
