@@ -315,6 +315,32 @@ def normalize_cities(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
 # each question returns for the city 'Marisport'.  Tests compare the operators with it.
 # ---------------------------------------------------------------------------------
 
+def hotel_price_history(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame,
+                        city: str | None = None) -> DataFrame:
+    """Per hotel, month and currency: offers, lowest, average and highest nightly rate.
+
+    Rows pass the read-side gate (and the city with its aliases when one is
+    given) and need a positive rate and a check-in date.  Rates are kept in
+    the currency they were stored in, trimmed and upper-cased, so a hotel
+    priced in two currencies has two series.  The city is the canonical
+    one.  Aggregation combines map-side, so a hotel holding a large share of
+    all rows is reduced per task before the exchange.
+    """
+    gaz = Gazetteer(gazetteer)
+    base = analytic_base(offers, gazetteer, registry, city).filter(
+        (F.col("nightly_rate") > 0) & F.col("checkin_date").isNotNull())
+    keyed = base.select(
+        "hotel_name", gaz.normalize(F.col("city")).alias("city"),
+        F.date_format("checkin_date", "yyyy-MM").alias("month"),
+        F.upper(F.trim(F.coalesce(F.col("currency"), F.lit("")))).alias("currency"), "nightly_rate")
+    return keyed.groupBy("hotel_name", "city", "month", "currency").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.min("nightly_rate").alias("min_rate"),
+        round_half_up(F.avg("nightly_rate"), 2).alias("avg_rate"),
+        F.max("nightly_rate").alias("max_rate"),
+    )
+
+
 OFFER_CONTENT = ("hotel_name", "source", "city", "checkin_date", "checkout_date", "nightly_rate", "currency",
                  "room_type", "url")
 
@@ -496,3 +522,12 @@ SELECT source, max(scraped_at) AS latest_scraped_at,
        count(*) FILTER (WHERE {QUALITY_WHERE_SQL}) AS usable_records
 FROM offers GROUP BY source
 """
+
+
+HOTEL_PRICE_HISTORY_SQL = MARISPORT_BASE_SQL + """
+SELECT hotel_name, 'Marisport' AS city, strftime(checkin_date, '%Y-%m') AS month,
+       upper(trim(coalesce(currency, ''))) AS currency, count(*) AS offers, min(nightly_rate) AS min_rate,
+       floor(avg(nightly_rate) * 100 + 0.5) / 100 AS avg_rate, max(nightly_rate) AS max_rate
+FROM base WHERE nightly_rate > 0 AND checkin_date IS NOT NULL
+GROUP BY ALL
+"""

@@ -135,3 +135,8 @@ def run_normalize_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_duplicate_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_offers(Tables(spark, tables_dir).offers)
+
+
+def run_hotel_price_history(spark: SparkSession, tables_dir: str, city: str = HOME_CITY) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return A.hotel_price_history(t.offers, t.gazetteer, t.source_registry, city)

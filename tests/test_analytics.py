@@ -33,6 +33,7 @@ CASES = {
     "add_report_columns": (D.run_add_report_columns, A.ADD_REPORT_COLUMNS_SQL),
     "source_inventory": (D.run_source_inventory, A.SOURCE_INVENTORY_SQL),
     "duplicate_offers": (D.run_duplicate_offers, A.DUPLICATE_OFFERS_SQL),
+    "hotel_price_history": (D.run_hotel_price_history, A.HOTEL_PRICE_HISTORY_SQL),
     "build_runs": (S.run_build_runs, H.BUILD_RUNS_SQL),
     "batch_summary": (S.run_batch_summary, H.BATCH_SUMMARY_SQL),
     "recent_batches": (S.run_recent_batches, H.RECENT_BATCHES_SQL),
