@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.common import round_half_up
+from lodgeflow.operators.analytics import QUALITY_WHERE_SQL
 from lodgeflow.operators.quality import Registry, quality_predicate
 
 RUN_COLUMNS = ("run_id", "batch_id", "source", "city", "status", "records_scraped", "error_message",
@@ -370,3 +371,25 @@ SELECT s.metric, s.source, s.endpoint, b.le,
   s.total_count, s.total_sum
 FROM series s JOIN bounds b USING (metric)
 """
+
+
+# One freshness row per registered source, from the latest run, the folded status and the offers table.
+SOURCE_FRESHNESS_SQL = "WITH runs AS (" + BUILD_RUNS_SQL + "), st AS (" + SOURCE_STATUS_SQL + ")," + f"""
+lr AS (SELECT source, arg_max({{'started_at': started_at, 'status': status, 'error_message': error_message}},
+                              (started_at, run_id)) AS r,
+              max(completed_at) FILTER (WHERE status = 'success') AS ok_done
+       FROM runs GROUP BY source),
+oa AS (SELECT source, max(scraped_at) AS data_at, count(*) FILTER (WHERE {QUALITY_WHERE_SQL}) AS record_count
+       FROM offers GROUP BY source),
+f AS (SELECT g.source, greatest(oa.data_at, lr.ok_done) AS last_scraped_at,
+             CASE WHEN lr.r IS NOT NULL THEN lr.r.started_at ELSE st.last_attempt_at END AS last_attempt_at,
+             CASE WHEN lr.r IS NOT NULL THEN lr.r.status ELSE coalesce(st.status, 'never') END AS status,
+             CASE WHEN lr.r.error_message IS NOT NULL AND lr.r.error_message <> '' THEN lr.r.error_message
+                  ELSE st.last_error END AS error_message,
+             coalesce(oa.record_count, 0)::BIGINT AS record_count,
+             coalesce(st.using_cached_data, false) AS cached
+      FROM source_registry g LEFT JOIN lr USING (source) LEFT JOIN oa USING (source) LEFT JOIN st USING (source))
+SELECT source, last_scraped_at, last_attempt_at, status, error_message, record_count,
+       (record_count > 0 AND status = 'failed') OR cached AS is_stale
+FROM f
+"""

@@ -140,3 +140,10 @@ def run_duplicate_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_hotel_price_history(spark: SparkSession, tables_dir: str, city: str = HOME_CITY) -> DataFrame:
     t = Tables(spark, tables_dir)
     return A.hotel_price_history(t.offers, t.gazetteer, t.source_registry, city)
+
+
+# Reference SQL (DuckDB) for the filters, with the parameters of the run functions above.
+QUALITY_FILTER_SQL = f"SELECT id FROM offers WHERE {A.QUALITY_WHERE_SQL}"
+FILTER_CITY_SQL = f"SELECT id FROM offers WHERE {A.MARISPORT_WHERE_SQL}"
+FILTER_OFFERS_SQL = ("SELECT id FROM offers WHERE source = 'roomatlas' AND lower(city) = 'kandor' "
+                     "AND month(checkin_date) = 7")

@@ -14,6 +14,7 @@ from lodgeflow.operators import health as H
 from lodgeflow.operators import payloads as P
 from lodgeflow.plans import dashboard as D
 from lodgeflow.plans import extraction as X
+from lodgeflow.plans import offers_jobs as O
 from lodgeflow.plans import status as S
 
 CASES = {
@@ -34,6 +35,13 @@ CASES = {
     "source_inventory": (D.run_source_inventory, A.SOURCE_INVENTORY_SQL),
     "duplicate_offers": (D.run_duplicate_offers, A.DUPLICATE_OFFERS_SQL),
     "hotel_price_history": (D.run_hotel_price_history, A.HOTEL_PRICE_HISTORY_SQL),
+    "quality_filter": (D.run_quality_filter, D.QUALITY_FILTER_SQL),
+    "filter_city": (D.run_filter_city, D.FILTER_CITY_SQL),
+    "filter_offers": (D.run_filter_offers, D.FILTER_OFFERS_SQL),
+    "validate_offers": (O.run_validate_offers, O.VALIDATE_OFFERS_SQL),
+    "precheck_offers": (O.run_precheck_offers, O.PRECHECK_OFFERS_SQL),
+    "read_offers": (O.run_read_offers, O.READ_OFFERS_SQL),
+    "source_freshness": (S.run_source_freshness, H.SOURCE_FRESHNESS_SQL),
     "build_runs": (S.run_build_runs, H.BUILD_RUNS_SQL),
     "batch_summary": (S.run_batch_summary, H.BATCH_SUMMARY_SQL),
     "recent_batches": (S.run_recent_batches, H.RECENT_BATCHES_SQL),
