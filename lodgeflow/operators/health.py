@@ -393,3 +393,9 @@ SELECT source, last_scraped_at, last_attempt_at, status, error_message, record_c
        (record_count > 0 AND status = 'failed') OR cached AS is_stale
 FROM f
 """
+
+# The one-line headline over source freshness and batch summaries.
+FRESHNESS_SUMMARY_SQL = ("WITH fr AS (" + SOURCE_FRESHNESS_SQL + "), b AS (" + BATCH_SUMMARY_SQL + """)
+SELECT (SELECT max(last_scraped_at) FROM fr) AS latest_data_at, (SELECT max(finished_at) FROM b) AS latest_batch_at,
+       (SELECT coalesce(bool_or(is_stale), false) FROM fr) AS any_stale
+""")

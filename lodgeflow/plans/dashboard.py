@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import analytics as A
 from lodgeflow.operators import quality as Q
+from lodgeflow.plans.offers_jobs import trimmed_sql, normalized_city_sql
 from lodgeflow.sources.tables import Tables
 
 HOME_CITY = "Marisport"
@@ -147,3 +148,26 @@ QUALITY_FILTER_SQL = f"SELECT id FROM offers WHERE {A.QUALITY_WHERE_SQL}"
 FILTER_CITY_SQL = f"SELECT id FROM offers WHERE {A.MARISPORT_WHERE_SQL}"
 FILTER_OFFERS_SQL = ("SELECT id FROM offers WHERE source = 'roomatlas' AND lower(city) = 'kandor' "
                      "AND month(checkin_date) = 7")
+
+NORMALIZE_CITIES_SQL = f"SELECT o.id, o.city AS city_raw, {normalized_city_sql('o.city')} AS city FROM offers o"
+
+TOP_HOTELS_PER_CITY_SQL = f"""
+WITH b AS (SELECT {normalized_city_sql('o.city')} AS ncity, hotel_name, nightly_rate, guest_score
+           FROM offers o WHERE {A.QUALITY_WHERE_SQL}),
+g AS (SELECT ncity AS city, hotel_name, count(*) AS checkin_count,
+             coalesce(floor(avg(nightly_rate) * 100 + 0.5) / 100, 0.0) AS avg_nightly_rate,
+             coalesce(floor(avg(guest_score) * 100 + 0.5) / 100, 0.0) AS avg_guest_score
+      FROM b WHERE ncity <> '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY checkin_count DESC, hotel_name ASC) AS position FROM g)
+SELECT city, position::INTEGER AS position, hotel_name, checkin_count, avg_nightly_rate, avg_guest_score
+FROM r WHERE position <= 3
+"""
+
+MONTHLY_PRICE_TRENDS_SQL = f"""
+WITH b AS (SELECT {normalized_city_sql('o.city')} AS ncity, o.* FROM offers o
+           WHERE {A.QUALITY_WHERE_SQL} AND nightly_rate > 0 AND checkin_date IS NOT NULL
+             AND upper({trimmed_sql('currency')}) = 'USD')
+SELECT ncity AS city, strftime(checkin_date, '%Y-%m') AS month, count(*) AS offers, count(DISTINCT hotel_name) AS hotels,
+       floor(avg(nightly_rate) * 100 + 0.5) / 100 AS avg_rate, min(nightly_rate) AS min_rate, max(nightly_rate) AS max_rate
+FROM b GROUP BY ALL
+"""

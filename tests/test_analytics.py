@@ -42,6 +42,11 @@ CASES = {
     "precheck_offers": (O.run_precheck_offers, O.PRECHECK_OFFERS_SQL),
     "read_offers": (O.run_read_offers, O.READ_OFFERS_SQL),
     "source_freshness": (S.run_source_freshness, H.SOURCE_FRESHNESS_SQL),
+    "freshness_summary": (S.run_freshness_summary, H.FRESHNESS_SUMMARY_SQL),
+    "drop_junk": (O.run_drop_junk, O.DROP_JUNK_SQL),
+    "normalize_cities": (D.run_normalize_cities, D.NORMALIZE_CITIES_SQL),
+    "top_hotels_per_city": (D.run_top_hotels_per_city, D.TOP_HOTELS_PER_CITY_SQL),
+    "monthly_price_trends": (D.run_monthly_price_trends, D.MONTHLY_PRICE_TRENDS_SQL),
     "build_runs": (S.run_build_runs, H.BUILD_RUNS_SQL),
     "batch_summary": (S.run_batch_summary, H.BATCH_SUMMARY_SQL),
     "recent_batches": (S.run_recent_batches, H.RECENT_BATCHES_SQL),
