@@ -307,3 +307,26 @@ def run_stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     paths = stream_ingest_pages(read_stream(spark, tables_dir, "listing_pages"), t, new_work_dir(spark, "stream-pages"))
     return spark.read.parquet(paths["offers"]).select(*I.OFFER_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the final answers of the fetch-log streams over a whole table.
+REQUEST_RATE_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, ts, source FROM fetch_events),
+w AS (SELECT source, fetch_id, to_timestamp((floor(epoch(ts) / 30) * 30) - k * 30) AS window_start
+      FROM f, (VALUES (0), (1)) AS t(k))
+SELECT source, window_start, count(DISTINCT fetch_id) AS requests FROM w GROUP BY ALL
+"""
+
+HEALTH_ALERTS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM fetch_events),
+h AS (SELECT source, date_trunc('hour', ts) AS window_start, count(*) AS requests,
+             count(*) FILTER (WHERE status <> '200') AS failures, count(*) FILTER (WHERE status = '429') AS limited
+      FROM f GROUP BY ALL),
+last AS (SELECT source, max(ts) AS last_ts FROM f GROUP BY source)
+SELECT source, window_start, 'error_rate' AS alert, failures / requests AS value FROM h WHERE failures / requests > 0.1
+UNION ALL
+SELECT source, window_start, 'rate_limited', limited::DOUBLE FROM h WHERE limited > 0
+UNION ALL
+SELECT source, NULL, 'no_data', (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(last_ts)) / 3600000000.0
+FROM last WHERE last_ts < TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 24 HOURS
+"""

@@ -16,6 +16,7 @@ from lodgeflow.plans import dashboard as D
 from lodgeflow.plans import extraction as X
 from lodgeflow.plans import offers_jobs as O
 from lodgeflow.plans import status as S
+from lodgeflow.streaming import jobs as R
 
 CASES = {
     "top_hotels": (D.run_top_hotels, A.TOP_HOTELS_SQL),
@@ -47,6 +48,13 @@ CASES = {
     "normalize_cities": (D.run_normalize_cities, D.NORMALIZE_CITIES_SQL),
     "top_hotels_per_city": (D.run_top_hotels_per_city, D.TOP_HOTELS_PER_CITY_SQL),
     "monthly_price_trends": (D.run_monthly_price_trends, D.MONTHLY_PRICE_TRENDS_SQL),
+    "export_offers_json": (O.run_export_offers_json, O.EXPORT_OFFERS_JSON_SQL),
+    "export_offers_csv": (O.run_export_offers_csv, O.EXPORT_OFFERS_CSV_SQL),
+    "purge_junk": (O.run_purge_junk, O.PURGE_JUNK_SQL),
+    "stream_source_status": (R.run_stream_source_status, H.SOURCE_STATUS_SQL),
+    "stream_monthly_checkins": (R.run_stream_monthly_checkins, A.MONTHLY_CHECKINS_SQL),
+    "stream_request_rate": (R.run_stream_request_rate, R.REQUEST_RATE_SQL),
+    "stream_health_alerts": (R.run_stream_health_alerts, R.HEALTH_ALERTS_SQL),
     "build_runs": (S.run_build_runs, H.BUILD_RUNS_SQL),
     "batch_summary": (S.run_batch_summary, H.BATCH_SUMMARY_SQL),
     "recent_batches": (S.run_recent_batches, H.RECENT_BATCHES_SQL),
