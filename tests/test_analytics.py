@@ -12,6 +12,7 @@ import pytest
 from lodgeflow.operators import analytics as A
 from lodgeflow.operators import health as H
 from lodgeflow.operators import payloads as P
+from lodgeflow.plans import crawl as C
 from lodgeflow.plans import dashboard as D
 from lodgeflow.plans import extraction as X
 from lodgeflow.plans import offers_jobs as O
@@ -55,6 +56,9 @@ CASES = {
     "stream_monthly_checkins": (R.run_stream_monthly_checkins, A.MONTHLY_CHECKINS_SQL),
     "stream_request_rate": (R.run_stream_request_rate, R.REQUEST_RATE_SQL),
     "stream_health_alerts": (R.run_stream_health_alerts, R.HEALTH_ALERTS_SQL),
+    "validation_report": (O.run_validation_report, O.VALIDATION_REPORT_SQL),
+    "expand_searches": (C.run_expand_searches, C.EXPAND_SEARCHES_SQL),
+    "crawl_manifest": (C.run_crawl_manifest, C.CRAWL_MANIFEST_SQL),
     "build_runs": (S.run_build_runs, H.BUILD_RUNS_SQL),
     "batch_summary": (S.run_batch_summary, H.BATCH_SUMMARY_SQL),
     "recent_batches": (S.run_recent_batches, H.RECENT_BATCHES_SQL),
