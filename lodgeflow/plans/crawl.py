@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import planning as P
-from lodgeflow.plans.offers_jobs import normalized_city_sql
+from lodgeflow.plans.rules_sql import normalized_city_sql
 from lodgeflow.session import new_work_dir
 from lodgeflow.sources.offers_store import write_table
 from lodgeflow.sources.tables import Tables

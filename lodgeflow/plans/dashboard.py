@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import analytics as A
 from lodgeflow.operators import quality as Q
-from lodgeflow.plans.offers_jobs import trimmed_sql, normalized_city_sql
+from lodgeflow.plans.rules_sql import normalized_city_sql, trimmed_sql
 from lodgeflow.sources.tables import Tables
 
 HOME_CITY = "Marisport"

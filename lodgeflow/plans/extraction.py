@@ -15,6 +15,7 @@ from lodgeflow.operators import payloads as P
 from lodgeflow.operators import statistics as S
 from lodgeflow.operators.quality import Registry
 from lodgeflow.plans.ingest import STATISTICS_YEAR
+from lodgeflow.plans.rules_sql import city_match_sql, normalized_city_sql
 from lodgeflow.sources.tables import Tables
 
 
@@ -221,3 +222,25 @@ def run_extract_catalog_items(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     return P.extract_catalog_items(t.gov_pages, Registry(t.source_registry).base_url_of(F.col("source")))
 
+
+
+# Reference SQL (DuckDB): search-API results flattened, city from the address first, else the payload city.
+FLATTEN_SEARCH_PAYLOADS_SQL = f"""
+WITH b AS (SELECT payload_id, search_id, json_extract(body, '$.results.hotelResults') AS hs
+           FROM api_payloads WHERE kind = 'search_api' AND json_valid(body)),
+e AS (SELECT payload_id, search_id, hs, unnest(range(json_array_length(hs)::BIGINT)) AS position
+      FROM b WHERE json_type(hs) = 'ARRAY'),
+h AS (SELECT payload_id, position, search_id, json_extract(hs, '$[' || position || ']') AS o FROM e),
+f AS (SELECT payload_id, position::INTEGER AS position, search_id,
+             json_extract_string(o, '$.hotelName') AS hotel_name, json_extract_string(o, '$.cityName') AS city_name,
+             json_extract_string(o, '$.countryName') AS country, json_extract_string(o, '$.address') AS address,
+             json_extract_string(o, '$.hotelUrl') AS url,
+             TRY_CAST(json_extract(o, '$.priceDetail.displayPrice') AS DOUBLE) AS nightly_rate,
+             upper(json_extract_string(o, '$.priceDetail.currency')) AS currency,
+             TRY_CAST(json_extract(o, '$.reviewScore') AS DOUBLE) / 10 AS guest_score,
+             TRY_CAST(json_extract(o, '$.reviewCount') AS BIGINT) AS review_count FROM h)
+SELECT f.payload_id, f.position, f.search_id, f.hotel_name,
+       coalesce(nullif({city_match_sql('f.address')}, ''), coalesce({normalized_city_sql('f.city_name')}, '')) AS city,
+       f.country, f.address, f.url, f.nightly_rate, f.currency, f.guest_score, f.review_count
+FROM f
+"""

@@ -59,6 +59,7 @@ CASES = {
     "validation_report": (O.run_validation_report, O.VALIDATION_REPORT_SQL),
     "expand_searches": (C.run_expand_searches, C.EXPAND_SEARCHES_SQL),
     "crawl_manifest": (C.run_crawl_manifest, C.CRAWL_MANIFEST_SQL),
+    "flatten_search_payloads": (X.run_flatten_search_payloads, X.FLATTEN_SEARCH_PAYLOADS_SQL),
     "build_runs": (S.run_build_runs, H.BUILD_RUNS_SQL),
     "batch_summary": (S.run_batch_summary, H.BATCH_SUMMARY_SQL),
     "recent_batches": (S.run_recent_batches, H.RECENT_BATCHES_SQL),
