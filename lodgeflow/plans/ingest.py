@@ -36,9 +36,15 @@ JUNK_RULES = ("source", "name", "city", "statistics", "unverified")
 # Collection pages to offers
 # ---------------------------------------------------------------------------------
 
-def scan_collection_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every search capture: parsed cards and JSON objects, or a bare row for a failed capture."""
-    return E.scan_search_pages(pages, profiles, with_candidates=True, with_failed=True)
+def scan_collection_pages(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Every search capture: parsed cards and JSON objects, or a bare row for a failed capture.
+
+    Each page also gets its ``route`` (which extractor serves it), decided
+    from its own arrays, so the decision is made once, when the scan is
+    written, rather than in every branch that reads the scan.
+    """
+    scanned = E.scan_search_pages(pages, profiles, with_candidates=True, with_failed=True)
+    return scanned.withColumn("route", E.page_route(Gazetteer(gazetteer)))
 
 
 def page_offers(kept_scan: DataFrame, gazetteer: DataFrame, registry: DataFrame) -> DataFrame:
@@ -46,18 +52,20 @@ def page_offers(kept_scan: DataFrame, gazetteer: DataFrame, registry: DataFrame)
 
     The choice is made per page from the page's own arrays (no join): a
     page uses its cards when one is named, else its JSON objects when one
-    verifies a city, else its text cards.
+    verifies a city, else its text cards.  A scan that already carries
+    ``route`` is used as it is.
     """
     c = F.col
-    routed = kept_scan.withColumn("_route", E.page_route(Gazetteer(gazetteer)))
+    routed = kept_scan if "route" in kept_scan.columns else kept_scan.withColumn(
+        "route", E.page_route(Gazetteer(gazetteer)))
 
-    cards = E.listings_from_scan(routed.filter(c("_route") == "cards"), gazetteer, registry, keep_context=True)
-    json_rows = E.embedded_offers(routed.filter(c("_route") == "json"), gazetteer).select(
+    cards = E.listings_from_scan(routed.filter(c("route") == "cards"), gazetteer, registry, keep_context=True)
+    json_rows = E.embedded_offers(routed.filter(c("route") == "json"), gazetteer).select(
         "page_id", c("position").alias("item_pos"), "source", "hotel_name", F.lit(None).cast("string").alias("url"),
         "nightly_rate", "currency", "guest_score", F.lit(None).cast("bigint").alias("review_count"), "address",
         F.lit(None).cast("string").alias("room_type"), "city", F.lit(True).alias("location_verified"),
         "search_city", "checkin_date", "checkout_date", "fetched_at", "search_id", "page_no")
-    text_rows = E.text_card_offers(routed.filter(c("_route") == "text"), gazetteer).select(
+    text_rows = E.text_card_offers(routed.filter(c("route") == "text"), gazetteer).select(
         "page_id", c("card_pos").alias("item_pos"), "source", "hotel_name", F.lit(None).cast("string").alias("url"),
         F.lit(None).cast("double").alias("nightly_rate"), F.lit(None).cast("string").alias("currency"),
         F.lit(None).cast("double").alias("guest_score"), F.lit(None).cast("bigint").alias("review_count"),
@@ -104,7 +112,7 @@ def collect_listing_pages(spark: SparkSession, tables: Tables, work_dir: str,
     Returns the paths and counts.
     """
     paths = {n: os.path.join(work_dir, n) for n in ("scan", "offers", "validation_errors")}
-    write_table(scan_collection_pages(tables.listing_pages, tables.extract_profiles), paths["scan"])
+    write_table(scan_collection_pages(tables.listing_pages, tables.extract_profiles, tables.gazetteer), paths["scan"])
     scanned = spark.read.parquet(paths["scan"])
 
     kept_scan = E.with_pagination(scanned).filter(F.col("kept"))

@@ -280,7 +280,8 @@ def stream_ingest_pages(pages: DataFrame, tables: Tables, work_dir: str) -> dict
     offer_cols = list(I.OFFER_COLUMNS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = I.scan_collection_pages(batch, tables.extract_profiles).withColumn("appended", F.lit(False))
+        parsed = I.scan_collection_pages(batch, tables.extract_profiles, tables.gazetteer).withColumn(
+            "appended", F.lit(False))
         write_batch(parsed, paths["incoming"], batch_id)
         pool = spark.read.parquet(batch_folder(paths["incoming"], batch_id))
         previous = batch_folder(paths["open"], batch_id - 1)
