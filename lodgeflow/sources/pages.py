@@ -125,10 +125,10 @@ def map_rows(df: DataFrame, inputs: tuple[str, ...], carry: tuple[str, ...], com
              per_row, spread_on: str | None = None) -> DataFrame:
     """Run ``per_row(row) -> list[dict]`` on every input row inside ``mapInArrow``.
 
-    ``row`` is a dict of the ``inputs`` and ``carry`` columns; each returned
-    dict becomes one output row holding the carried columns (Arrow arrays
-    taken by index, so their types are unchanged) and the ``computed``
-    fields.  A row whose function raises yields nothing.
+    ``row`` is a dict of the ``inputs`` columns only; each returned dict
+    becomes one output row holding the carried columns (Arrow arrays taken
+    by index, never converted to Python, so their types are unchanged) and
+    the ``computed`` fields.  A row whose function raises yields nothing.
     """
     needed = list(dict.fromkeys([*carry, *inputs]))
     src = df.select(*needed)
@@ -139,11 +139,11 @@ def map_rows(df: DataFrame, inputs: tuple[str, ...], carry: tuple[str, ...], com
 
     def run(batches):
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in needed}
+            cols = {name: batch.column(name).to_pylist() for name in inputs}
             idx: list[int] = []
             rows: list[dict] = []
             for i in range(batch.num_rows):
-                row = {name: cols[name][i] for name in needed}
+                row = {name: cols[name][i] for name in inputs}
                 try:
                     produced = per_row(row)
                 except Exception:  # input this helper cannot read yields nothing
