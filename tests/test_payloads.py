@@ -108,3 +108,23 @@ def test_previews(spark):
     assert max(g[1] for g in csv_rows) == 9                                  # ten records at most
     assert [g for g in got if g[0] == 2] == [(2, 0, "a", "1"), (2, 0, "b", "x"), (2, 0, "c", "[1, 2]")]
     assert [g for g in got if g[0] == 3] == [(3, 0, "a", "null")]
+
+
+def test_catalogue_job_falls_back_to_listing_html(spark, tables, tmp_path):
+    """No catalogue search succeeds, so datasets come from the listing page; made-up tables."""
+    from lodgeflow.plans.ingest import collect_catalog
+    from lodgeflow.sources.tables import GOV_PAGES, Tables
+
+    folder = str(tmp_path / "tables")
+    payloads(spark, [(1, None, "opendata", "ckan_search", CKAN_FAIL), (2, None, "opendata", "ckan_dataset", DATASET)]) \
+        .write.parquet(f"{folder}/api_payloads.parquet")
+    html = ('<ul><li class="dataset-item"><h3 class="dataset-heading"><a href="/dataset/a">Arrivals</a></h3>'
+            '<div class="notes">Monthly</div></li></ul>')
+    spark.createDataFrame([(9, "opendata", "catalogue", "u", None, None, T0, html)], GOV_PAGES) \
+        .write.parquet(f"{folder}/gov_pages.parquet")
+    tables.source_registry.write.parquet(f"{folder}/source_registry.parquet")
+    paths = collect_catalog(spark, Tables(spark, folder), str(tmp_path / "out"))
+    rows = spark.read.parquet(paths["catalog"]).collect()
+    assert [(r["dataset_id"], r["dataset_name"], r["description"], r["resource_id"]) for r in rows] == \
+        [(None, "Arrivals", "Monthly", None)]
+    assert spark.read.parquet(paths["resources"]).count() == 0    # the dataset was never found by a search
