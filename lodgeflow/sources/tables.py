@@ -138,7 +138,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     a table stored as one file (one split) is hash-spread on ``key``.
     Filters and column pruning still reach the scan below the exchange.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the input as it is
+        return df
+    if current >= target:
         return df
     return df.repartition(target, key)
