@@ -518,7 +518,9 @@ def embedded_offers(scanned: DataFrame, gazetteer: DataFrame) -> DataFrame:
         *[x for x in PAGE_CONTEXT if x in cands.columns], "position",
         X.clean_text(c("name")).alias("hotel_name"),
         X.clean_text(c("address")).alias("address"),
-        F.least(c("rating").try_cast("double"), F.lit(10.0)).alias("guest_score"),
+        # capped at 10; least() skips NULLs, so an absent rating is kept NULL explicitly
+        F.when(c("rating").try_cast("double").isNotNull(),
+               F.least(c("rating").try_cast("double"), F.lit(10.0))).alias("guest_score"),
         F.coalesce(F.regexp_replace(F.coalesce(c("price"), F.lit("")), r"[^0-9.]", "").try_cast("double"),
                    F.lit(0.0)).alias("nightly_rate"),
     )
