@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -182,41 +183,51 @@ def _encoder(name: str) -> Encoder:
     return _ENCODERS[name]
 
 
-def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Adds the columns token_ids and decoded to doc_id, one row for each document.
+def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Rows (doc_id, token_ids), one for each document.
 
-    vocabulary is the path of a vocabulary file that Spark's driver can read; Spark hands it to the executors.  A null or
-    empty text has no tokens and decodes to the empty string.
+    vocabulary is the path of a vocabulary file that Spark's driver can read, by default the word vocabulary in the folder
+    TOKENIZER_DIR; Spark hands it to the executors.  A null or empty text has no tokens.
     """
-    return _scan(documents, vocabulary, "token_ids array<bigint>, decoded string",
-                 lambda ids, decoded: [pa.array(ids.astype(np.int64)), decoded])
+    return _scan(documents, "text", vocabulary, "token_ids array<int>", lambda encoder, texts: [
+        pa.array([ids.astype(np.int32) for ids in encoder.encode(texts)], pa.list_(pa.int32()))])
 
 
-def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
+def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Rows (doc_id, text) from rows (doc_id, token_ids); null ids give an empty text."""
+    return _scan(encoded, "token_ids", vocabulary, "text string", lambda encoder, rows: [
+        pa.array([encoder.decode(np.array(ids, np.int64)) for ids in rows], pa.string())])
+
+
+def token_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """For each document the number of its tokens and SHA-256 digests of its ids (little-endian, 32 bits) and decoded text."""
-    return _scan(documents, vocabulary, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", lambda ids, decoded: [
-        len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()])
+
+    def digests(encoder: Encoder, texts: list[str]) -> list[pa.Array]:
+        rows = [(len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+                for ids in encoder.encode(texts)]
+        return [pa.array(column) for column in zip(*rows)]
+
+    return _scan(documents, "text", vocabulary, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digests)
 
 
-def _scan(documents: DataFrame, vocabulary: str, columns: str, describe) -> DataFrame:
-    spark = documents.sparkSession
+def _scan(rows: DataFrame, source: str, vocabulary: str | None, columns: str, describe) -> DataFrame:
+    """doc_id and the columns that describe() makes of a hundred values of the source column at a time."""
+    spark = rows.sparkSession
     ship_package(spark)
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     spark.sparkContext.addFile(vocabulary)
-    file = vocabulary.rstrip("/").rpartition("/")[2]
-    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
-    ids_type = documents.schema["doc_id"].dataType.simpleString()
+    file, names = os.path.basename(vocabulary), ["doc_id", *(c.split()[0] for c in columns.split(", "))]
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(file)
         for whole in batches:
             for start in range(0, whole.num_rows, 100):
                 batch = whole.slice(start, 100)
-                rows = [describe(ids, encoder.decode(ids)) for ids in encoder.encode([x or "" for x in batch.column(1).to_pylist()])]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *describe(encoder, [x or "" for x in batch.column(1).to_pylist()])], names)
 
-    return documents.select("doc_id", "text").mapInArrow(encoded, f"doc_id {ids_type}, {columns}")
+    return rows.select("doc_id", source).mapInArrow(scan, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
-def run_token_digests(spark: SparkSession, tables_dir: str, vocabulary: str) -> DataFrame:
+def run_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document."""
-    return token_digests(spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary)
+    return token_digests(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -111,6 +111,18 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(scores, f"doc_id {ids}, score double")
 
 
+def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """The documents, with all their columns, whose score reaches the threshold."""
+    ship_package(documents.sparkSession)
+    text = documents.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(indicators(batch.column(text))) >= threshold))
+
+    return documents.mapInArrow(good, documents.schema)
+
+
 def run_quality_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score every document; learn only from labelled documents outside the held-out fifth."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
