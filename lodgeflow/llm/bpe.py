@@ -152,9 +152,9 @@ class Encoder:
                 part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower()
                 yield from _SPACES.split(part) if _SEPARATORS.search(part) else part.split()
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Token ids of each text."""
-        split = [list(self._chunks(text)) for text in texts]
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text; a null text has none."""
+        split = [list(self._chunks(text or "")) for text in texts]
         if len(self.known) > CACHE:
             self.known.clear()
             self.compatible.clear()
@@ -196,7 +196,7 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> Dat
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Rows (doc_id, text) from rows (doc_id, token_ids); null ids give an empty text."""
     return _scan(encoded, "token_ids", vocabulary, "text string", lambda encoder, rows: [
-        pa.array([encoder.decode(np.array(ids, np.int64)) for ids in rows], pa.string())])
+        pa.array([encoder.decode(np.array(ids or [], np.int64)) for ids in rows], pa.string())])
 
 
 def token_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -223,7 +223,7 @@ def _scan(rows: DataFrame, source: str, vocabulary: str | None, columns: str, de
         for whole in batches:
             for start in range(0, whole.num_rows, 100):
                 batch = whole.slice(start, 100)
-                yield pa.RecordBatch.from_arrays([batch.column(0), *describe(encoder, [x or "" for x in batch.column(1).to_pylist()])], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *describe(encoder, batch.column(1).to_pylist())], names)
 
     return rows.select("doc_id", source).mapInArrow(scan, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {columns}")
 
