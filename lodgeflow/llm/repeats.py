@@ -6,7 +6,8 @@ suffixes need not be sorted: they are grouped by what they start with, which spr
 
 Most places are settled in bulk.  Every string of `least` bytes is assigned to the smallest hashed piece in it, so equal
 strings are assigned alike.  Neighbouring strings with the same piece form a stretch.  A stretch that occurs twice repeats as
-a whole, one whose piece occurs once doesn't repeat at all, and only for the others each suffix is looked at by itself.
+a whole, one whose piece occurs once doesn't repeat at all.  The others are cut into blocks of strings that start at about
+the same distance before the piece.  Only in blocks whose common core repeats is each suffix looked at by itself.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ from lodgeflow.llm.words import chunks, mix, text_bytes
 from lodgeflow.session import ship_package
 
 PIECE = 16
+BLOCK = 16  # strings
 _PLACE_BITS = np.uint64(30)
 _PLACE = np.uint64(2**30 - 1)
 
 
-def stretches(part: np.ndarray, cuts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, number of strings and hashed piece of each stretch in the texts part[cuts[i]:cuts[i + 1]]."""
+def stretches(part: np.ndarray, cuts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First place, number of strings, and place and hash of the piece of each stretch in the texts part[cuts[i]:cuts[i + 1]]."""
     none = np.zeros(0, np.int64)
     if len(part) < least:
-        return none, none, none
+        return none, none, none, none
     values = part.astype(np.uint64)
     width = 1
     while width < 8:  # eight bytes to a value
@@ -52,12 +54,12 @@ def stretches(part: np.ndarray, cuts: np.ndarray, least: int) -> tuple[np.ndarra
     np.add.at(inside, cuts[long + 1] - least + 1, -1)
     places = np.flatnonzero(np.cumsum(inside))
     if not len(places):
-        return none, none, none
+        return none, none, none, none
     chosen = (lowest[places] & _PLACE).astype(np.int64)
     new = np.ones(len(places), bool)
     new[1:] = (chosen[1:] != chosen[:-1]) | (places[1:] != places[:-1] + 1)
     first = np.flatnonzero(new)
-    return places[first], np.diff(np.append(first, len(places))), pieces[chosen[first]].view(np.int64)
+    return places[first], np.diff(np.append(first, len(places))), chosen[first], pieces[chosen[first]].view(np.int64)
 
 
 def _signed(value: int) -> int:
@@ -65,26 +67,53 @@ def _signed(value: int) -> int:
 
 
 def _all_stretches(documents: DataFrame, least: int) -> DataFrame:
-    """Rows (row, at, strings, piece, content): each stretch with a hash of its bytes."""
+    """Rows (row, at, strings, middle, piece, content): each stretch with place and hash of its piece and a hash of its bytes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for first, last in chunks(offsets):
                 part, cuts = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-                at, strings, piece = stretches(part, cuts, least)
+                at, strings, middle, piece = stretches(part, cuts, least)
                 view, ends = memoryview(np.ascontiguousarray(part)), at + strings + least - 1
                 content = np.array([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(at.tolist(), ends.tolist())], np.uint64)
                 text = np.searchsorted(cuts, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + first)), pa.array(at - cuts[text]), pa.array(strings), pa.array(piece), pa.array(content.view(np.int64))],
-                    ["row", "at", "strings", "piece", "content"])
+                    [batch.column(0).take(pa.array(text + first)), pa.array(at - cuts[text]), pa.array(strings), pa.array(middle - cuts[text]), pa.array(piece),
+                     pa.array(content.view(np.int64))], ["row", "at", "strings", "middle", "piece", "content"])
 
-    return documents.select("row", "text").mapInArrow(scan, "row bigint, at bigint, strings bigint, piece bigint, content bigint")
+    return documents.select("row", "text").mapInArrow(scan, "row bigint, at bigint, strings bigint, middle bigint, piece bigint, content bigint")
+
+
+def _blocks(texts: DataFrame, least: int) -> DataFrame:
+    """Rows (piece, block, core, row, at, starts): the blocks of the stretches in parts.
+
+    core is a hash of the bytes that any string of that block has, starts has one for each string in it.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                view, found = memoryview(batch.column(1)[i].as_py().encode()), []
+                for part in batch.column(2)[i].as_py():
+                    at, end, middle = part["at"], part["at"] + part["strings"], part["middle"]
+                    while at < end:
+                        block = (middle - at) // BLOCK
+                        last = middle - block * BLOCK  # the latest start in this block
+                        stop = min(end, last + 1)
+                        core = _signed(xxhash.xxh3_64_intdigest(view[last : last - BLOCK + 1 + least]))
+                        found.append((part["piece"], block, core, at, stop - at, _signed(xxhash.xxh3_64_intdigest(view[at : stop - 1 + least]))))
+                        at = stop
+                columns = [pa.array(column, pa.int64()) for column in zip(*found)]
+                yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[i].as_py()] * len(found), pa.int64()), *columns],
+                                                 ["row", "piece", "block", "core", "at", "strings", "content"])
+
+    return texts.select("row", "text", "parts").mapInArrow(
+        scan, "row bigint, piece bigint, block bigint, core bigint, at bigint, strings bigint, content bigint")
 
 
 def _suffixes(texts: DataFrame, least: int) -> DataFrame:
-    """Rows (row, piece, at, starts): for each stretch in parts, hashes of the first `least` bytes of its suffixes."""
+    """Rows (row, core, at, starts): for each block in parts, hashes of the first `least` bytes of its suffixes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,10 +122,24 @@ def _suffixes(texts: DataFrame, least: int) -> DataFrame:
                 parts = batch.column(2)[i].as_py()
                 starts = [[_signed(xxhash.xxh3_64_intdigest(view[a : a + least])) for a in range(p["at"], p["at"] + p["strings"])] for p in parts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column(0)[i].as_py()] * len(parts), pa.int64()), pa.array([p["piece"] for p in parts], pa.int64()),
-                     pa.array([p["at"] for p in parts], pa.int64()), pa.array(starts, pa.list_(pa.int64()))], ["row", "piece", "at", "starts"])
+                    [pa.array([batch.column(0)[i].as_py()] * len(parts), pa.int64()), pa.array([p["core"] for p in parts], pa.int64()),
+                     pa.array([p["at"] for p in parts], pa.int64()), pa.array(starts, pa.list_(pa.int64()))], ["row", "core", "at", "starts"])
 
-    return texts.select("row", "text", "parts").mapInArrow(scan, "row bigint, piece bigint, at bigint, starts array<bigint>")
+    return texts.select("row", "text", "parts").mapInArrow(scan, "row bigint, core bigint, at bigint, starts array<bigint>")
+
+
+def _settle(found: DataFrame, group: list[str], fields: list[str], keep_first: bool, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Places of the rows of found that repeat as a whole, and the first copies of those that may repeat in part.
+
+    Rows of one group may share strings; those with the same content share all.
+    """
+    kinds = work.keep(found.groupBy(*group, "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at", *fields)).alias("first")))
+    whole = found.join(kinds.where("copies > 1"), [*group, "content"])
+    if keep_first:
+        whole = whole.where("row != first.row OR at != first.at")
+    mixed = kinds.groupBy(*group).agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where(
+        "kinds > 1" if keep_first else "kinds > 1 AND fewest = 1").select(*group)
+    return whole.select("row", "at", "strings"), kinds.join(mixed, group).select(*group, "first.*")
 
 
 def find_repeats(documents: DataFrame, least: int = 400, keep_first: bool = True) -> DataFrame:
@@ -108,22 +151,18 @@ def find_repeats(documents: DataFrame, least: int = 400, keep_first: bool = True
     ship_package(documents.sparkSession)
     work = Workspace(documents, "repeats")
     found = work.keep(_all_stretches(documents, least))
-    kinds = found.groupBy("piece", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at", "strings")).alias("first"))
-    kinds = work.keep(kinds)
-    whole = found.join(kinds.where("copies > 1"), ["piece", "content"])
-    if keep_first:
-        whole = whole.where("row != first.row OR at != first.at")
-    open_pieces = kinds.groupBy("piece").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where(
-        "kinds > 1" if keep_first else "kinds > 1 AND fewest = 1").select("piece")
-    parts = kinds.join(open_pieces, "piece").groupBy("first.row").agg(
-        F.collect_list(F.struct("first.at", "first.strings", "piece")).alias("parts"))
-    suffixes = work.keep(_suffixes(documents.join(parts, "row").dropDuplicates(["row"]), least).select(
-        "row", "piece", "at", F.posexplode("starts").alias("n", "start")).select("row", "piece", (F.col("at") + F.col("n")).alias("at"), "start"))
-    runs = suffixes.groupBy("piece", "start").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("smallest")).where("copies > 1")
-    single = suffixes.join(runs, ["piece", "start"])
+    whole, parts = _settle(found, ["piece"], ["strings", "middle"], keep_first, work)
+    parts = parts.groupBy("row").agg(F.collect_list(F.struct("at", "strings", "middle", "piece")).alias("parts"))
+    texts = work.keep(documents.join(parts, "row").dropDuplicates(["row"]))
+    blocks, parts = _settle(work.keep(_blocks(texts, least)), ["piece", "block", "core"], ["strings"], keep_first, work)
+    parts = parts.groupBy("row").agg(F.collect_list(F.struct("at", "strings", "core")).alias("parts"))
+    suffixes = work.keep(_suffixes(texts.drop("parts").join(parts, "row"), least).select(
+        "row", "core", "at", F.posexplode("starts").alias("n", "start")).select("row", "core", (F.col("at") + F.col("n")).alias("at"), "start"))
+    runs = suffixes.groupBy("core", "start").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("smallest")).where("copies > 1")
+    single = suffixes.join(runs, ["core", "start"])
     if keep_first:
         single = single.where("row != smallest.row OR at != smallest.at")
-    every = whole.select("row", "at", "strings").unionByName(single.select("row", "at", F.lit(1).cast("bigint").alias("strings")))
+    every = whole.unionByName(blocks).unionByName(single.select("row", "at", F.lit(1).cast("bigint").alias("strings")))
     return every.groupBy("row").agg(F.collect_list(F.struct("at", "strings")).alias("places"))
 
 
