@@ -76,13 +76,32 @@ class Node:
         return self.attrs.get("class", "").split()
 
 
+#: A start tag ends these open elements, up to the nearest element that may hold its kind.
+IMPLIED_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select", "datalist")),
+    "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "p": (("p",), ("div", "li", "td", "section", "article")),
+    "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "tr": (("tr",), ("table",)),
+}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
+    def _end_implied(self, tag):
+        ended, holders = IMPLIED_ENDS[tag]
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in holders:
+                return
+            if self.stack[i].tag in ended:
+                del self.stack[i:]
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag in IMPLIED_ENDS:
+            self._end_implied(tag)
         parent = self.stack[-1]
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
         parent.children.append(node)

@@ -12,6 +12,7 @@ hotel.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -441,56 +442,43 @@ HOTEL_CANDIDATE = T.StructType([
 
 
 def find_blobs(html: str | None) -> list[str]:
-    """JSON text of every app-state and data-callback blob of a page, pattern by pattern."""
-    if not html:
-        return []
-    return APP_STATE_BLOB.findall(html) + CALLBACK_BLOB.findall(html)
+    """JSON text of every app-state and data-callback blob of a page, in document order."""
+    found = [m for pattern in (APP_STATE_BLOB, CALLBACK_BLOB) for m in pattern.finditer(html or "")]
+    return [m.group(1) for m in sorted(found, key=lambda m: m.start())]
 
 
-def _first_truthy(node: dict, *keys: str):
-    for k in keys:
-        v = node.get(k)
-        if v:
-            return v
-    return None
+#: The keys that may hold each field of a hotel; the first one with a value counts.
+HOTEL_KEYS = {"name": ("name", "title"), "rating": ("rating", "userRating"), "price": ("price", "displayPrice"),
+              "address": ("address", "formattedAddress")}
+SHORTEST_HOTEL_NAME = 4
 
 
-def hotel_objects(blobs: list[str]) -> list[dict]:
-    """Hotel-like objects at any depth of the JSON blobs, in document (pre-)order.
+def json_objects(value) -> Iterator[dict]:
+    """Every object of a decoded JSON value, outer ones before those inside."""
+    if isinstance(value, dict):
+        yield value
+        value = value.values()
+    elif not isinstance(value, list):
+        return
+    for part in value:
+        yield from json_objects(part)
 
-    An object counts when its name (else title) is longer than 3 characters
-    and it has a rating, a price or an address.  Invalid blobs are skipped.
-    """
-    found: list[dict] = []
-
-    def walk(node) -> None:
-        stack = [node]
-        while stack:
-            item = stack.pop()
-            if isinstance(item, dict):
-                name = _first_truthy(item, "name", "title")
-                if name and len(str(name)) > 3:
-                    rating = _first_truthy(item, "rating", "userRating")
-                    price = _first_truthy(item, "price", "displayPrice")
-                    address = _first_truthy(item, "address", "formattedAddress")
-                    if rating or price or address:
-                        found.append({
-                            "position": len(found), "name": str(name),
-                            "rating": None if rating is None else str(rating),
-                            "price": None if price is None else str(price),
-                            "address": str(address) if address else "",
-                        })
-                stack.extend(reversed(list(item.values())))
-            elif isinstance(item, list):
-                stack.extend(reversed(item))
 
+def decoded_blobs(blobs: list[str] | None) -> Iterator:
+    """The values of those blobs that are valid JSON."""
     for blob in blobs or []:
         try:
-            doc = json.loads(blob)
-        except (ValueError, TypeError):
-            continue
-        walk(doc)
-    return found
+            yield json.loads(blob)
+        except (ValueError, RecursionError):
+            pass
+
+
+def hotel_objects(blobs: list[str]) -> list[dict]:
+    """The hotels among all objects of the blobs, numbered: they have a name and at least one other field."""
+    fields = ({field: next((str(node[k]) for k in keys if node.get(k)), None) for field, keys in HOTEL_KEYS.items()}
+              for value in decoded_blobs(blobs) for node in json_objects(value))
+    hotels = (f for f in fields if len(f["name"] or "") >= SHORTEST_HOTEL_NAME and (f["rating"] or f["price"] or f["address"]))
+    return [{**hotel, "position": position, "address": hotel["address"] or ""} for position, hotel in enumerate(hotels)]
 
 
 def embedded_candidates(scanned: DataFrame) -> DataFrame:
@@ -591,10 +579,11 @@ def has_verified_object(candidates: Column, gaz: Gazetteer) -> Column:
         gaz, h.getField("name"), h.getField("address")) != F.lit(""))
 
 
-def page_route(gaz: Gazetteer) -> Column:
-    """Which extractor serves a scanned page: 'cards', else 'json', else 'text'."""
+def page_route(gaz: Gazetteer, map_source: str = "mapstay") -> Column:
+    """Which extractor serves a scanned page: 'cards'; on the map site else 'json', else 'text'; elsewhere 'none'."""
     c = F.col
     return (F.when(has_named_card(c("items")), F.lit("cards"))
+            .when(~c("source").eqNullSafe(F.lit(map_source)), F.lit("none"))
             .when(has_verified_object(c("candidates"), gaz), F.lit("json"))
             .otherwise(F.lit("text")))
 
@@ -602,7 +591,7 @@ def page_route(gaz: Gazetteer) -> Column:
 LARGE_PAGE_CHARS = 10_000
 
 
-def extraction_health(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def extraction_health(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame, map_source: str = "mapstay") -> DataFrame:
     """Per source: search pages, pages that yield records, their share, and large pages yielding none.
 
     Every capture counts.  The yield of a page is decided from its own
@@ -614,8 +603,8 @@ def extraction_health(pages: DataFrame, profiles: DataFrame, gazetteer: DataFram
     scanned = scan_search_pages(pages, profiles, with_candidates=True)
     productive = scanned.select(
         "page_id",
-        (has_named_card(c("items")) | has_verified_object(c("candidates"), gaz)
-         | (F.size(text_card_array(c("items"), gaz)) > 0)).alias("productive"))
+        F.when(has_named_card(c("items")), F.lit(True)).when(c("source").eqNullSafe(F.lit(map_source)), has_verified_object(
+            c("candidates"), gaz) | (F.size(text_card_array(c("items"), gaz)) > 0)).otherwise(F.lit(False)).alias("productive"))
     captures = pages.filter(c("page_kind") == F.lit("search")).select(
         "page_id", "source", F.coalesce(F.char_length("html"), F.lit(0)).alias("chars"))
     flagged = captures.join(productive, "page_id", "left").withColumn(

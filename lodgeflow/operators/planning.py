@@ -63,7 +63,7 @@ def expand_searches(requests: DataFrame, registry: DataFrame, gazetteer: DataFra
     cities = F.when(c("city").isNull(), F.array(*[F.lit(x) for x in all_cities])).otherwise(
         F.array(gaz.normalize(c("city"))))
     travel = (
-        per_source.filter(kind == "travel")
+        per_source.filter((kind == "travel") & (c("max_pages") >= 1))
         .withColumn("city", F.explode(cities))
         .withColumn("stay", F.explode(stays))
         .withColumn("page_no", F.explode(F.sequence(F.lit(0), c("max_pages") - 1)))

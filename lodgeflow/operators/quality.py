@@ -238,7 +238,9 @@ def merged_raw_data() -> Column:
     for k in PROMOTED_KEYS:
         any_promoted = any_promoted | F.col(k).isNotNull()
     empty = F.create_map().cast("map<string,variant>")
-    raw = F.coalesce(F.from_json(F.col("raw_data"), "map<string,variant>"), empty)
+    pairs = F.map_entries(F.coalesce(F.from_json(F.col("raw_data"), "map<string,variant>"), empty))
+    keys = F.transform(pairs, lambda e: e["key"])  # a key may be repeated; its last value counts
+    raw = F.map_from_entries(F.filter(pairs, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])))
     promoted = F.when(any_promoted, F.from_json(promoted_json, "map<string,variant>")).otherwise(empty)
     kept = F.map_filter(raw, lambda k, v: ~F.array_contains(F.map_keys(promoted), k))
     merged = F.map_concat(kept, promoted)

@@ -212,8 +212,7 @@ def collect_catalog(spark: SparkSession, tables: Tables, work_dir: str) -> dict[
     write_table(P.catalog_datasets(tables.api_payloads), paths["datasets"])
     write_table(P.catalog_resources(tables.api_payloads), paths["resources"])
     write_table(P.resource_previews(tables.api_payloads), paths["previews"])
-    datasets = spark.read.parquet(paths["datasets"])
-    searched = datasets.filter(F.col("dataset_id").isNotNull()).limit(1).count() > 0
+    searched = not P.successful_searches(tables.api_payloads).isEmpty()
     if searched:
         catalog = spark.read.parquet(paths["resources"])
     else:

@@ -60,6 +60,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists at a local path or at a URI of any store that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 _SHIPPED: set[str] = set()
 
 

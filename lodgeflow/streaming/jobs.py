@@ -21,7 +21,7 @@ from lodgeflow.operators import extract as E
 from lodgeflow.operators import health as H
 from lodgeflow.operators import quality as Q
 from lodgeflow.plans import ingest as I
-from lodgeflow.session import new_work_dir
+from lodgeflow.session import is_folder, new_work_dir
 from lodgeflow.sources.tables import SCHEMAS, Tables, conform_to
 
 FETCH_LATENESS = "7 hours"
@@ -48,7 +48,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(file_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         stream = reader.parquet(path)
     else:
         stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -107,7 +107,7 @@ def stream_source_status(run_events: DataFrame, work_dir: str) -> dict[str, str]
         current = spark.read.parquet(batch_folder(paths["runs"], batch_id)).drop("source")
         delta = H.status_state(H.runs_from_pairs(current))
         previous = batch_folder(paths["state"], batch_id - 1)
-        if batch_id > 0 and os.path.isdir(previous):
+        if batch_id > 0 and is_folder(spark, previous):
             before = spark.read.parquet(previous)
             touched = (H.state_run_ids(before).join(current.select("run_id"), "run_id", "left_semi")
                        .select("source").distinct())
@@ -269,13 +269,14 @@ def stream_ingest_pages(pages: DataFrame, tables: Tables, work_dir: str) -> dict
     the carried-over pages of searches still open after the previous
     batch.  Kept pages not appended before become offers exactly as in the
     batch job.  A search whose walk has ended (a failed or empty page, or a
-    last page) is closed and no longer carried, so each batch reads only
-    its own pages and the open searches, not the history.  Rows already
+    last page) is closed and its parsed cards are no longer carried.  What
+    stays of every appended page is its (search_id, page_no), so a page
+    captured again later, or late, is never appended twice.  Rows already
     appended are never withdrawn, late pages are kept (no watermark), and
     every folder is written under the batch id with overwrite, so a
     replayed batch reads the same inputs and replaces its own outputs.
     """
-    paths = _folders(work_dir, "incoming", "open", "offers", "checkpoint")
+    paths = _folders(work_dir, "incoming", "open", "appended", "offers", "checkpoint")
     spark = pages.sparkSession
     offer_cols = list(I.OFFER_COLUMNS)
 
@@ -285,7 +286,7 @@ def stream_ingest_pages(pages: DataFrame, tables: Tables, work_dir: str) -> dict
         write_batch(parsed, paths["incoming"], batch_id)
         pool = spark.read.parquet(batch_folder(paths["incoming"], batch_id))
         previous = batch_folder(paths["open"], batch_id - 1)
-        if batch_id > 0 and os.path.isdir(previous):
+        if batch_id > 0 and is_folder(spark, previous):
             pool = pool.unionByName(spark.read.parquet(previous))
         walked = E.with_pagination(pool)
         closed = F.max(F.col("ends_walk").cast("int")).over(Window.partitionBy("search_id")) == 1
@@ -293,6 +294,10 @@ def stream_ingest_pages(pages: DataFrame, tables: Tables, work_dir: str) -> dict
         write_batch(walked.filter(~F.col("closed")).withColumn("appended", F.col("appended") | F.col("kept"))
                     .select(*pool.columns), paths["open"], batch_id)
         fresh = walked.filter(F.col("kept") & ~F.col("appended"))
+        if batch_id > 0 and is_folder(spark, batch_folder(paths["appended"], batch_id - 1)):
+            before = spark.read.parquet(paths["appended"]).filter(F.col("batch_id") < F.lit(batch_id))
+            fresh = fresh.join(before.select("search_id", "page_no").distinct(), ["search_id", "page_no"], "left_anti").select(*fresh.columns)
+        write_batch(fresh.select("search_id", "page_no").distinct(), paths["appended"], batch_id)
         offers = I.page_offers(fresh, tables.gazetteer, tables.source_registry)
         enriched = I.enrich_offers(offers, tables.api_payloads, tables.gazetteer, tables.site_city_ids)
         reason = Q.junk_reason(Q.Registry(tables.source_registry), record_type="_record_type")

@@ -125,7 +125,9 @@ def test_ingest_pages_search_split_across_batches(spark, work, small_dir):
     os.makedirs(folder)
     arrivals = [[page(11, 1, "Second Page Inn", off, 2)],          # batch 0: page 0 missing, nothing kept
                 [page(10, 0, "First Page Inn", nxt, 1)],           # batch 1: pages 0 and 1 kept
-                [page(12, 2, "Beyond The End Inn", nxt, 3)]]       # batch 2: after the last page, ignored
+                [page(12, 2, "Beyond The End Inn", nxt, 3)],       # batch 2: after the last page, ignored
+                [page(13, 0, "First Page Inn", nxt, 9)],           # batch 3: captured again after the search finished
+                [page(14, 0, "First Page Inn", nxt, 0)]]           # batch 4: a late capture with an earlier time
     paths = None
     for i, rows in enumerate(arrivals):
         spark.createDataFrame(rows, LISTING_PAGES).write.parquet(os.path.join(folder, f"part{i}"))
@@ -136,8 +138,9 @@ def test_ingest_pages_search_split_across_batches(spark, work, small_dir):
     for i in range(len(arrivals)):
         for f in glob.glob(os.path.join(folder, f"part{i}", "*.parquet")):
             shutil.copy(f, os.path.join(stream_dir, f"p{i}-{os.path.basename(f)}"))
-        paths = R.stream_ingest_pages(R.read_stream(spark, os.path.join(work, "flat"), "listing_pages"),
-                                      Tables(spark, small_dir), os.path.join(work, "out"))
+        # folders given as URIs, as on shared storage
+        paths = R.stream_ingest_pages(R.read_stream(spark, f"file://{work}/flat", "listing_pages"),
+                                      Tables(spark, small_dir), f"file://{work}/out")
     got = spark.read.parquet(paths["offers"]).select("batch_id", "page_id", "hotel_name").collect()
     assert sorted((r["batch_id"], r["page_id"], r["hotel_name"]) for r in got) == \
         [(1, 10, "First Page Inn"), (1, 11, "Second Page Inn")]
