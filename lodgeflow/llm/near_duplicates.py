@@ -26,6 +26,8 @@ from lodgeflow.session import ship_package
 BANDS, ROWS = 32, 4  # a pair at the threshold shares no band with a probability of 5e-8
 MINIMA = BANDS * ROWS
 MARGIN = 0.26  # five standard deviations of the estimate at the threshold
+BINS = 1024  # minima of the finer estimate, one for each part of the hash range
+FINE_MARGIN = 0.095
 
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -100,11 +102,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         common * 100 >= (F.size("_a") + F.size("_b") - common) * percent).select("a", "b")
 
 
+def _finer(sets: DataFrame) -> DataFrame:
+    """Adds to rows (node, shingles) which parts of the hash range have a minimum, and the lowest bit of each, instead of the shingles."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            used, low = np.zeros((batch.num_rows, BINS), bool), np.zeros((batch.num_rows, BINS), bool)
+            for i, row in enumerate(batch.column(1)):
+                shingles = np.sort(np.asarray(row.values).view(np.uint64))
+                parts, first = np.unique(shingles // np.uint64(2**64 // BINS), return_index=True)
+                used[i, parts], low[i, parts] = True, shingles[first] & np.uint64(1)
+            packed = [pa.array(list(np.packbits(bits, axis=1).view(np.int64)), pa.list_(pa.int64())) for bits in (used, low)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *packed], ["node", "used", "low"])
+
+    return sets.select("node", "shingles").mapInArrow(scan, "node binary, used array<bigint>, low array<bigint>")
+
+
+def _finely_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two candidates may reach the threshold by the finer estimate; minima that agree by chance are taken off."""
+    count = lambda word: sum((F.bit_count(word(i)) for i in range(BINS // 64)), F.lit(0))
+    used = lambda side, i: F.col(f"{side}.used")[i]
+    both = count(lambda i: used(a, i).bitwiseAND(used(b, i)))
+    differing = count(lambda i: used(a, i).bitwiseAND(used(b, i)).bitwiseAND(F.col(f"{a}.low")[i].bitwiseXOR(F.col(f"{b}.low")[i])))
+    return both - 2 * differing >= (percent / 100 - FINE_MARGIN) * count(lambda i: used(a, i).bitwiseOR(used(b, i)))
+
+
 def _unresolved(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Candidates (a, b) that share a bucket but no component yet.
 
     a is outside the bucket's largest component.  A link needs most shingles of a to occur in other texts, too; nodes for
-    which that fails, such as heavily edited copies, need no comparison.
+    which that fails, such as heavily edited copies, need no comparison.  Each pair comes from one bucket only, the smallest
+    that both are in.
     """
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("me.size").alias("least")).groupBy("bucket").agg(
@@ -115,12 +143,16 @@ def _unresolved(members: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     shared = shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
     able = work.keep(shared.join(mixed.select("node", "me.size").distinct(), "node").where(
         F.col("shared") * (100 + percent) >= percent * F.col("size") * 2 * percent / 100).select("node", "shared"))
-    mixed = mixed.join(able, "node")
+    finer = _finer(sets.join(able, "node", "left_semi"))
+    buckets = mixed.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    mixed = mixed.join(work.keep(able.join(finer, "node").join(buckets, "node")), "node")
     enough = lambda side: F.col(f"{side}.shared") * (100 + percent) >= percent * (F.col("x.me.size") + F.col("y.me.size"))
     outside = mixed.where((F.col("component") != F.col("main")) & (F.col("shared") * (100 + percent) >= percent * (F.col("me.size") + F.col("least"))))
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
     return outside.alias("x").join(mixed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                                   & enough("x") & enough("y") & _similar("x.me", "y.me", percent)).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+                                   & once & enough("x") & enough("y") & _similar("x.me", "y.me", percent) & _finely_similar("x", "y", percent)
+                                   & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket"))).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
