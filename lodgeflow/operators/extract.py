@@ -23,7 +23,7 @@ from lodgeflow.functions.common import JUNK_WORDS, round_half_up
 from lodgeflow.functions.places import Gazetteer, strip_ws
 from lodgeflow.functions import text as X
 from lodgeflow.operators.quality import Registry
-from lodgeflow.sources.pages import explode_items, load_profiles, scan_pages
+from lodgeflow.sources.pages import explode_items, load_profiles, scan_pages, selector_matches
 
 SEARCH_FIELDS = {f: f for f in ("name", "url", "price", "score", "review_count", "address", "room_type")}
 PAGE_CONTEXT = ("page_id", "search_id", "page_no", "source", "search_city", "checkin_date", "checkout_date",
@@ -111,9 +111,7 @@ def jsonld_location(blocks: Column) -> Column:
         lat, lng = geo.getField("latitude"), geo.getField("longitude")
         pair = F.when(lat.isNotNull() & lng.isNotNull() & (lat != 0) & (lng != 0), F.struct(lat.alias("lat"), lng.alias("lng")))
         return F.struct(
-            F.when(address.isNotNull(), X.clean_text(address)).alias("address"),
-            F.when(obj.getField("addressLocality").isNotNull(),
-                   X.clean_text(obj.getField("addressLocality"))).alias("locality"),
+            address.alias("address"), obj.getField("addressLocality").alias("locality"),
             pair.alias("pair"))
 
     per_entry = F.transform(counting, parts)
@@ -167,7 +165,8 @@ def resolve_card_cities(cards: DataFrame, gaz: Gazetteer) -> DataFrame:
     CSS address), ``card_text`` and ``ld`` (see :func:`jsonld_location`).
     Pass 1 resolves the CSS address, then name, then link; pass 2, when the
     CSS address is empty and JSON-LD has one, resolves the JSON-LD locality
-    and address (then name and link) and wins when verified; pass 3, when
+    and address (then name and link); the JSON-LD address stays, its city only
+    when verified; pass 3, when
     still unverified, resolves the first 800 characters of the card text,
     which also fill an empty address.  Alias scans sit inside conditional
     expressions, so a card stops scanning once a pass verifies it; name and
@@ -181,12 +180,13 @@ def resolve_card_cities(cards: DataFrame, gaz: Gazetteer) -> DataFrame:
     staged = staged.withColumn("_tail", F.when(
         (c("_m_addr") == F.lit("")) | use_ld,
         first_nonempty(gaz.match_text(c("hotel_name")), gaz.match_url(c("url")))))
+    ld_clean = X.clean_text(ld_address)
     staged = staged.withColumn("_p2", F.when(use_ld, first_nonempty(
-        gaz.match_text(c("ld.locality")), gaz.match_text(ld_address), c("_tail"))))
+        gaz.match_text(X.clean_text(c("ld.locality"))), gaz.match_text(ld_clean), c("_tail"))))
     ld_wins = F.coalesce(c("_p2") != F.lit(""), F.lit(False))
     staged = staged.withColumns({
         "_city": F.when(ld_wins, c("_p2")).otherwise(first_nonempty(c("_m_addr"), c("_tail"))),
-        "_address": F.when(ld_wins, ld_address).otherwise(c("address")),
+        "_address": F.when(use_ld, ld_clean).otherwise(c("address")),
     })
     text800 = X.clean_text(F.substring(F.coalesce(c("card_text"), F.lit("")), 1, CARD_TEXT_CHARS))
     staged = staged.withColumn("_text", F.when(c("_city") == F.lit(""), text800))
@@ -279,8 +279,7 @@ def with_pagination(scanned: DataFrame) -> DataFrame:
     firsts = (scanned.filter(c("search_id").isNotNull() & c("page_no").isNotNull())
               .withColumn("_prev_no", F.lag("page_no").over(captures))
               .filter(c("_prev_no").isNull() | (c("_prev_no") != c("page_no"))).drop("_prev_no"))
-    usable = F.coalesce(c("fetch_ok") & c("n_items").isNotNull() & (c("n_items") > 0), F.lit(False))
-    stops_after = F.coalesce(c("next_state").isin("absent", "disabled"), F.lit(True))
+    usable = is_usable()
     walk = by_search.orderBy("page_no")
     before = walk.rowsBetween(Window.unboundedPreceding, -1)
     flagged = firsts.withColumns({
@@ -288,13 +287,13 @@ def with_pagination(scanned: DataFrame) -> DataFrame:
         # Pages must be contiguous from 0: page k sits at row k of its search.
         "_row": F.row_number().over(walk) - 1,
         "_bad_before": F.coalesce(F.max(~usable).over(before), F.lit(False)),
-        "_stop_before": F.coalesce(F.max(stops_after).over(before), F.lit(False)),
+        "_stop_before": F.coalesce(F.max(stops_after()).over(before), F.lit(False)),
     })
     reached = ~c("_bad_before") & ~c("_stop_before") & (c("_row") == c("page_no"))
     marked = flagged.withColumns({
         "kept": c("_ok") & reached,
         # the walk ends here for good: a failed or empty page, or a kept page that is the last
-        "ends_walk": reached & (~c("_ok") | stops_after),
+        "ends_walk": reached & (~c("_ok") | stops_after()),
     })
     last_kept = F.max(F.when(c("kept"), c("page_no"))).over(by_search)
     return marked.withColumn("is_last", c("kept") & (c("page_no") == last_kept)).drop(
@@ -307,8 +306,19 @@ def trim_pagination(scanned: DataFrame) -> DataFrame:
 
 
 def scan_all_search_captures(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Search-page scan that also keeps failed captures (NULL html) as rows without cards."""
-    return scan_search_pages(pages, profiles, with_failed=True)
+    """What pagination needs of every search capture, failed ones included: item count and next control, no card fields."""
+    return scan_pages(pages.filter(F.col("page_kind") == F.lit("search")), load_profiles(profiles), item_field="item", fields={},
+                      page_fields={"next_state": "next"}, max_items=0, carry=PAGE_CONTEXT, keep_unparsed=True)
+
+
+def is_usable() -> Column:
+    """The capture of a scanned search page succeeded and has items."""
+    return F.coalesce(F.col("fetch_ok") & (F.col("n_items") > 0), F.lit(False))
+
+
+def stops_after() -> Column:
+    """No page follows a scanned search page: its next control is absent or disabled."""
+    return F.coalesce(F.col("next_state").isin("absent", "disabled"), F.lit(True))
 
 
 # ---------------------------------------------------------------------------------
@@ -322,18 +332,18 @@ DETAIL_FIELDS = {"name": "detail_name", "address": "detail_address", "score": "d
 def scan_detail_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     return scan_pages(pages_of_kind(pages, "detail"), load_profiles(profiles), item_field=None, fields={},
                       page_fields=DETAIL_FIELDS, list_fields=("facilities",),
-                      carry=("page_id", "url", "source"))
+                      carry=("page_id", "url", "source", "fetched_at"))
 
 
-def extract_details(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One hotel-detail row per captured detail page."""
+def extract_details(pages: DataFrame, profiles: DataFrame, keep_time: bool = False) -> DataFrame:
+    """One hotel-detail row per captured detail page, with the capture time if asked for."""
     c = F.col
     scanned = scan_detail_pages(pages, profiles)
     lat, lng = X.coordinates(c("map_url"))
     facilities = F.filter(F.transform(F.coalesce(c("facilities"), F.array().cast("array<string>")), X.clean_text),
                           lambda f: f != F.lit(""))
     return scanned.select(
-        "page_id", "url", "source",
+        "page_id", "url", "source", *(["fetched_at"] if keep_time else []),
         X.clean_text(c("name")).alias("hotel_name"),
         X.clean_text(c("address")).alias("address"),
         X.listing_score(c("score")).alias("guest_score"),
@@ -626,3 +636,15 @@ def extract_text_cards(pages: DataFrame, profiles: DataFrame, gazetteer: DataFra
     return cards.select("page_id", "card_pos", "hotel_name", "city",
                         F.lit(None).cast("double").alias("nightly_rate"),
                         F.lit(None).cast("double").alias("guest_score"))
+
+
+def selector_health(pages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per source, month and profile field: places where the field is looked for, and the share where its selector matches."""
+    rules = load_profiles(profiles)
+    details = sorted({field for profile in rules.values() for field in profile if field.startswith("detail_")})
+    places = {"search": {"item": None, "next": None, **{field: "item" for field in SEARCH_FIELDS}},
+              "detail": {field: None for field in details},
+              "reviews": {"review_item": None, **{field: "review_item" for field in REVIEW_FIELDS.values()}}}
+    fetched = pages.where(F.col("fetch_ok") & F.col("html").isNotNull())
+    return selector_matches(fetched, rules, places).groupBy("source", F.date_format("fetched_at", "yyyy-MM").alias("month"), "field").agg(
+        F.sum("places").alias("places"), F.sum("matched").alias("matched")).withColumn("match_share", F.col("matched") / F.col("places"))

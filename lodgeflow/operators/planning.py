@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.common import dimension_rows
 from lodgeflow.functions.places import Gazetteer
+from lodgeflow.operators.extract import is_usable, stops_after
 from lodgeflow.operators.quality import Registry
 
 CRAWLED_KINDS = ("travel", "government")
@@ -120,3 +121,20 @@ def crawl_manifest(searches: DataFrame, registry: DataFrame, site_city_ids: Data
         url = F.replace(url, F.lit(placeholder), _encode(value))
     return rows.select("request_id", "source", "city", "checkin_date", "checkout_date", "page_no",
                        site_id.alias("site_id"), url.alias("url"))
+
+
+def crawl_gaps(manifest: DataFrame, captures: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Planned search pages without a usable capture that no captured last page makes needless.
+
+    ``captures`` is a pagination scan of all search captures.  They are
+    folded to one row per page before they meet the plan.
+    """
+    c, search = F.col, ["source", "city", "checkin_date", "checkout_date"]
+    planned = manifest.groupBy(*search, "page_no").agg(
+        F.countDistinct("request_id").alias("requests"), F.min(F.struct("request_id", "url"))["url"].alias("url"))
+    captured = captures.withColumn("city", Gazetteer(gazetteer).normalize(c("search_city"))).groupBy(*search, "page_no").agg(
+        F.count("*").alias("captures"), F.max(is_usable()).alias("usable"), F.max(is_usable() & stops_after()).alias("final"))
+    last = captured.where("final").groupBy(*search).agg(F.min("page_no").alias("last_page"))
+    return planned.join(captured, [*search, "page_no"], "left").join(last, search, "left").where(
+        ~F.coalesce("usable", F.lit(False)) & (c("last_page").isNull() | (c("last_page") >= c("page_no")))).select(
+        *search, "page_no", "requests", F.coalesce("captures", F.lit(0).cast("long")).alias("failed_captures"), "url")

@@ -108,10 +108,10 @@ def collect_listing_pages(spark: SparkSession, tables: Tables, work_dir: str,
     per search; take cards, else JSON objects, else text cards per kept
     page; enrich from API payloads of the same search; drop junk rows,
     counting them per rule; conform; append partitioned by check-in
-    month; then list each stored row's validation errors in a side table.
-    Returns the paths and counts.
+    month; then list each stored row's validation errors in a side table
+    and the counts in another.  Returns the paths and counts.
     """
-    paths = {n: os.path.join(work_dir, n) for n in ("scan", "offers", "validation_errors")}
+    paths = {n: os.path.join(work_dir, n) for n in ("scan", "offers", "validation_errors", "report")}
     write_table(scan_collection_pages(tables.listing_pages, tables.extract_profiles, tables.gazetteer), paths["scan"])
     scanned = spark.read.parquet(paths["scan"])
 
@@ -134,8 +134,11 @@ def collect_listing_pages(spark: SparkSession, tables: Tables, work_dir: str,
     write_table(stored.select("page_id", "item_pos", errors.alias("errors")).filter(F.size("errors") > 0),
                 paths["validation_errors"])
     junk = junk_obs.get
-    return {"paths": paths, "saved": int(saved_obs.get["rows"]),
-            "dropped": {r: int(junk[r]) for r in JUNK_RULES}, "seen": int(junk["seen"])}
+    report = {"saved": int(saved_obs.get["rows"]), "seen": int(junk["seen"])}
+    dropped = {r: int(junk[r]) for r in JUNK_RULES}
+    counts = [*report.items(), *((f"dropped: {rule}", n) for rule, n in dropped.items())]
+    write_table(spark.createDataFrame(counts, "measure string, rows bigint"), paths["report"])
+    return {"paths": paths, "dropped": dropped, **report}
 
 
 def run_ingest_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

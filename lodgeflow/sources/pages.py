@@ -180,7 +180,7 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     profile (or no item selector, when items are asked for) yield nothing.
     ``extras`` maps further output names to ``(type, fn(page) -> value)``,
     computed from the page's row in the same pass.  ``keep_unparsed`` also
-    emits a bare row (no items, NULL values) for a page with NULL html, so
+    emits a bare row (no items, NULL values) for a page that can't be read, so
     failed captures stay visible without a second read of the table.
     """
     page_fields = page_fields or {}
@@ -215,8 +215,6 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     def per_page(page: dict) -> list[dict]:
         profile = profiles.get(page.get("source"))
         html = page["html"]
-        if html is None and keep_unparsed:
-            return [{}]
         if profile is None or html is None:
             return []
         if item_field is not None and item_field not in profile:
@@ -245,7 +243,40 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
             row[name] = fn(page)
         return [row]
 
-    return map_pages(pages, carry, computed, per_page)
+    def every_page(page: dict) -> list[dict]:
+        try:
+            return per_page(page) or [{}]
+        except Exception:  # markup that this helper cannot read
+            return [{}]
+
+    return map_pages(pages, carry, computed, every_page if keep_unparsed else per_page)
+
+
+def selector_matches(pages: DataFrame, profiles: dict[str, dict[str, Rule]], places: dict[str, dict[str, str | None]]) -> DataFrame:
+    """Rows (source, fetched_at, field, places, matched): how often each page's selectors find an element.
+
+    ``places`` gives for each page kind the fields to look for and where: on
+    the page (None) or in each element that another field's selector finds.
+    """
+    computed = T.StructType([T.StructField("field", T.StringType()), T.StructField("places", T.LongType()),
+                             T.StructField("matched", T.LongType())])
+
+    def per_page(page: dict) -> list[dict]:
+        profile, wanted = profiles.get(page["source"], {}), places.get(page["page_kind"], {})
+        root, out = parse_html(page["html"]), []
+        scopes = {None: [root]}
+        for field, scope in wanted.items():
+            if field not in profile or (scope is not None and scope not in profile):
+                continue
+            if scope not in scopes:
+                scopes[scope] = selector(profile[scope].selector).select(root)
+            find = selector(profile[field].selector)
+            if scopes[scope]:
+                out.append({"field": field, "places": len(scopes[scope]),
+                            "matched": sum(find.select_one(node) is not None for node in scopes[scope])})
+        return out
+
+    return map_rows(pages, ("html", "source", "page_kind"), ("page_id", "source", "fetched_at"), computed, per_page, spread_on="page_id")
 
 
 def explode_items(scanned: DataFrame, *page_cols: str) -> DataFrame:
@@ -302,13 +333,13 @@ LINK = T.StructType([
 
 
 def html_links(pages: DataFrame, carry: tuple[str, ...] = ("page_id",)) -> DataFrame:
-    """Every ``a`` element of a page: ``link_no`` (0-based, document order), href and trimmed text."""
+    """Every ``a`` element of a page: ``link_no`` (0-based, document order), href and text."""
     def per_page(page: dict) -> list[dict]:
         if page["html"] is None:
             return []
         root = parse_html(page["html"])
         links = [n for n in root.iter_descendants() if n.tag == "a"]
-        return [{"link_no": no, "href": a.attrs.get("href"), "text": "".join(a.text_nodes()).strip()}
+        return [{"link_no": no, "href": a.attrs.get("href"), "text": node_text(a)}
                 for no, a in enumerate(links)]
 
     return map_pages(pages, carry, LINK, per_page)

@@ -74,6 +74,8 @@ SITE_CITY_IDS = _schema(("source", S), ("city_key", S), ("site_id", S))
 
 EXTRACT_PROFILES = _schema(("source", S), ("field", S), ("selector", S), ("mode", S), ("attr", S))
 
+FX_RATES = _schema(("currency", S), ("month", S), ("usd_rate", D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "offers": OFFERS,
     "listing_pages": LISTING_PAGES,
@@ -86,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "source_registry": SOURCE_REGISTRY,
     "site_city_ids": SITE_CITY_IDS,
     "extract_profiles": EXTRACT_PROFILES,
+    "fx_rates": FX_RATES,
 }
 
 
