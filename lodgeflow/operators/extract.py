@@ -85,13 +85,14 @@ def _last_nonempty(values: Column) -> Column:
     return F.try_element_at(kept, F.lit(-1))
 
 
-def jsonld_location(blocks: Column) -> Column:
+def jsonld_location(blocks: Column, clean: bool = True) -> Column:
     """Struct (counted, address, locality, latitude, longitude) from a card's JSON-LD blocks; NULL without blocks.
 
     Each block holds an object or a list of objects; invalid JSON counts
     for nothing.  Entries count when their ``@type`` is a lodging type or
     absent.  The address is a string, or street, locality and region joined
-    by ', '.  Coordinates need both values non-zero.  Per field, the last
+    by ', '; it and the locality are cleaned unless ``clean`` is off.
+    Coordinates need both values non-zero.  Per field, the last
     non-empty value in document order wins.
     """
     entries = F.flatten(F.transform(
@@ -100,6 +101,9 @@ def jsonld_location(blocks: Column) -> Column:
     counting = F.filter(entries, lambda e: e.isNotNull() & (
         e.getField("@type").isNull() | e.getField("@type").isin(*JSONLD_TYPES)))
 
+    def text(value: Column) -> Column:
+        return F.when(value.isNotNull(), X.clean_text(value)) if clean else value
+
     def parts(e: Column) -> Column:
         raw = e.getField("address")
         obj = F.when(raw.startswith("{"), F.from_json(raw, JSONLD_ADDRESS_SCHEMA))
@@ -111,7 +115,7 @@ def jsonld_location(blocks: Column) -> Column:
         lat, lng = geo.getField("latitude"), geo.getField("longitude")
         pair = F.when(lat.isNotNull() & lng.isNotNull() & (lat != 0) & (lng != 0), F.struct(lat.alias("lat"), lng.alias("lng")))
         return F.struct(
-            address.alias("address"), obj.getField("addressLocality").alias("locality"),
+            text(address).alias("address"), text(obj.getField("addressLocality")).alias("locality"),
             pair.alias("pair"))
 
     per_entry = F.transform(counting, parts)
@@ -131,7 +135,7 @@ def jsonld_location(blocks: Column) -> Column:
 def extract_jsonld_locations(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Address, locality and coordinates of every card with a counting JSON-LD entry."""
     cards = card_records(scan_search_pages(pages, profiles))
-    ld = cards.select("page_id", "item_pos", jsonld_location(F.col("jsonld")).alias("ld"))
+    ld = cards.select("page_id", "item_pos", jsonld_location(F.col("jsonld"), clean=False).alias("ld"))
     return ld.filter(F.col("ld.counted")).select(
         "page_id", "item_pos", "ld.address", "ld.locality", "ld.latitude", "ld.longitude")
 
@@ -180,13 +184,12 @@ def resolve_card_cities(cards: DataFrame, gaz: Gazetteer) -> DataFrame:
     staged = staged.withColumn("_tail", F.when(
         (c("_m_addr") == F.lit("")) | use_ld,
         first_nonempty(gaz.match_text(c("hotel_name")), gaz.match_url(c("url")))))
-    ld_clean = X.clean_text(ld_address)
     staged = staged.withColumn("_p2", F.when(use_ld, first_nonempty(
-        gaz.match_text(X.clean_text(c("ld.locality"))), gaz.match_text(ld_clean), c("_tail"))))
+        gaz.match_text(c("ld.locality")), gaz.match_text(ld_address), c("_tail"))))
     ld_wins = F.coalesce(c("_p2") != F.lit(""), F.lit(False))
     staged = staged.withColumns({
         "_city": F.when(ld_wins, c("_p2")).otherwise(first_nonempty(c("_m_addr"), c("_tail"))),
-        "_address": F.when(use_ld, ld_clean).otherwise(c("address")),
+        "_address": F.when(use_ld, ld_address).otherwise(c("address")),
     })
     text800 = X.clean_text(F.substring(F.coalesce(c("card_text"), F.lit("")), 1, CARD_TEXT_CHARS))
     staged = staged.withColumn("_text", F.when(c("_city") == F.lit(""), text800))
