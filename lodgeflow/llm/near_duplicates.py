@@ -5,8 +5,8 @@ minima are candidates; of each minimum only the lowest bit is kept to estimate h
 for bits that agree by chance.  What may reach the threshold is confirmed on the full sets.
 
 A band's bucket may hold very many nodes, so they aren't compared pair by pair.  Each is compared with the bucket's centre,
-the node with most neighbours in all bands.  Links between nodes that the centre doesn't connect are then looked for among
-those whose shingles occur in enough other texts to have one.
+the node with most neighbours in all bands.  A link between nodes that the centre doesn't connect is found by a rare shingle:
+with the shingles of each set ordered from rare to common, two sets that reach the threshold share one near the start.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.components import connected_components
@@ -26,8 +26,7 @@ from lodgeflow.session import ship_package
 BANDS, ROWS = 32, 4  # a pair at the threshold shares no band with a probability of 5e-8
 MINIMA = BANDS * ROWS
 MARGIN = 0.26  # five standard deviations of the estimate at the threshold
-BINS = 1024  # minima of the finer estimate, one for each part of the hash range
-FINE_MARGIN = 0.095
+SIZE_STEP = 0.05  # sets are joined by classes of size; each class reaches five per cent further than the one before
 
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -102,57 +101,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         common * 100 >= (F.size("_a") + F.size("_b") - common) * percent).select("a", "b")
 
 
-def _finer(sets: DataFrame) -> DataFrame:
-    """Adds to rows (node, shingles) which parts of the hash range have a minimum, and the lowest bit of each, instead of the shingles."""
+def _rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (node, shingle, size, component, outside, most): what a node may share with a linked one, from rare to common.
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            used, low = np.zeros((batch.num_rows, BINS), bool), np.zeros((batch.num_rows, BINS), bool)
-            for i, row in enumerate(batch.column(1)):
-                shingles = np.sort(np.asarray(row.values).view(np.uint64))
-                parts, first = np.unique(shingles // np.uint64(2**64 // BINS), return_index=True)
-                used[i, parts], low[i, parts] = True, shingles[first] & np.uint64(1)
-            packed = [pa.array(list(np.packbits(bits, axis=1).view(np.int64)), pa.list_(pa.int64())) for bits in (used, low)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *packed], ["node", "used", "low"])
-
-    return sets.select("node", "shingles").mapInArrow(scan, "node binary, used array<bigint>, low array<bigint>")
-
-
-def _finely_similar(a: str, b: str, percent: int) -> Column:
-    """Whether two candidates may reach the threshold by the finer estimate; minima that agree by chance are taken off."""
-    count = lambda word: sum((F.bit_count(word(i)) for i in range(BINS // 64)), F.lit(0))
-    used = lambda side, i: F.col(f"{side}.used")[i]
-    both = count(lambda i: used(a, i).bitwiseAND(used(b, i)))
-    differing = count(lambda i: used(a, i).bitwiseAND(used(b, i)).bitwiseAND(F.col(f"{a}.low")[i].bitwiseXOR(F.col(f"{b}.low")[i])))
-    return both - 2 * differing >= (percent / 100 - FINE_MARGIN) * count(lambda i: used(a, i).bitwiseOR(used(b, i)))
+    Sets of sizes m and n reach the threshold if they share percent / (100 + percent) of m + n.  So many of a set's shingles
+    can't all lie behind a place with fewer left.  most is the largest size of a partner for which a shingle comes early
+    enough to be the first one shared.
+    """
+    shingles = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    from_last = Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle"))
+    placed = shingles.join(shared, "shingle").withColumn("left", F.row_number().over(from_last))
+    return placed.join(nodes.select("node", "me.size", "component", "outside"), "node").withColumn(
+        "most", F.expr(f"{100 + percent} * left div {percent} - size")).where(F.col("most") * 100 >= F.col("size") * percent).drop("texts", "left")
 
 
 def _unresolved(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Candidates (a, b) that share a bucket but no component yet.
-
-    a is outside the bucket's largest component.  A link needs most shingles of a to occur in other texts, too; nodes for
-    which that fails, such as heavily edited copies, need no comparison.  Each pair comes from one bucket only, the smallest
-    that both are in.
-    """
+    """Candidates (a, b) that share a bucket but no component yet; one of them is outside a bucket's largest component."""
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("me.size").alias("least")).groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.min("least").alias("least")).where("parts > 1")
-    mixed = work.keep(placed.join(parts.select("bucket", "main.component", "least").withColumnRenamed("component", "main"), "bucket"))
-    shingles = sets.join(mixed.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
-    able = work.keep(shared.join(mixed.select("node", "me.size").distinct(), "node").where(
-        F.col("shared") * (100 + percent) >= percent * F.col("size") * 2 * percent / 100).select("node", "shared"))
-    finer = _finer(sets.join(able, "node", "left_semi"))
-    buckets = mixed.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    mixed = mixed.join(work.keep(able.join(finer, "node").join(buckets, "node")), "node")
-    enough = lambda side: F.col(f"{side}.shared") * (100 + percent) >= percent * (F.col("x.me.size") + F.col("y.me.size"))
-    outside = mixed.where((F.col("component") != F.col("main")) & (F.col("shared") * (100 + percent) >= percent * (F.col("me.size") + F.col("least"))))
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
-    return outside.alias("x").join(mixed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                                   & once & enough("x") & enough("y") & _similar("x.me", "y.me", percent) & _finely_similar("x", "y", percent)
-                                   & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket"))).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    nodes = work.keep(placed.join(parts.select("bucket", F.col("main.component").alias("main")), "bucket").groupBy("node").agg(
+        F.first("me").alias("me"), F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside"),
+        F.collect_set("bucket").alias("buckets")))
+    rare = work.keep(_rare_shingles(nodes, sets, percent))
+    between = rare.groupBy("shingle").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one != other")
+    rare = rare.join(between.select("shingle"), "shingle")
+    size_class = lambda size: F.floor(F.ln(size) / SIZE_STEP)
+    classes = F.sequence(size_class(F.expr(f"(size * {percent} + 99) div 100")), size_class("most"))
+    outside = rare.where("outside").withColumn("class", F.explode(classes))
+    pairs = outside.alias("x").join(rare.withColumn("class", size_class("size")).alias("y"), (
+        F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") == F.col("y.class")) & (F.col("x.component") != F.col("y.component"))
+        & (F.col("x.size") <= F.col("y.most")) & (F.col("y.size") <= F.col("x.most")))
+    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    side = lambda node, it: nodes.select(F.col("node").alias(node), F.struct("me.size", "me.bits", "buckets").alias(it))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(
+        F.arrays_overlap("x.buckets", "y.buckets") & _similar("x", "y", percent)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
