@@ -17,8 +17,13 @@ def sample_per_label(labels: DataFrame, per_label: int) -> DataFrame:
     Rows without id or label are left out.  A document listed repeatedly counts once, with its largest label.
     """
     known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
+    known = known.withColumn("_hash", F.xxhash64("doc_id")).withColumn("_slice", F.shiftright("_hash", 48))
+    # counts of 65,536 slices of the hash range tell where a label's sample ends, so only slightly more rows are ranked
+    before = Window.partitionBy("label").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = known.groupBy("label", "_slice").agg(F.count("*").alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    near = known.join(slices.where(F.col("_before") < per_label).select("label", "_slice"), ["label", "_slice"], "left_semi")
+    order = Window.partitionBy("label").orderBy("_hash", "doc_id")
+    return near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).select("doc_id", "label")
 
 
 def sample_texts(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
