@@ -1,8 +1,8 @@
 """Near duplicates by b-bit MinHash.
 
 A text's set holds its distinct shingles of words.  Equal sets are one node from the start.  Nodes that agree in a band of
-minima are candidates; of each minimum only the lowest bit is kept to estimate how similar two candidates are, corrected
-for bits that agree by chance.  What may reach the threshold is confirmed on the full sets.
+minima are candidates; of each minimum only one bit is kept to estimate how similar two candidates are, corrected for bits
+that agree by chance.  What may reach the threshold is confirmed on the full sets.
 
 A band's bucket may hold very many nodes, so they aren't compared pair by pair.  Each is compared with the bucket's centre,
 the node with most neighbours in all bands.  A link between nodes that the centre doesn't connect is found by a rare shingle:
@@ -46,10 +46,11 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _prints(documents: DataFrame, width: int) -> DataFrame:
-    """For each document its set's size and key, and for sets with members the buckets of its bands and packed low bits."""
+    """For each document its set's size and key, and for sets with members the buckets of its bands and packed bits."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.arange(1, BANDS + 1, dtype=np.uint64)
+        function = np.arange(MINIMA, dtype=np.uint64) * np.uint64(2**33)
         for batch in batches:
             sizes, keys, buckets, bits = [], [], [], []
             for words in word_lists(batch.column(1)):
@@ -58,11 +59,11 @@ def _prints(documents: DataFrame, width: int) -> DataFrame:
                 if not len(shingles):
                     keys.append(None), buckets.append(None), bits.append(None)
                     continue
-                minima = _minima(shingles)
-                pairs = mix(minima.astype(np.uint64).reshape(BANDS, ROWS) + np.arange(ROWS, dtype=np.uint64) * np.uint64(2**33))
+                # odd factors keep a shingle's lowest bit, so a minimum's own bits would say the same under every function
+                minima = mix(_minima(shingles).astype(np.uint64) + function)
                 keys.append(_key(shingles))
-                buckets.append(mix(pairs.sum(1, dtype=np.uint64) + order).view(np.int64))
-                bits.append(np.packbits((minima & 1).astype(np.uint8)).view(np.int64))
+                buckets.append(mix(minima.reshape(BANDS, ROWS).sum(1, dtype=np.uint64) + order).view(np.int64))
+                bits.append(np.packbits((minima & np.uint64(1)).astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
                  pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "size", "node", "buckets", "bits"])
@@ -86,7 +87,7 @@ def _full_sets(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _similar(a: str, b: str, percent: int) -> Column:
-    """Whether two candidates may reach the threshold, by their sizes and by the estimate from their low bits."""
+    """Whether two candidates may reach the threshold, by their sizes and by the estimate from their bits."""
     differing = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(MINIMA // 64)), F.lit(0))
     by_size = F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * percent
     return by_size & (1 - 2 * differing / MINIMA >= percent / 100 - MARGIN)

@@ -131,6 +131,12 @@ def test_near_duplicates_against_all_pairs(spark):
     assert found[9001] == (0, 9001) and found[9003] == (0, 9003)
 
 
+def test_near_duplicates_among_very_short_texts(spark):
+    texts = [" ".join(f"w{pair}n{i}" for i in range(n)) for pair in range(1000) for n in (5, 6)]  # 4 and 5 word pairs, 4 of them shared
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts), width=2).collect()}
+    assert [i for i in range(1, 2001, 2) if (found[i], found[i + 1]) != (i, i)] == []
+
+
 def test_leaks_in_any_order(spark):
     rng = random.Random(7)
     item = [f"w{i}" for i in range(30)]
