@@ -24,11 +24,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 per cent of its five-word shingles.
 
-    Of repeated rows one stays.  Rows without id stay.
+    Of repeated rows one stays.  Rows without id stay.  Rows with the same id and different texts are judged one by one.
     """
-    found = near_duplicates(docs, width=5, percent=80)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id IS NULL"))
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), width=5, percent=80)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    rows = docs.withColumn("_key", key).join(kept, "_key", "left_semi").drop("_key")
+    return rows.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

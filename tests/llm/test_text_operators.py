@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodgeflow.llm import binary_search, bpe, chat, decontaminate, language, near_duplicates, quality, repeats, secrets, toxicity
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "zu") for b in ("dan", "fer", "gol", "hin", "jup", "lam", "mes", "nor")]
@@ -137,6 +138,14 @@ def test_near_duplicates_among_very_short_texts(spark):
     assert [i for i in range(1, 2001, 2) if (found[i], found[i + 1]) != (i, i)] == []
 
 
+def test_near_copies_with_repeated_ids(spark):
+    rng = random.Random(12)
+    text, other = prose(rng, 60), prose(rng, 60)
+    rows = [(1, text), (2, text + " more"), (2, other), (2, other), (None, text)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, text), (2, other), (None, text)], key=str)
+
+
 def test_leaks_in_any_order(spark):
     rng = random.Random(7)
     item = [f"w{i}" for i in range(30)]
