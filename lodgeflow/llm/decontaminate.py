@@ -19,7 +19,7 @@ from lodgeflow.llm.stored import Workspace
 from lodgeflow.llm.words import shingle_hashes, word_lists
 from lodgeflow.session import ship_package
 
-RUN = 5  # words; shorter common runs happen by chance
+RUN = 5  # words; shorter common runs happen by chance, so a shorter item counts only as a whole
 FILTER_BITS = 22  # the filter that finds possible runs while documents are read has 2**22 places, however many items there are
 
 
@@ -53,12 +53,12 @@ def tile(text: list[int], test: list[int], least: int = RUN) -> list[tuple[int,
 
 
 def _item_words(benchmark: DataFrame) -> DataFrame:
-    """Rows (item_id, words, runs) of items that have RUN words or more."""
+    """Rows (item_id, words, runs) of items that have words; one of fewer than RUN words is a single run."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = list(word_lists(batch.column(1)))
-            runs = [np.unique(shingle_hashes(w, RUN)) if len(w) >= RUN else w[:0] for w in words]
+            runs = [np.unique(shingle_hashes(w, RUN)) for w in words]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x.view(np.int64) for x in rows], pa.list_(pa.int64())) for rows in (words, runs))],
                                              ["item_id", "words", "runs"])
 
@@ -66,26 +66,29 @@ def _item_words(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(scan, f"item_id {ids}, words array<bigint>, runs array<bigint>").where("size(runs) > 0")
 
 
-def _possible_parts(documents: DataFrame, known: np.ndarray) -> DataFrame:
+def _possible_parts(documents: DataFrame, known: dict[int, np.ndarray]) -> DataFrame:
     """Rows (doc_id, words, runs) of documents with runs that pass the filter, and only the words in these runs.
 
-    A 0 stands for the words between.
+    known has a filter for each length of run.  A 0 stands for the words between.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, words, runs = [], [], []
             for i, own in enumerate(word_lists(batch.column(1))):
-                hashes = shingle_hashes(own, RUN) if len(own) >= RUN else own[:0]
-                hits = np.flatnonzero(known[hashes & np.uint64(len(known) - 1)])
-                if len(hits):
-                    inside = np.zeros(len(own) + 1, bool)
-                    for n in range(RUN):
-                        inside[hits + n] = True
+                inside, found = np.zeros(len(own) + 1, bool), []
+                for length, places in known.items():
+                    hashes = shingle_hashes(own, length) if len(own) >= length else own[:0]
+                    hits = np.flatnonzero(places[hashes & np.uint64(len(places) - 1)])
+                    if len(hits):
+                        found.append(hashes[hits])
+                        for n in range(length):
+                            inside[hits + n] = True
+                if found:
                     edge = ~inside[1:] & inside[:-1]
                     rows.append(i)
                     words.append(np.where(inside[:-1], own, np.uint64(0))[inside[:-1] | np.concatenate([[False], edge[:-1]])].view(np.int64))
-                    runs.append(np.unique(hashes[hits]).view(np.int64))
+                    runs.append(np.unique(np.concatenate(found)).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(words, pa.list_(pa.int64())),
                                               pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "words", "runs"])
 
@@ -96,15 +99,17 @@ def _possible_parts(documents: DataFrame, known: np.ndarray) -> DataFrame:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """Rows (doc_id, item_id, coverage, tiles): documents that hold at least the given share of a test item's words.
 
-    Items of fewer than RUN words, and null or empty texts, match nothing.  Repeated rows are reported repeatedly.
+    An item of fewer than RUN words is found only as a whole.  Null or empty texts match nothing.  Repeated rows are reported repeatedly.
     """
     ship_package(documents.sparkSession)
     work = Workspace(documents, "leaks")
     items = work.keep(_item_words(benchmark))
-    item_runs = items.select("item_id", F.explode("runs").alias("run"))
-    places = item_runs.select(F.col("run").bitwiseAND(F.lit(2**FILTER_BITS - 1)).alias("place")).distinct().toArrow()
-    known = np.zeros(2**FILTER_BITS, bool)
-    known[places.column(0).to_numpy()] = True
+    item_runs = items.select("item_id", F.least(F.size("words"), F.lit(RUN)).alias("length"), F.explode("runs").alias("run"))
+    places = item_runs.select("length", F.col("run").bitwiseAND(F.lit(2**FILTER_BITS - 1)).alias("place")).distinct().toArrow()
+    lengths, known = places.column(0).to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        known[length] = np.zeros(2**FILTER_BITS, bool)
+        known[length][places.column(1).to_numpy()[lengths == length]] = True
     parts = work.keep(_possible_parts(documents, known).withColumn("part", F.monotonically_increasing_id()))
     pairs = parts.select("part", F.explode("runs").alias("run")).join(item_runs, "run").select("part", "item_id").distinct()
     pairs = pairs.join(parts.select("part", "doc_id", "words"), "part").join(items.select("item_id", F.col("words").alias("test")), "item_id")
@@ -112,7 +117,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.5
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, tests = batch.column(2), batch.column(3)
-            tiles = [tile(texts[i].as_py(), tests[i].as_py()) for i in range(batch.num_rows)]
+            tiles = [tile(texts[i].as_py(), tests[i].as_py(), min(RUN, len(tests[i]))) for i in range(batch.num_rows)]
             shares = [sum(n for _, _, n in found) / len(tests[i]) for i, found in enumerate(tiles)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shares, pa.float64()), pa.array(map(len, tiles), pa.int64())],
                                              ["doc_id", "item_id", "coverage", "tiles"])

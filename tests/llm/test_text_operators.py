@@ -149,10 +149,11 @@ def test_near_copies_with_repeated_ids(spark):
 def test_leaks_in_any_order(spark):
     rng = random.Random(7)
     item = [f"w{i}" for i in range(30)]
-    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
-    texts = [prose(rng, 20) + " " + " ".join(item[15:]) + " x " + " ".join(item[:15]).upper(), " ".join(item[:10]), prose(rng, 40), "too short"]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short"), (4, "once")], "item_id long, text string")
+    texts = [prose(rng, 20) + " " + " ".join(item[15:]) + " x " + " ".join(item[:15]).upper(), " ".join(item[:10]), prose(rng, 40), "too short", "Not TOO short, too", "a " + " ".join(item) + " once too short"]
     found = decontaminate.find_leaks(documents(spark, texts), benchmark).collect()
-    assert [(r.doc_id, r.item_id, r.coverage, r.tiles) for r in found] == [(1, 1, 1.0, 2)]
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.tiles) for r in found) == [
+        (1, 1, 1.0, 2), (4, 3, 1.0, 1), (6, 1, 1.0, 1), (6, 3, 1.0, 1), (6, 4, 1.0, 1)]
 
 
 def test_nearest_codes_against_all_distances(spark):
