@@ -41,8 +41,10 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
     codes = work.keep(usable(vectors).distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1).groupBy("code").agg(
         F.sort_array(F.collect_list("vec_id")).alias("ids")))
     index = work.keep(codes.select("code", "ids", F.posexplode("code").alias("segment", "value")))
-    open_queries = work.keep(usable(queries).select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).distinct())
-    available = codes.select(F.explode("ids").alias("id")).limit(k + 1).count() - 1
+    rows = codes.agg(F.sum(F.size("ids"))).first()[0] or 0
+    own = codes.select(F.explode("ids").alias("query_id")).groupBy("query_id").agg(F.count("*").alias("own"))
+    open_queries = usable(queries).select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).distinct().join(own, "query_id", "left")
+    open_queries = work.keep(open_queries.select("query_id", "query", F.least(F.lit(k), F.lit(rows) - F.coalesce("own", F.lit(0))).alias("wanted")))
     best, done, radius = None, None, 0
     order = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     while True:
@@ -56,11 +58,11 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
         covered = F.size("query") * (radius + 1) - 1
         worst = best.groupBy("query_id").agg(F.max("distance").alias("worst"), F.count("*").alias("n"))
         state = open_queries.join(worst, "query_id", "left").withColumn("over", F.coalesce(
-            (F.col("n") >= min(k, available)) & (F.col("worst") <= covered), F.lit(available == 0 or radius == SEGMENT)))
+            (F.col("n") >= F.col("wanted")) & (F.col("worst") <= covered), F.lit(False)) | (F.col("wanted") == 0) | F.lit(radius == SEGMENT))
         state = work.keep(state)
         ended = best.join(state.where("over"), "query_id", "left_semi")
         done = ended if done is None else done.unionByName(ended)
-        open_queries = state.where("NOT over").select("query_id", "query")
+        open_queries = state.where("NOT over").select("query_id", "query", "wanted")
         if open_queries.isEmpty():
             return done.select("query_id", "rank", "vec_id", "distance")
         radius += 1

@@ -169,6 +169,14 @@ def test_nearest_codes_against_all_distances(spark):
         assert sorted(found[q]) == sorted((int(distance[i]), i) for i in range(120) if i != q)[:5]
 
 
+def test_nearest_codes_of_a_query_outside_a_small_table(spark):
+    rows = [(1, [1.0] * 32), (2, [1.0] * 31 + [-1.0]), (3, ([1.0] * 10 + [-1.0] * 6) * 2)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(1, [1.0] * 32), (9, [1.0] * 32)], frame.schema)
+    found = sorted((r.query_id, r.rank, r.vec_id, r.distance) for r in binary_search.nearest_codes(frame, queries, k=5).collect())
+    assert found == [(1, 1, 2, 1), (1, 2, 3, 12), (9, 1, 1, 0), (9, 2, 2, 1), (9, 3, 3, 12)]
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(5)
     good = [prose(rng, 60) for _ in range(60)]
