@@ -156,25 +156,47 @@ def test_leaks_in_any_order(spark):
         (1, 1, 1.0, 2), (4, 3, 1.0, 1), (6, 1, 1.0, 1), (6, 3, 1.0, 1), (6, 4, 1.0, 1)]
 
 
-def test_nearest_codes_against_all_distances(spark):
+@pytest.mark.parametrize("batch", [50, 10_000])
+def test_nearest_vectors_against_all_distances(spark, batch):
     rng = np.random.default_rng(6)
-    vectors = rng.normal(size=(120, 32))
+    vectors = rng.normal(size=(240, 32)).astype(np.float32)
     vectors[40:60] = vectors[40]
-    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [1.0] * 32), (500, None)], "vec_id long, embedding array<double>")
+    vectors[61:80] += 4 * vectors[60]
+    odd = [(None, [1.0] * 32), (500, None), (501, []), (502, [1.0] * 5)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<float>")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    codes = binary_search.encode(units, binary_search.directions(32))
     found = {}
-    for r in binary_search.nearest_codes(frame, frame.where("vec_id % 20 = 0"), k=5).collect():
-        found.setdefault(r.query_id, []).append((r.distance, r.vec_id))
-    for q in range(0, 120, 20):
-        distance = ((vectors > 0) != (vectors[q] > 0)).sum(1)
-        assert sorted(found[q]) == sorted((int(distance[i]), i) for i in range(120) if i != q)[:5]
-
-
-def test_nearest_codes_of_a_query_outside_a_small_table(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        for r in binary_search.nearest_vectors(frame, frame.where("vec_id % 20 = 0"), k=5, candidates=30).collect():
+            found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.distance))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for q in range(0, 240, 20):
+        distance, cosine = np.bitwise_count(codes ^ codes[q]).sum(1), (units @ units[q]).round(5)
+        nearest = sorted((int(distance[i]), i) for i in range(240) if i != q)[:30]
+        best = sorted((-cosine[i], i, d) for d, i in nearest)[:5]
+        assert [cosine[i] for _, i, _ in sorted(found[q])] == [-c for c, _, _ in best]
+        assert {(i, d) for _, i, d in found[q]} <= {(i, d) for d, i in nearest}
+
+
+def test_nearest_vectors_find_the_true_neighbours(spark):
+    vectors = np.random.default_rng(8).normal(size=(3000, 48)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    hits = 0
+    for r in binary_search.nearest_vectors(frame, frame.where("vec_id % 100 = 0")).collect():
+        hits += r.vec_id in np.argsort(-(vectors @ vectors[r.query_id]))[:11]
+    assert hits >= 0.9 * 300
+
+
+def test_nearest_vectors_of_a_query_outside_a_small_table(spark):
     rows = [(1, [1.0] * 32), (2, [1.0] * 31 + [-1.0]), (3, ([1.0] * 10 + [-1.0] * 6) * 2)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    queries = spark.createDataFrame([(1, [1.0] * 32), (9, [1.0] * 32)], frame.schema)
-    found = sorted((r.query_id, r.rank, r.vec_id, r.distance) for r in binary_search.nearest_codes(frame, queries, k=5).collect())
-    assert found == [(1, 1, 2, 1), (1, 2, 3, 12), (9, 1, 1, 0), (9, 2, 2, 1), (9, 3, 3, 12)]
+    queries = spark.createDataFrame([(1, [1.0] * 32), (9, [1.0] * 32), (9, [1.0] * 32)], frame.schema)
+    found = sorted((r.query_id, r.rank, r.vec_id) for r in binary_search.nearest_vectors(frame, queries, k=5).collect())
+    assert found == [(1, 1, 2), (1, 2, 3), (9, 1, 1), (9, 2, 2), (9, 3, 3)]
 
 
 def test_quality_of_unseen_texts(spark):
@@ -222,4 +244,4 @@ def test_empty_tables(spark):
     assert language.identify_languages(documents(spark, ["a"]), language.train_languages(no_lang)).where("lang_pred != 'und'").isEmpty()
     assert decontaminate.find_leaks(empty, spark.createDataFrame([], "item_id long, text string")).isEmpty()
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
-    assert binary_search.nearest_codes(vectors, vectors).isEmpty()
+    assert binary_search.nearest_vectors(vectors, vectors).isEmpty()
