@@ -202,3 +202,15 @@ def test_pagination(spark, tables):
     got = sorted(tuple(r) for r in E.trim_pagination(E.scan_all_search_captures(pages, tables.extract_profiles))
                  .collect())
     assert got == [(1, 0, 100, False), (1, 1, 101, True), (2, 0, 201, True), (4, 0, 400, True)]
+
+
+def test_extraction_health(spark, tables):
+    nameless = '<html><body><div data-testid="property-card"><b>x</b></div></body></html>'
+    blob = '<script>window.__APP_STATE__ = {"a": [{"name": "Palm House", "rating": 4, "address": "1 Road, Marisport"}]};</script>'
+    html = {"stayfinder": [CARDS_BY_ATTRIBUTE, nameless, nameless + " " * 10_001, None],
+            "mapstay": [f"<html><body>{blob}</body></html>", '<div class="card">Tea Inn · Kandor</div>', '<div class="card">Tea Inn</div>']}
+    captures = [(source, text) for source, texts in html.items() for text in texts]
+    frame = spark.createDataFrame([(i, 1, i, "search", FETCHED, text is not None, source, "u", "Marisport", None, None, text)
+                                   for i, (source, text) in enumerate(captures)], LISTING_PAGES)
+    found = E.extraction_health(frame, tables.extract_profiles, tables.gazetteer)
+    assert sorted(map(tuple, found.collect())) == [("mapstay", 3, 2, 2 / 3, 0), ("stayfinder", 4, 1, 0.25, 1)]
