@@ -26,6 +26,10 @@ def zero_if_null(col: Column) -> Column:
     return F.coalesce(col, F.lit(0.0))
 
 
+class DimensionTooLarge(ValueError):
+    """A table has too many rows to be read to the driver."""
+
+
 _COLLECTED: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
@@ -50,7 +54,7 @@ def collect_small(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> list[Row
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; refusing to collect it")
+        raise DimensionTooLarge(f"dimension has more than {max_rows} rows; refusing to collect it")
     return rows
 
 

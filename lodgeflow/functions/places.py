@@ -1,9 +1,11 @@
 """City names: gazetteer lookups, title-casing and whole-word alias matching.
 
-The gazetteer is a small dimension ``(alias, city, unless_word,
-unless_pattern, then_city)``.  It is read once (size-checked) and turned
-into literal expressions, so every lookup runs inside the same projection
-as the rest of a query, with no join or exchange.
+The gazetteer is a dimension ``(alias, city, unless_word, unless_pattern,
+then_city)``.  A small one is read once (size-checked) and turned into
+literal expressions, so every lookup runs inside the same projection as the
+rest of a query, with no join or exchange.  A large one stays a table: rows
+are joined to the aliases that their texts name, and each row then looks
+places up among its own few (:func:`with_places`).
 """
 
 from __future__ import annotations
@@ -13,9 +15,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.common import dimension_rows
+from lodgeflow.functions.common import MAX_DIMENSION_ROWS, DimensionTooLarge, dimension_rows
+from lodgeflow.session import new_work_dir
 
-WS = r"(?U)"
+GAZETTEER_COLUMNS = ("alias", "city", "unless_word", "unless_pattern", "then_city")
 
 
 def strip_ws(col: Column) -> Column:
@@ -62,19 +65,21 @@ def trie_pattern(words) -> str:
     return emit(trie)
 
 
-class Gazetteer:
-    """Literal lookups built from the gazetteer dimension."""
+def url_text(url: Column) -> Column:
+    """A link as text: lower-cased, with everything outside [a-z0-9/] as spaces."""
+    return F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"[^a-z0-9/]", " ")
 
-    def __init__(self, gazetteer: DataFrame):
-        rows = dimension_rows(gazetteer, "alias", "city", "unless_word", "unless_pattern", "then_city")
-        self.rows = [r for r in rows if r["alias"] is not None and r["city"] is not None]
-        self.alias_to_city = {r["alias"]: r["city"] for r in self.rows}
-        self._map = F.create_map(*[x for a, c in sorted(self.alias_to_city.items()) for x in (F.lit(a), F.lit(c))])
 
-    # -- lookups -----------------------------------------------------------------
+class Places:
+    """Lookups of city names; subclasses tell where an alias and the places named in a text are looked up."""
+
     def canonical(self, key: Column) -> Column:
         """Canonical city of an already trimmed, lower-cased alias, or NULL."""
-        return F.try_element_at(self._map, key)
+        raise NotImplementedError
+
+    def match_text(self, text: Column) -> Column:
+        """City of the longest whole-word alias in ``text``; ties go to the last city name.  No match gives ''."""
+        raise NotImplementedError
 
     def normalize(self, col: Column) -> Column:
         """Trimmed, case-blind alias lookup; an unknown name is title-cased; blank gives ''."""
@@ -83,6 +88,30 @@ class Gazetteer:
             F.coalesce(self.canonical(F.lower(stripped)), title_case(stripped))
         )
 
+    def match_url(self, url: Column) -> Column:
+        """Text mode on :func:`url_text`."""
+        return self.match_text(url_text(url))
+
+    def match_location(self, text: Column, search_city: Column) -> Column:
+        """Location mode: blank text falls back to the searched city, normalised."""
+        blank = text.isNull() | (strip_ws(text) == "")
+        return F.when(blank, F.coalesce(self.normalize(search_city), F.lit(""))).otherwise(self.match_text(text))
+
+
+class Gazetteer(Places):
+    """Literal lookups built from the gazetteer dimension."""
+
+    def __init__(self, gazetteer: DataFrame):
+        rows = dimension_rows(gazetteer, *GAZETTEER_COLUMNS)
+        self.rows = [r for r in rows if r["alias"] is not None and r["city"] is not None]
+        self.alias_to_city = {r["alias"]: r["city"] for r in self.rows}
+        self._map = F.create_map(*[x for a, c in sorted(self.alias_to_city.items()) for x in (F.lit(a), F.lit(c))])
+
+    # -- lookups -----------------------------------------------------------------
+    def canonical(self, key: Column) -> Column:
+        """Canonical city of an already trimmed, lower-cased alias, or NULL."""
+        return F.try_element_at(self._map, key)
+
     def canonical_of_param(self, city: str) -> str | None:
         return self.alias_to_city.get(city.strip().lower())
 
@@ -124,12 +153,70 @@ class Gazetteer:
                 city = F.when(cond, F.lit(r["then_city"])).otherwise(city)
         return city
 
-    def match_url(self, url: Column) -> Column:
-        """URL mode: '-', '_' and anything outside [a-z0-9/] become spaces, then text mode."""
-        cleaned = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"[^a-z0-9/]", " ")
-        return self.match_text(cleaned)
 
-    def match_location(self, text: Column, search_city: Column) -> Column:
-        """Location mode: blank text falls back to the searched city, normalised."""
-        blank = text.isNull() | (strip_ws(text) == "")
-        return F.when(blank, F.coalesce(self.normalize(search_city), F.lit(""))).otherwise(self.match_text(text))
+def word_runs(text: Column, longest: int) -> Column:
+    """All pieces of a text from one word boundary to a later one, of at most ``longest`` steps, lower-cased."""
+    steps = F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\b")
+    return F.array_distinct(F.flatten(F.transform(steps, lambda _, i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(longest), F.size(steps) - i)), lambda n: F.array_join(F.slice(steps, i + 1, n), "")))))
+
+
+class NamedPlaces(Places):
+    """Lookups among the aliases that :func:`with_places` has put beside each row."""
+
+    def __init__(self, column: str, longest: int):
+        self.places, self.longest = F.col(column), longest
+
+    def canonical(self, key: Column) -> Column:
+        return F.try_element_at(self.places, key).getField("city")
+
+    def match_text(self, text: Column) -> Column:
+        lowered = F.lower(F.coalesce(text, F.lit("")))
+        found = F.filter(word_runs(text, self.longest), lambda run: F.array_contains(F.map_keys(self.places), run))
+        best = F.array_max(F.transform(found, lambda a: F.struct(F.length(a).alias("n"), self.canonical(a).alias("city"), a.alias("alias"))))
+        place = F.try_element_at(self.places, best.getField("alias"))
+        unless = F.concat(F.lit(r"(?U)\b\Q"), F.lower(place.getField("unless_word")), F.lit(r"\E\b"))
+        instead = F.rlike(lowered, unless) & F.rlike(lowered, F.concat(F.lit("(?U)"), place.getField("unless_pattern")))
+        city = F.when(instead, F.coalesce(place.getField("then_city"), best.getField("city"))).otherwise(best.getField("city"))
+        return F.when(F.size(self.places) > 0, F.coalesce(city, F.lit(""))).otherwise(F.lit(""))
+
+
+def is_large(gazetteer: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> bool:
+    """Whether a gazetteer has too many rows for literal lookups; the rows of a small one are kept for these."""
+    try:
+        return len(dimension_rows(gazetteer, *GAZETTEER_COLUMNS)) > max_rows
+    except DimensionTooLarge:
+        return True
+
+
+def with_places(rows: DataFrame, gazetteer: DataFrame, keys: tuple[str, ...], texts: list[Column], names: list[Column] = (),
+                max_rows: int = MAX_DIMENSION_ROWS) -> tuple[DataFrame, Places]:
+    """Rows ready for place lookups in ``texts`` and for normalising ``names``, and the lookups themselves.
+
+    Rows and a small gazetteer are left as they are.  With a large one, the
+    word runs of each row's texts are joined to the aliases and those found
+    are added as the column ``_places``; ``keys`` identify a row.  The rows are
+    written first, as they are read twice and may come from a costly parse.
+    """
+    if not is_large(gazetteer, max_rows):
+        return rows, Gazetteer(gazetteer)
+    path = new_work_dir(rows.sparkSession, "named-places")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    known = gazetteer.filter(F.col("alias").isNotNull() & F.col("city").isNotNull())
+    longest = known.agg(F.max(F.size(F.split("alias", r"(?U)\b")))).first()[0]
+    runs = F.concat(*[word_runs(text, longest) for text in texts], F.array(*[F.lower(strip_ws(name)) for name in names]).cast("array<string>"))
+    place = F.struct("city", "unless_word", "unless_pattern", "then_city")
+    named = (rows.select(*keys, F.explode(F.array_distinct(runs)).alias("alias")).filter(F.col("alias") != "")
+             .join(known.groupBy("alias").agg(F.max(place).alias("place")), "alias")
+             .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("alias", "place"))).alias("_places")))
+    none = F.create_map().cast(named.schema["_places"].dataType)
+    return rows.join(named, list(keys), "left").withColumn("_places", F.coalesce("_places", none)), NamedPlaces("_places", longest)
+
+
+def names_of_city(gazetteer: DataFrame, city: str) -> DataFrame:
+    """Lower-cased names (``name``) that denote a city: as given if it is unknown, else the canonical name and every alias."""
+    given = gazetteer.sparkSession.createDataFrame([(city.strip().lower(), city.lower())], "alias string, name string")
+    canonical = given.join(gazetteer.select("alias", "city"), "alias", "left")
+    aliases = gazetteer.join(canonical.select("city"), "city", "left_semi").select(F.col("alias").alias("name"))
+    return canonical.select(F.coalesce(F.lower("city"), "name").alias("name")).union(aliases).distinct()

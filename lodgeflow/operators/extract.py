@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.functions.common import JUNK_WORDS, round_half_up
-from lodgeflow.functions.places import Gazetteer, strip_ws
+from lodgeflow.functions.places import Gazetteer, strip_ws, url_text, with_places
 from lodgeflow.functions import text as X
 from lodgeflow.operators.quality import Registry
 from lodgeflow.sources.pages import explode_items, load_profiles, scan_pages, selector_matches
@@ -153,7 +153,9 @@ def first_nonempty(*cities: Column) -> Column:
 
 def match_cities(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """City tags of each card's address (location mode), name (text mode) and link (URL mode)."""
-    gaz = Gazetteer(gazetteer)
+    c = F.col
+    cards, gaz = with_places(cards.select("page_id", "item_pos", "address", "name", "url", "search_city"), gazetteer,
+                             ("page_id", "item_pos"), [c("address"), c("name"), url_text(c("url"))], [c("search_city")])
     return cards.select(
         "page_id", "item_pos",
         gaz.match_location(F.col("address"), F.col("search_city")).alias("by_address"),
@@ -162,7 +164,7 @@ def match_cities(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def resolve_card_cities(cards: DataFrame, gaz: Gazetteer) -> DataFrame:
+def resolve_card_cities(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add ``city``, ``location_verified`` and the final ``address`` to cleaned cards.
 
     ``cards`` has ``hotel_name``, ``url`` (absolute), ``address`` (cleaned
@@ -179,6 +181,9 @@ def resolve_card_cities(cards: DataFrame, gaz: Gazetteer) -> DataFrame:
     """
     c = F.col
     ld_address = c("ld.address")
+    text800 = X.clean_text(F.substring(F.coalesce(c("card_text"), F.lit("")), 1, CARD_TEXT_CHARS))
+    cards, gaz = with_places(cards, gazetteer, ("page_id", "item_pos"), [
+        c("address"), c("hotel_name"), url_text(c("url")), c("ld.locality"), ld_address, text800])
     use_ld = (c("address") == F.lit("")) & F.coalesce(ld_address != F.lit(""), F.lit(False))
     staged = cards.withColumn("_m_addr", gaz.match_text(c("address")))
     staged = staged.withColumn("_tail", F.when(
@@ -191,7 +196,6 @@ def resolve_card_cities(cards: DataFrame, gaz: Gazetteer) -> DataFrame:
         "_city": F.when(ld_wins, c("_p2")).otherwise(first_nonempty(c("_m_addr"), c("_tail"))),
         "_address": F.when(use_ld, ld_address).otherwise(c("address")),
     })
-    text800 = X.clean_text(F.substring(F.coalesce(c("card_text"), F.lit("")), 1, CARD_TEXT_CHARS))
     staged = staged.withColumn("_text", F.when(c("_city") == F.lit(""), text800))
     staged = staged.withColumn("_p3", F.when(c("_city") == F.lit(""), gaz.match_text(c("_text"))))
     text_wins = F.coalesce(c("_p3") != F.lit(""), F.lit(False))
@@ -233,7 +237,7 @@ def listings_from_scan(scanned: DataFrame, gazetteer: DataFrame, registry: DataF
                        keep_context: bool = False) -> DataFrame:
     """Typed listing offers of an already scanned set of search pages."""
     cleaned = clean_cards(card_records(scanned), Registry(registry))
-    resolved = resolve_card_cities(cleaned, Gazetteer(gazetteer))
+    resolved = resolve_card_cities(cleaned, gazetteer)
     extra = ("search_id", "page_no") if keep_context else ()
     return resolved.select(*LISTING_COLUMNS, *extra)
 
@@ -255,7 +259,7 @@ def resolve_cities(pages: DataFrame, profiles: DataFrame, gazetteer: DataFrame,
         X.clean_text(c("address")).alias("address"),
         "card_text", jsonld_location(c("jsonld")).alias("ld"),
     )
-    return resolve_card_cities(cleaned, Gazetteer(gazetteer)).select(
+    return resolve_card_cities(cleaned, gazetteer).select(
         "page_id", "item_pos", "city", "location_verified", "address")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.common import (
     NONEMPTY_JUNK_WORDS, dimension_rows, is_junk,
 )
-from lodgeflow.functions.places import Gazetteer, strip_ws
+from lodgeflow.functions.places import Gazetteer, is_large, names_of_city, strip_ws
+from lodgeflow.sources.offers_store import json_members
 
 STATISTICS_RECORD_TYPES = ("tourist_arrival", "monthly_report", "generic", "revenue")
 DEFAULT_COUNTRY = "Ceylara"
@@ -82,6 +83,8 @@ def city_predicate(city: str | None, gazetteer: Gazetteer) -> Column | None:
 
 def filter_city(offers: DataFrame, gazetteer: DataFrame, city: str | None) -> DataFrame:
     """Keep offers whose city is ``city`` or any alias of it, ignoring case (not trimmed)."""
+    if city and is_large(gazetteer):
+        return offers.join(names_of_city(gazetteer, city), F.lower(offers["city"]) == F.col("name"), "left_semi")
     pred = city_predicate(city, Gazetteer(gazetteer))
     return offers if pred is None else offers.filter(pred)
 
@@ -238,9 +241,7 @@ def merged_raw_data() -> Column:
     for k in PROMOTED_KEYS:
         any_promoted = any_promoted | F.col(k).isNotNull()
     empty = F.create_map().cast("map<string,variant>")
-    pairs = F.map_entries(F.coalesce(F.from_json(F.col("raw_data"), "map<string,variant>"), empty))
-    keys = F.transform(pairs, lambda e: e["key"])  # a key may be repeated; its last value counts
-    raw = F.map_from_entries(F.filter(pairs, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])))
+    raw = json_members(F.col("raw_data"))
     promoted = F.when(any_promoted, F.from_json(promoted_json, "map<string,variant>")).otherwise(empty)
     kept = F.map_filter(raw, lambda k, v: ~F.array_contains(F.map_keys(promoted), k))
     merged = F.map_concat(kept, promoted)

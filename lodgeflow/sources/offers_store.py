@@ -82,33 +82,31 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType = OFFERS, arr
     return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
-def json_member_string(parsed: Column, name: str) -> Column:
-    """String member ``name`` of a parsed JSON object; NULL when absent or not a string."""
-    obj = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
-    value = F.try_variant_get(obj, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
+def json_members(raw: Column) -> Column:
+    """Members of a JSON object in a text column, as a map of variants; the last value of a repeated key counts.
+
+    Text that is NULL or not a JSON object has no members.
+    """
+    empty = F.create_map().cast("map<string,variant>")
+    pairs = F.map_entries(F.coalesce(F.from_json(raw, "map<string,variant>"), empty))
+    keys = F.transform(pairs, lambda e: e["key"])
+    return F.map_from_entries(F.filter(pairs, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])))
 
 
-def json_member_boolean(parsed: Column, name: str) -> Column:
-    """Boolean member ``name`` of a parsed JSON object; NULL unless it is a JSON boolean."""
-    obj = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
-    value = F.try_variant_get(obj, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(obj, f"$.{name}", "boolean"))
+def promoted_field(name: str, dtype: str = "string") -> Column:
+    """Column ``name``, or where it is NULL the member of that name in raw_data if it has the JSON type of ``dtype``."""
+    value = F.try_element_at(json_members(F.col("raw_data")), F.lit(name))
+    member = F.when(F.schema_of_variant(value) == dtype.upper(), F.try_variant_get(value, "$", dtype))
+    return F.coalesce(F.col(name), member)
 
 
 def promote_fields(offers: DataFrame) -> DataFrame:
     """Fill address, search_city, record_type and location_verified from raw_data when NULL.
 
-    raw_data that is NULL or not a JSON object contributes nothing;
-    location_verified only takes a JSON boolean.
+    Texts only take JSON strings, location_verified only a JSON boolean.
     """
-    parsed = F.try_parse_json(F.col("raw_data"))
-    return offers.withColumns({
-        "address": F.coalesce(F.col("address"), json_member_string(parsed, "address")),
-        "search_city": F.coalesce(F.col("search_city"), json_member_string(parsed, "search_city")),
-        "record_type": F.coalesce(F.col("record_type"), json_member_string(parsed, "record_type")),
-        "location_verified": F.coalesce(F.col("location_verified"), json_member_boolean(parsed, "location_verified")),
-    })
+    return offers.withColumns({name: promoted_field(name, "boolean" if name == "location_verified" else "string")
+                               for name in PROMOTED_FIELDS})
 
 
 def append_offers(df: DataFrame, target: str) -> int:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.places import Gazetteer, title_case
+from lodgeflow.functions import places
+from lodgeflow.functions.places import Gazetteer, title_case, with_places
+from lodgeflow.operators import extract as E
+from lodgeflow.operators import quality as Q
 from conftest import one_column
 
 
@@ -60,3 +63,30 @@ def test_variants(tables):
     assert "marisport city" in gaz.variants("Marisport")
     assert "harbourside" in gaz.variants("harbourside")
     assert gaz.variants("Nowhere") == ["nowhere"]
+
+
+def test_a_large_gazetteer_gives_the_answers_of_a_small_one(spark, tables):
+    texts = ["Velmar Road, Marisport", "Marisport to Old Capital", "2 km from the beach", "Kandor City Centre", "Velmar Fort", "velmar",
+             "old-town kandor, marisport 03", "Marisporter", "", None, "ÉMarisport kandor_x", "Kandor " * 40]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    answers = []
+    for max_rows in (20_000, 0):
+        found, gaz = with_places(rows, tables.gazetteer, ("id",), [F.col("t"), places.url_text(F.col("t"))], [F.col("t")], max_rows)
+        answers.append(sorted(map(tuple, found.select(
+            "id", gaz.match_text(F.col("t")), gaz.match_url(F.col("t")), gaz.normalize(F.col("t"))).collect())))
+    assert isinstance(gaz, places.NamedPlaces) and answers[0] == answers[1]
+
+
+def test_cards_and_filters_with_a_million_aliases(spark, tables):
+    more = spark.range(1_000_000).select(F.concat(F.lit("hamlet "), "id").alias("alias"), F.concat(F.lit("Hamlet "), "id").alias("city"),
+                                         *[F.lit(None).cast("string").alias(n) for n in ("unless_word", "unless_pattern", "then_city")])
+    large = tables.gazetteer.unionByName(more)
+    rows = lambda frame: sorted(map(tuple, frame.collect()))
+    cards = E.card_records(E.scan_search_pages(tables.listing_pages, tables.extract_profiles))
+    assert rows(E.match_cities(cards, large)) == rows(E.match_cities(cards, tables.gazetteer))
+    resolve = lambda gazetteer: E.resolve_cities(tables.listing_pages, tables.extract_profiles, gazetteer, tables.source_registry)
+    assert rows(resolve(large)) == rows(resolve(tables.gazetteer))
+    for city in ("Marisport", " marisport CITY ", "Nowhere"):
+        keep = lambda gazetteer: rows(Q.filter_city(tables.offers, gazetteer, city).select("id"))
+        assert keep(large) == keep(tables.gazetteer)
+    assert Q.filter_city(spark.createDataFrame([("HAMLET 77",)], "city string"), large, "hamlet 77").count() == 1

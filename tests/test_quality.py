@@ -118,3 +118,12 @@ def test_write_gate_trims_any_white_space(spark, tables):
     df = spark.createDataFrame([offer(1, name="\tUnknown "), offer(2, city="　n/a "), offer(3)], OFFERS)
     kept = [r["id"] for r in Q.drop_junk(df, tables.gazetteer, tables.source_registry).collect()]
     assert kept == [3]
+
+
+def test_the_last_value_of_a_repeated_raw_key_counts(spark, tables, tmp_path):
+    raw = '{"location_verified": false, "address": "old", "location_verified": true, "address": "new", "record_type": 5}'
+    frame = spark.createDataFrame([offer(1, verified=None, raw=raw), offer(2, verified=None, raw="[true]"), offer(3, verified=None)], OFFERS)
+    read = {r.id: (r.address, r.record_type, r.location_verified) for r in store.promote_fields(frame).collect()}
+    assert read == {1: ("new", None, True), 2: (None, None, None), 3: (None, None, None)}
+    kept, removed = purge_junk(frame, tables.source_registry, str(tmp_path / "purged"))
+    assert [r.id for r in kept.collect()] == [1] and removed == 2
