@@ -74,12 +74,12 @@ def page_offers(kept_scan: DataFrame, gazetteer: DataFrame, registry: DataFrame)
     return cards.unionByName(json_rows).unionByName(text_rows)
 
 
-def enrich_offers(offers: DataFrame, payloads: DataFrame, gazetteer: DataFrame, site_city_ids: DataFrame) -> DataFrame:
-    """GraphQL backfill of rates, scores and review counts, then search-API rates and cities."""
-    graphql = P.flatten_graphql_payloads(payloads)
-    search = P.flatten_search_payloads(payloads, gazetteer)
-    filled = P.backfill_offers(offers, graphql, site_city_ids).drop("enriched")
-    return P.correct_offer_cities(filled, search, site_city_ids, gazetteer).drop("enriched")
+def kept_page_offers(kept: DataFrame, path: str, tables: Tables) -> DataFrame:
+    """Enriched offer rows of kept pages, which are first written by route, so that each extractor reads only its own."""
+    kept.write.mode("overwrite").partitionBy("route").parquet(path)
+    written = kept.sparkSession.read.schema(kept.schema).parquet(path)
+    offers = page_offers(written, tables.gazetteer, tables.source_registry)
+    return P.enrich_offers(offers, tables.api_payloads, tables.site_city_ids, tables.gazetteer)
 
 
 def conform_collected(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -111,13 +111,12 @@ def collect_listing_pages(spark: SparkSession, tables: Tables, work_dir: str,
     month; then list each stored row's validation errors in a side table
     and the counts in another.  Returns the paths and counts.
     """
-    paths = {n: os.path.join(work_dir, n) for n in ("scan", "offers", "validation_errors", "report")}
+    paths = {n: os.path.join(work_dir, n) for n in ("scan", "kept", "offers", "validation_errors", "report")}
     write_table(scan_collection_pages(tables.listing_pages, tables.extract_profiles, tables.gazetteer), paths["scan"])
     scanned = spark.read.parquet(paths["scan"])
 
-    kept_scan = E.with_pagination(scanned).filter(F.col("kept"))
-    offers = page_offers(kept_scan, tables.gazetteer, tables.source_registry)
-    enriched = enrich_offers(offers, tables.api_payloads, tables.gazetteer, tables.site_city_ids)
+    kept = E.with_pagination(scanned).filter(F.col("kept")).select(*scanned.columns)
+    enriched = kept_page_offers(kept, paths["kept"], tables)
 
     reason = Q.junk_reason(Q.Registry(tables.source_registry), record_type="_record_type")
     junk_obs, saved_obs = Observation("junk"), Observation("saved")

@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lodgeflow.operators import extract as E
 from lodgeflow.operators import health as H
@@ -261,51 +264,82 @@ def run_stream_monthly_checkins(spark: SparkSession, tables_dir: str) -> DataFra
 # Collection pages as a stream
 # ---------------------------------------------------------------------------------
 
+PAGE_RECORD = {"page_no": "int", "at": "bigint", "page_id": "bigint", "usable": "boolean", "last": "boolean",
+               "appended": "boolean", "arrived": "string"}
+WALK_STATE = ", ".join(f"{name} array<{dtype}>" for name, dtype in PAGE_RECORD.items())
+
+
+def walk_search(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pages of one search to append now that further captures have arrived, by the rules of pagination.
+
+    The state has a small record for each page number, that of its earliest
+    capture so far, and is never dropped, so a capture may arrive at any
+    time.  A page number is appended once, whatever captures follow.
+    """
+    pages = {row[0]: list(row) for row in zip(*state.get)} if state.exists else {}
+    for frame in frames:
+        for row in frame[list(PAGE_RECORD)].itertuples(index=False):
+            old = pages.get(row.page_no)
+            if old is None or (row.at, row.page_id) < (old[1], old[2]):
+                pages[row.page_no] = [int(row.page_no), int(row.at), int(row.page_id), bool(row.usable), bool(row.last),
+                                      old is not None and old[5], row.arrived]
+    due, number = [], 0
+    while number in pages and pages[number][3]:
+        page = pages[number]
+        if not page[5]:
+            due.append((key[0], page[2], page[6]))
+            page[5] = True
+        if page[4]:
+            break
+        number += 1
+    state.update(tuple(list(column) for column in zip(*pages.values())))
+    yield pd.DataFrame(due, columns=["search_id", "page_id", "arrived"])
+
+
+def stream_page_scan(pages: DataFrame, tables: Tables, path: str, checkpoint: str) -> None:
+    """Parse new captures as they arrive and append the result to ``path``, in a folder for each hour of arrival."""
+    spread = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")  # one file of pages is one task
+    parsed = I.scan_collection_pages(spread, tables.extract_profiles, tables.gazetteer).withColumn(
+        "arrived", F.date_format(F.current_timestamp(), "'h'yyyyMMddHH"))
+    run_until_caught_up(parsed.writeStream.partitionBy("arrived").option("path", path), checkpoint)
+
+
 def stream_ingest_pages(pages: DataFrame, tables: Tables, work_dir: str) -> dict[str, str]:
     """Extract, clean and append new captured pages as they arrive.
 
-    Each micro-batch parses only its own pages.  Pagination is decided per
-    search over the pages that have arrived so far: the batch's pages plus
-    the carried-over pages of searches still open after the previous
-    batch.  Kept pages not appended before become offers exactly as in the
-    batch job.  A search whose walk has ended (a failed or empty page, or a
-    last page) is closed and its parsed cards are no longer carried.  What
-    stays of every appended page is its (search_id, page_no), so a page
-    captured again later, or late, is never appended twice.  Rows already
-    appended are never withdrawn, late pages are kept (no watermark), and
-    every folder is written under the batch id with overwrite, so a
-    replayed batch reads the same inputs and replaces its own outputs.
+    A first stream parses each capture once.  A second one keeps a record of
+    every page in Spark's state store and decides per search, over all pages
+    that have arrived so far, which are due (:func:`walk_search`).  Only
+    these are looked up among the parsed pages, in the hours in which they
+    arrived, and become offers exactly as in the batch job.  So late pages
+    count however late they are, rows already appended are never withdrawn,
+    and a page number is never appended twice.  Each micro-batch writes
+    under its batch id with overwrite, so a replay replaces its own output.
     """
-    paths = _folders(work_dir, "incoming", "open", "appended", "offers", "checkpoint")
+    paths = _folders(work_dir, "scan", "kept", "offers", "scan-checkpoint", "checkpoint")
     spark = pages.sparkSession
-    offer_cols = list(I.OFFER_COLUMNS)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = I.scan_collection_pages(batch, tables.extract_profiles, tables.gazetteer).withColumn(
-            "appended", F.lit(False))
-        write_batch(parsed, paths["incoming"], batch_id)
-        pool = spark.read.parquet(batch_folder(paths["incoming"], batch_id))
-        previous = batch_folder(paths["open"], batch_id - 1)
-        if batch_id > 0 and is_folder(spark, previous):
-            pool = pool.unionByName(spark.read.parquet(previous))
-        walked = E.with_pagination(pool)
-        closed = F.max(F.col("ends_walk").cast("int")).over(Window.partitionBy("search_id")) == 1
-        walked = walked.withColumn("closed", closed)
-        write_batch(walked.filter(~F.col("closed")).withColumn("appended", F.col("appended") | F.col("kept"))
-                    .select(*pool.columns), paths["open"], batch_id)
-        fresh = walked.filter(F.col("kept") & ~F.col("appended"))
-        if batch_id > 0 and is_folder(spark, batch_folder(paths["appended"], batch_id - 1)):
-            before = spark.read.parquet(paths["appended"]).filter(F.col("batch_id") < F.lit(batch_id))
-            fresh = fresh.join(before.select("search_id", "page_no").distinct(), ["search_id", "page_no"], "left_anti").select(*fresh.columns)
-        write_batch(fresh.select("search_id", "page_no").distinct(), paths["appended"], batch_id)
-        offers = I.page_offers(fresh, tables.gazetteer, tables.source_registry)
-        enriched = I.enrich_offers(offers, tables.api_payloads, tables.gazetteer, tables.site_city_ids)
+    stream_page_scan(pages, tables, paths["scan"], paths["scan-checkpoint"])
+    schema = spark.read.parquet(paths["scan"]).schema
+
+    def append_due(due: DataFrame, batch_id: int) -> None:
+        chosen = due.persist()
+        try:
+            hours = [r["arrived"] for r in chosen.select("arrived").distinct().collect()]
+            scanned = spark.read.schema(schema).parquet(paths["scan"]).filter(F.col("arrived").isin(hours))
+            kept = scanned.join(chosen, ["search_id", "page_id", "arrived"], "left_semi").drop("arrived")
+            enriched = I.kept_page_offers(kept, batch_folder(paths["kept"], batch_id), tables)
+        finally:
+            chosen.unpersist()
         reason = Q.junk_reason(Q.Registry(tables.source_registry), record_type="_record_type")
         gated = enriched.withColumn("_record_type", F.lit(None).cast("string")).filter(reason.isNull())
-        write_batch(I.conform_collected(gated, tables.gazetteer).select(*offer_cols), paths["offers"], batch_id)
-
-    writer = pages.writeStream.foreachBatch(process)
-    run_until_caught_up(writer, paths["checkpoint"])
+        write_batch(I.conform_collected(gated, tables.gazetteer).select(*I.OFFER_COLUMNS), paths["offers"], batch_id)
+
+    records = spark.readStream.schema(schema).parquet(paths["scan"]).filter("search_id IS NOT NULL AND page_no IS NOT NULL").select(
+        "search_id", "page_no", F.unix_micros("fetched_at").alias("at"), "page_id", E.is_usable().alias("usable"),
+        E.stops_after().alias("last"), F.lit(False).alias("appended"), "arrived")
+    due = records.groupBy("search_id").applyInPandasWithState(
+        walk_search, "search_id bigint, page_id bigint, arrived string", WALK_STATE, "append", GroupStateTimeout.NoTimeout)
+    run_until_caught_up(due.writeStream.foreachBatch(append_due), paths["checkpoint"])
     return paths
 
 

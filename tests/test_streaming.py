@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import shutil
 
@@ -104,46 +106,48 @@ def test_ingest_pages_stream_equals_batch(spark, mid_dir, work):
     assert result["saved"] == want.count()
 
 
-def test_ingest_pages_search_split_across_batches(spark, work, small_dir):
-    """Page 1 arrives before page 0; a late page of a finished search is not appended.
+def ingest_arrivals(spark, work, small_dir, arrivals):
+    """Stream made-up pages (page_id, page_no, hotel, next control, minute) that arrive one group after the other.
 
-    The pages are made up for this test.
+    The stream is stopped and started again between them.  Returns the appended rows (batch, page_id, hotel).
     """
-    import datetime as dt
     from lodgeflow.sources.tables import LISTING_PAGES
 
-    card = ('<div data-testid="property-card"><div data-testid="title">{name}</div>'
+    card = ('<div data-testid="property-card"><div data-testid="title">{}</div>'
             '<span data-testid="address">1 Beach Road, Marisport</span></div>')
-    nxt, off = '<button class="pagination-next">Next</button>', '<button class="pagination-next" disabled>N</button>'
 
     def page(pid, no, name, button, minute):
-        html = f"<html><body>{card.format(name=name)}{button}</body></html>"
-        return (pid, 1, no, "search", dt.datetime(2026, 3, 1, 12, minute), True, "stayfinder",
+        html = f"<html><body>{card.format(name)}<button class='pagination-next' {button}>Next</button></body></html>" if name else None
+        return (pid, 1, no, "search", dt.datetime(2026, 3, 1, 12, minute), name is not None, "stayfinder",
                 "https://stayfinder.example/s", "Marisport", dt.date(2026, 7, 1), dt.date(2026, 7, 3), html)
 
-    folder = os.path.join(work, "in", "listing_pages.parquet")
-    os.makedirs(folder)
-    arrivals = [[page(11, 1, "Second Page Inn", off, 2)],          # batch 0: page 0 missing, nothing kept
-                [page(10, 0, "First Page Inn", nxt, 1)],           # batch 1: pages 0 and 1 kept
-                [page(12, 2, "Beyond The End Inn", nxt, 3)],       # batch 2: after the last page, ignored
-                [page(13, 0, "First Page Inn", nxt, 9)],           # batch 3: captured again after the search finished
-                [page(14, 0, "First Page Inn", nxt, 0)]]           # batch 4: a late capture with an earlier time
-    paths = None
-    for i, rows in enumerate(arrivals):
-        spark.createDataFrame(rows, LISTING_PAGES).write.parquet(os.path.join(folder, f"part{i}"))
-    # each arrival is a folder of files; the stream reads them in the order written
     stream_dir = os.path.join(work, "flat", "listing_pages.parquet")
     os.makedirs(stream_dir)
-    import glob
-    for i in range(len(arrivals)):
-        for f in glob.glob(os.path.join(folder, f"part{i}", "*.parquet")):
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame([page(*row) for row in rows], LISTING_PAGES).coalesce(1).write.parquet(os.path.join(work, f"part{i}"))
+        for f in glob.glob(os.path.join(work, f"part{i}", "*.parquet")):
             shutil.copy(f, os.path.join(stream_dir, f"p{i}-{os.path.basename(f)}"))
         # folders given as URIs, as on shared storage
         paths = R.stream_ingest_pages(R.read_stream(spark, f"file://{work}/flat", "listing_pages"),
                                       Tables(spark, small_dir), f"file://{work}/out")
-    got = spark.read.parquet(paths["offers"]).select("batch_id", "page_id", "hotel_name").collect()
-    assert sorted((r["batch_id"], r["page_id"], r["hotel_name"]) for r in got) == \
-        [(1, 10, "First Page Inn"), (1, 11, "Second Page Inn")]
+    return sorted(map(tuple, spark.read.parquet(paths["offers"]).select("batch_id", "page_id", "hotel_name").collect()))
+
+
+def test_ingest_pages_search_split_across_batches(spark, work, small_dir):
+    found = ingest_arrivals(spark, work, small_dir, [
+        [(11, 1, "Second Page Inn", "disabled", 2)],        # page 0 is missing, nothing is kept
+        [(10, 0, "First Page Inn", "", 1)],                 # pages 0 and 1 are kept
+        [(12, 2, "Beyond The End Inn", "", 3)],             # after the last page, ignored
+        [(13, 0, "First Page Inn", "", 9)],                 # captured again after the search finished
+        [(14, 0, "First Page Inn", "", 0)]])                # a late capture with an earlier time
+    assert found == [(1, 10, "First Page Inn"), (1, 11, "Second Page Inn")]
+
+
+def test_ingest_pages_after_a_search_has_ended_early(spark, work, small_dir):
+    found = ingest_arrivals(spark, work, small_dir, [
+        [(20, 0, "First Page Inn", "", 1), (21, 1, None, "", 5), (22, 2, "Third Page Inn", "disabled", 6)],  # page 1 failed
+        [(23, 1, "Second Page Inn", "", 4)]])               # an earlier capture of page 1 arrives late
+    assert found == [(0, 20, "First Page Inn"), (1, 22, "Third Page Inn"), (1, 23, "Second Page Inn")]
 
 
 def test_source_status_when_a_latest_run_is_corrected(spark, work):
@@ -151,7 +155,6 @@ def test_source_status_when_a_latest_run_is_corrected(spark, work):
 
     The events are made up for this test.
     """
-    import datetime as dt
     from lodgeflow.sources.tables import RUN_EVENTS
 
     t = lambda minute: dt.datetime(2026, 5, 1, 10, minute)
