@@ -11,6 +11,8 @@ and a NULL average reads 0; currencies are averaged as stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,13 +180,21 @@ def cheapest_offers(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame
 
 def browse_offers(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame, city: str | None,
                   source: str | None = None, checkin_date: str | None = None,
-                  limit: int = 25, offset: int = 0) -> DataFrame:
-    """One page of offers, newest ``scraped_at`` first (ties: larger id first)."""
+                  limit: int = 25, offset: int = 0, after: tuple[dt.datetime, int] | None = None) -> DataFrame:
+    """One page of offers, newest ``scraped_at`` first (ties: larger id first).
+
+    ``after`` takes (scraped_at, id) of the last row of the page before, which
+    filters the scan, so that a page deep in the list costs no more than the
+    first.  An ``offset`` has to sort the rows that it skips.
+    """
     base = analytic_base(offers, gazetteer, registry, city)
     if source:
         base = base.filter(F.col("source") == F.lit(source))
     if checkin_date:
         base = base.filter(F.col("checkin_date") == F.lit(checkin_date).cast("date"))
+    if after:
+        at, last_id = F.lit(after[0]).cast("timestamp"), after[1]
+        base = base.filter((F.col("scraped_at") <= at) & ((F.col("scraped_at") < at) | (F.col("id") < last_id)))
     ordered = base.orderBy(F.desc("scraped_at"), F.desc("id"))
     return (
         ordered.offset(int(offset)).limit(int(limit))
@@ -203,23 +213,36 @@ def count_offers(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame, c
 
 def overview_winners(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame, city: str | None,
                      min_score: float = 8.0, min_reviews: int = 50) -> DataFrame:
-    """The four dashboard winners, one row per category that has one."""
-    most = top_hotels(offers, gazetteer, registry, city, limit=1).select(
-        F.lit("most_checkins").alias("category"), "hotel_name", "city",
-        F.col("avg_nightly_rate").alias("nightly_rate"), F.col("avg_guest_score").alias("guest_score"),
-        "checkin_count", F.lit(None).cast("double").alias("value_score"))
-    cheap = cheapest_offers(offers, gazetteer, registry, city, min_score=min_score, limit=1).select(
-        F.lit("cheapest").alias("category"), "hotel_name", "city", "nightly_rate", "guest_score",
-        F.lit(None).cast("bigint").alias("checkin_count"), F.lit(None).cast("double").alias("value_score"))
-    rated = best_rated(offers, gazetteer, registry, city, min_reviews=min_reviews, limit=1).select(
-        F.lit("best_rated").alias("category"), "hotel_name", "city",
-        F.col("avg_nightly_rate").alias("nightly_rate"), F.col("avg_guest_score").alias("guest_score"),
-        "checkin_count", F.lit(None).cast("double").alias("value_score"))
-    value = best_value(offers, gazetteer, registry, city, limit=1).select(
-        F.lit("best_value").alias("category"), "hotel_name", "city",
-        F.col("avg_nightly_rate").alias("nightly_rate"), F.col("avg_guest_score").alias("guest_score"),
-        "checkin_count", "value_score")
-    return most.unionByName(cheap).unionByName(rated).unionByName(value)
+    """The four dashboard winners, one row per category that has one.
+
+    They are the first rows of :func:`top_hotels`, :func:`cheapest_offers`,
+    :func:`best_rated` and :func:`best_value`, found in one pass: hotels are
+    grouped once, and each winner is the least of its ordering values.
+    """
+    c = F.col
+    priced = c("nightly_rate") > 0
+    hotels = analytic_base(offers, gazetteer, registry, city).groupBy("hotel_name", "city").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("nightly_rate").alias("rate"), F.avg("guest_score").alias("score"),
+        F.max("review_count").alias("reviews"), F.count_if(priced).alias("n_priced"),
+        F.avg(F.when(priced, c("nightly_rate"))).alias("priced_rate"), F.avg(F.when(priced, c("guest_score"))).alias("priced_score"),
+        F.min(F.when(priced & (c("guest_score") >= float(min_score)), F.struct("nightly_rate", "id", "guest_score"))).alias("offer"))
+    value = round_half_up(F.try_divide(c("priced_score"), c("priced_rate")) * F.lit(100.0), 3)
+    rounded = lambda name: F.coalesce(round_half_up(c(name), 2), F.lit(0.0))
+
+    def winner(category: str, order: list[Column], rate: Column, score: Column, n: Column, value_score: Column, among: Column) -> Column:
+        row = F.struct(F.lit(category).alias("category"), "hotel_name", "city", rate.alias("nightly_rate"), score.alias("guest_score"),
+                       n.cast("bigint").alias("checkin_count"), value_score.cast("double").alias("value_score"))
+        return F.min(F.when(among, F.struct(*order, c("hotel_name"), c("city"), row.alias("row")))).getField("row")
+
+    none = F.lit(None)
+    rated, cheap, valued = c("reviews") >= int(min_reviews), c("offer").isNotNull(), c("priced_score") >= 7
+    found = hotels.agg(F.array(
+        winner("most_checkins", [-c("n")], rounded("rate"), rounded("score"), c("n"), none, F.lit(True)),
+        winner("cheapest", [c("offer.nightly_rate"), c("offer.id")], c("offer.nightly_rate"), c("offer.guest_score"), none, none, cheap),
+        winner("best_rated", [c("score").isNull(), -c("score")], rounded("rate"), rounded("score"), c("n"), none, rated),
+        winner("best_value", [value.isNull(), -value], rounded("priced_rate"), rounded("priced_score"), c("n_priced"), value, valued),
+    ).alias("rows"))
+    return found.select(F.inline(F.array_compact("rows")))
 
 
 def add_report_columns(offers: DataFrame) -> DataFrame:

@@ -215,67 +215,96 @@ def unique_fetches(fetch_events: DataFrame) -> DataFrame:
     return fetch_events.dropDuplicates(["fetch_id"])
 
 
-def ingest_counters(fetch_events: DataFrame) -> DataFrame:
-    """Request and error counters, computed in one grouping-sets aggregation."""
+# Histogram bucket upper bounds, as the metrics exporter defines them (seconds).
+REQUEST_BOUNDS = (0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 30.0, 60.0)
+PARSE_BOUNDS = (0.01, 0.05, 0.1, 0.5, 1.0, 5.0)
+
+ROLLUP_KEYS = ("hour", "source", "endpoint", "method", "status", "error_type")
+
+
+def roll_up_fetches(fetches: DataFrame) -> DataFrame:
+    """Hourly counts of unique fetches, all of them additive: roll-ups of different fetches are merged by summing.
+
+    Buckets hold the number of durations up to each of the bounds.
+    """
+    c = F.col
+    measures = []
+    for kind, bounds in (("request", REQUEST_BOUNDS), ("parse", PARSE_BOUNDS)):
+        seconds = c(f"{kind}_seconds")
+        measures += [F.count(seconds).alias(f"{kind}_count"), F.coalesce(F.sum(seconds), F.lit(0.0)).alias(f"{kind}_sum"),
+                     F.array(*[F.count_if(seconds <= bound) for bound in bounds]).alias(f"{kind}_buckets")]
+    return fetches.groupBy(F.date_trunc("hour", "ts").alias("hour"), *ROLLUP_KEYS[1:]).agg(
+        F.count(F.lit(1)).alias("requests"), *measures)
+
+
+def _sums(kinds: tuple[str, ...] = ("request", "parse")) -> list[Column]:
+    """Summed counts and buckets of a roll-up, under the same names."""
+    size = {"request": len(REQUEST_BOUNDS), "parse": len(PARSE_BOUNDS)}
+    out = []
+    for kind in kinds:
+        buckets = F.array(*[F.sum(F.col(f"{kind}_buckets")[i]) for i in range(size[kind])])
+        out += [F.sum(f"{kind}_count").alias(f"{kind}_count"), F.sum(f"{kind}_sum").alias(f"{kind}_sum"), buckets.alias(f"{kind}_buckets")]
+    return out
+
+
+def merge_rollups(rollup: DataFrame) -> DataFrame:
+    """One row per key from the rows of several roll-ups."""
+    return rollup.groupBy(*ROLLUP_KEYS).agg(F.sum("requests").alias("requests"), *_sums())
+
+
+def counters_of(rollup: DataFrame) -> DataFrame:
+    """Request and error counters from a roll-up, in one pass: each group gives the counters that it stands for."""
     c = F.col
-    fetches = unique_fetches(fetch_events)
-    failed = (c("status") != "200") | c("error_type").isNotNull()
-    agg = fetches.groupingSets(
+    failed = F.coalesce((c("status") != "200") | c("error_type").isNotNull(), F.lit(False))
+    groups = rollup.groupingSets(
         [["source", "status", "method"], ["source", "error_type"], ["source"]],
         "source", "status", "method", "error_type",
     ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.coalesce(failed, F.lit(False))).alias("n_failed"),
+        F.sum("requests").alias("n"), F.sum(F.when(failed, c("requests")).otherwise(0)).alias("n_failed"),
         F.grouping_id().alias("gid"),
     )
-    # grouping_id bits follow (source, status, method, error_type): 1 = rolled up.
-    requests = agg.filter(c("gid") == 1).select(
-        F.lit("requests").alias("counter"), "source", c("status").alias("label1"), c("method").alias("label2"),
-        c("n").alias("value"))
-    errors = agg.filter((c("gid") == 6) & c("error_type").isNotNull()).select(
-        F.lit("errors").alias("counter"), "source", c("error_type").alias("label1"),
-        F.lit(None).cast("string").alias("label2"), c("n").alias("value"))
-    totals = agg.filter(c("gid") == 7)
-    src_requests = totals.select(
-        F.lit("source_requests").alias("counter"), "source", F.lit(None).cast("string").alias("label1"),
-        F.lit(None).cast("string").alias("label2"), c("n").alias("value"))
-    src_errors = totals.select(
-        F.lit("source_errors").alias("counter"), "source", F.lit(None).cast("string").alias("label1"),
-        F.lit(None).cast("string").alias("label2"), c("n_failed").alias("value"))
-    return requests.unionByName(errors).unionByName(src_requests).unionByName(src_errors)
+    none = F.lit(None).cast("string")
 
+    def counter(name: str, label1: Column, label2: Column, value: str) -> Column:
+        return F.struct(F.lit(name).alias("counter"), label1.alias("label1"), label2.alias("label2"), c(value).alias("value"))
 
-# Histogram bucket upper bounds, as the metrics exporter defines them (seconds).
-REQUEST_BOUNDS = (0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 30.0, 60.0)
-PARSE_BOUNDS = (0.01, 0.05, 0.1, 0.5, 1.0, 5.0)
+    # grouping_id bits follow (source, status, method, error_type): 1 = rolled up.
+    counters = (F.when(c("gid") == 1, F.array(counter("requests", c("status"), c("method"), "n")))
+                .when((c("gid") == 6) & c("error_type").isNotNull(), F.array(counter("errors", c("error_type"), none, "n")))
+                .when(c("gid") == 7, F.array(counter("source_requests", none, none, "n"), counter("source_errors", none, none, "n_failed"))))
+    return groups.select("source", F.inline(counters)).select("counter", "source", "label1", "label2", "value")
 
 
 def _bound_label(b: float) -> str:
     return str(int(b)) if float(b).is_integer() else repr(b)
 
 
-def _histogram(fetches: DataFrame, metric: str, value: str, keys: list[str], bounds: tuple) -> DataFrame:
+def histograms_of(rollup: DataFrame) -> DataFrame:
+    """Cumulative request-time histograms by (source, endpoint) and parse-time by source from a roll-up, in one pass."""
     c = F.col
-    aggs = [F.count_if(c(value) <= F.lit(b)).alias(f"b{i}") for i, b in enumerate(bounds)]
-    aggs += [F.count(c(value)).alias("total_count"), F.sum(c(value)).alias("total_sum")]
-    agg = fetches.filter(c(value).isNotNull()).groupBy(*keys).agg(*aggs)
-    buckets = F.array(*[
-        F.struct(F.lit(_bound_label(b)).alias("le"), c(f"b{i}").alias("bucket_count"))
-        for i, b in enumerate(bounds)
-    ], F.struct(F.lit("+Inf").alias("le"), c("total_count").alias("bucket_count")))
-    endpoint = c("endpoint") if "endpoint" in keys else F.lit(None).cast("string")
-    return agg.select(
-        F.lit(metric).alias("metric"), "source", endpoint.alias("endpoint"),
-        F.inline(buckets), "total_count", "total_sum",
-    )
+    groups = rollup.groupingSets([["source", "endpoint"], ["source"]], "source", "endpoint").agg(*_sums(), F.grouping_id().alias("gid"))
+
+    def series(kind: str, bounds: tuple) -> Column:
+        counts = [*[c(f"{kind}_buckets")[i] for i in range(len(bounds))], c(f"{kind}_count")]
+        labels = [*map(_bound_label, bounds), "+Inf"]
+        return F.array(*[F.struct(F.lit(f"{kind}_seconds").alias("metric"), F.lit(le).alias("le"), n.alias("bucket_count"),
+                                  c(f"{kind}_count").alias("total_count"), c(f"{kind}_sum").alias("total_sum"))
+                         for le, n in zip(labels, counts)])
+
+    rows = (F.when((c("gid") == 0) & (c("request_count") > 0), series("request", REQUEST_BOUNDS))
+            .when((c("gid") == 1) & (c("parse_count") > 0), series("parse", PARSE_BOUNDS)))
+    return groups.select("source", "endpoint", F.inline(rows)).select(
+        "metric", "source", "endpoint", "le", "bucket_count", "total_count", "total_sum")
+
+
+def ingest_counters(fetch_events: DataFrame) -> DataFrame:
+    """Request and error counters of a fetch log."""
+    return counters_of(roll_up_fetches(unique_fetches(fetch_events)))
 
 
 def duration_histograms(fetch_events: DataFrame) -> DataFrame:
-    """Cumulative request-time histograms by (source, endpoint) and parse-time by source."""
-    fetches = unique_fetches(fetch_events).select("source", "endpoint", "request_seconds", "parse_seconds")
-    req = _histogram(fetches, "request_seconds", "request_seconds", ["source", "endpoint"], REQUEST_BOUNDS)
-    parse = _histogram(fetches, "parse_seconds", "parse_seconds", ["source"], PARSE_BOUNDS)
-    return req.unionByName(parse)
+    """Cumulative duration histograms of a fetch log."""
+    return histograms_of(roll_up_fetches(unique_fetches(fetch_events)))
 
 
 # ---------------------------------------------------------------------------------
@@ -354,6 +383,17 @@ SELECT 'source_errors', source, NULL, NULL,
 """
 
 
+FETCH_ROLLUP_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM fetch_events)
+SELECT date_trunc('hour', ts) AS hour, source, endpoint, method, status, error_type, count(*) AS requests,
+  count(request_seconds) AS request_count, coalesce(sum(request_seconds), 0) AS request_sum,
+  list_transform([0.1, 0.5, 1, 2, 5, 10, 30, 60], lambda b: len(list_filter(list(request_seconds), lambda x: x <= b))) AS request_buckets,
+  count(parse_seconds) AS parse_count, coalesce(sum(parse_seconds), 0) AS parse_sum,
+  list_transform([0.01, 0.05, 0.1, 0.5, 1, 5], lambda b: len(list_filter(list(parse_seconds), lambda x: x <= b))) AS parse_buckets
+FROM f GROUP BY ALL
+"""
+
+
 # Cumulative duration histograms, one row per series and upper bound, copies of a fetch counted once.
 DURATION_HISTOGRAMS_SQL = """
 WITH f AS (SELECT DISTINCT * FROM fetch_events),

@@ -8,6 +8,8 @@ dashboard's home view (the capital, Marisport).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import analytics as A
@@ -94,9 +96,9 @@ def run_cheapest_offers(spark: SparkSession, tables_dir: str, city: str = HOME_C
 
 
 def run_browse_offers(spark: SparkSession, tables_dir: str, city: str = HOME_CITY, limit: int = 25,
-                      offset: int = 50) -> DataFrame:
+                      offset: int = 50, after: tuple[dt.datetime, int] | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return A.browse_offers(t.offers, t.gazetteer, t.source_registry, city, limit=limit, offset=offset)
+    return A.browse_offers(t.offers, t.gazetteer, t.source_registry, city, limit=limit, offset=offset, after=after)
 
 
 def run_count_offers(spark: SparkSession, tables_dir: str, city: str = HOME_CITY,

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: source status, request rates, health alerts, monthly figures, page ingest.
+"""Structured Streaming jobs: source status, fetch-log roll-up, request rates, health alerts, monthly figures, page ingest.
 
 Every job reads its table as a file stream, keeps its state in Spark's
 checkpointed state store or in per-micro-batch folders under the job's
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ ERROR_SHARE_LIMIT = 0.10
 SILENCE_HOURS = 24
 ALERT_AS_OF = dt.datetime(2027, 1, 1)
 HOME_CITY, HOME_YEAR = "Marisport", 2026
+COMPACT_EVERY = 16  # micro-batches between two snapshots of what a stream has stored
 
 
 # ---------------------------------------------------------------------------------
@@ -68,6 +69,24 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
 
+def _snapshot_folder(out_dir: str, batch_id: int) -> str:
+    return batch_folder(f"{out_dir}-snapshots", batch_id)
+
+
+def written_until(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """What all micro-batches up to ``batch_id`` wrote: the newest snapshot (:func:`compact`) and the batches after it."""
+    newest = batch_id - batch_id % COMPACT_EVERY
+    parts = [_snapshot_folder(out_dir, newest)] if newest else [batch_folder(out_dir, 0)]
+    return spark.read.parquet(*parts, *[batch_folder(out_dir, b) for b in range(newest + 1, batch_id + 1)])
+
+
+def compact(spark: SparkSession, out_dir: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """After every COMPACT_EVERY-th batch write all that counts so far as one snapshot, so that reads don't grow with the batches."""
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        rows = written_until(spark, out_dir, batch_id - 1).unionByName(spark.read.parquet(batch_folder(out_dir, batch_id)))
+        merge(rows).write.mode("overwrite").parquet(_snapshot_folder(out_dir, batch_id))
+
+
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Across all micro-batch folders, the row each key had in the newest batch that wrote it."""
     rows = spark.read.parquet(out_dir)
@@ -90,24 +109,33 @@ def _folders(work_dir: str, *names: str) -> dict[str, str]:
 # Source status from run events
 # ---------------------------------------------------------------------------------
 
+def latest_versions(runs: DataFrame) -> DataFrame:
+    """The newest stored version of each run."""
+    return runs.groupBy("run_id").agg(F.max_by(F.struct("s", "c", "source", "version"), "version").alias("v")).select("run_id", "v.*")
+
+
 def stream_source_status(run_events: DataFrame, work_dir: str) -> dict[str, str]:
     """Keep every source's collection state current as run events arrive in any order.
 
     Events are paired per run in the state store (update mode: one small
     state per run, spread over executors by run id).  Each micro-batch
-    stores the new versions of the runs it changed, partitioned by source,
+    stores the new versions of the runs it changed
     and merges them into the per-source fold of the previous batch.  The
     fold records which run holds each of its extremes; a source is
     re-folded from its stored run versions only when one of those runs
     changed (a repeated or corrected completion), so the answer stays
     exactly the batch one while a trigger normally reads only its own runs.
+    Snapshots keep the latest version of each run, so a re-fold reads no
+    more than that and the latest few batches.
     """
     paths = _folders(work_dir, "runs", "state", "status", "checkpoint")
     spark = run_events.sparkSession
 
     def fold(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.withColumn("source", F.col("s.source")), paths["runs"], batch_id)
-        current = spark.read.parquet(batch_folder(paths["runs"], batch_id)).drop("source")
+        versions = changed.withColumns({"source": F.col("s.source"), "version": F.lit(batch_id)})
+        write_batch(versions, paths["runs"], batch_id)
+        compact(spark, paths["runs"], batch_id, latest_versions)
+        current = spark.read.parquet(batch_folder(paths["runs"], batch_id)).drop("source", "version")
         delta = H.status_state(H.runs_from_pairs(current))
         previous = batch_folder(paths["state"], batch_id - 1)
         if batch_id > 0 and is_folder(spark, previous):
@@ -119,10 +147,8 @@ def stream_source_status(run_events: DataFrame, work_dir: str) -> dict[str, str]
             fresh = delta.filter(~F.col("source").isin(*redo)) if redo else delta
             state = H.merge_status_states(kept, fresh)
             if redo:
-                versions = spark.read.parquet(paths["runs"]).filter(
-                    F.col("source").isin(*redo) & (F.col("batch_id") <= F.lit(batch_id)))
-                latest = versions.groupBy("run_id").agg(F.max_by(F.struct("s", "c"), F.col("batch_id")).alias("v"))
-                state = state.unionByName(H.status_state(H.runs_from_pairs(latest.select("run_id", "v.*"))))
+                stored = written_until(spark, paths["runs"], batch_id).filter(F.col("source").isin(*redo))
+                state = state.unionByName(H.status_state(H.runs_from_pairs(latest_versions(stored))))
         else:
             state = delta
         write_batch(state, paths["state"], batch_id)
@@ -219,6 +245,52 @@ def run_stream_health_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health_alerts(latest_per_key(spark, paths["hours"], ["source", "window_start"]))
 
 
+# ---------------------------------------------------------------------------------
+# Hourly roll-up of the fetch log
+# ---------------------------------------------------------------------------------
+
+def stream_fetch_rollup(fetch_events: DataFrame, work_dir: str) -> dict[str, str]:
+    """Keep the hourly roll-up of the fetch log current as events arrive, however late.
+
+    Every micro-batch adds the counts of its new fetches.  Copies of a fetch
+    have the same time, so a batch is compared only with the ids stored for
+    the days that it touches.  A replayed batch ignores and replaces what its
+    first attempt wrote.
+    """
+    paths = _folders(work_dir, "ids", "rollup", "checkpoint")
+    spark = fetch_events.sparkSession
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fetches = H.unique_fetches(batch).withColumns({"day": F.date_format("ts", "yyyyMMdd"), "batch": F.lit(batch_id)})
+        days = [r["day"] for r in batch.select(F.date_format("ts", "yyyyMMdd").alias("day")).distinct().collect()]
+        known = [folder for day in days if is_folder(spark, folder := f"{paths['ids']}/day={day}")]
+        if known:
+            before = spark.read.option("basePath", paths["ids"]).parquet(*known).filter(F.col("batch") < batch_id)
+            fetches = fetches.join(before.select("fetch_id"), "fetch_id", "left_anti")
+        fetches = fetches.persist()
+        try:
+            (fetches.select("fetch_id", "day", "batch").repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "batch").parquet(paths["ids"]))
+            write_batch(H.roll_up_fetches(fetches), paths["rollup"], batch_id)
+        finally:
+            fetches.unpersist()
+        compact(spark, paths["rollup"], batch_id, H.merge_rollups)
+
+    run_until_caught_up(fetch_events.writeStream.foreachBatch(fold), paths["checkpoint"])
+    return paths
+
+
+def current_rollup(spark: SparkSession, rollup_dir: str) -> DataFrame:
+    """The roll-up over all micro-batches so far."""
+    newest = spark.read.parquet(rollup_dir).agg(F.max("batch_id")).first()[0]
+    return H.merge_rollups(written_until(spark, rollup_dir, newest))
+
+
+def run_stream_fetch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = stream_fetch_rollup(read_stream(spark, tables_dir, "fetch_events"), new_work_dir(spark, "fetch-rollup"))
+    return current_rollup(spark, paths["rollup"])
+
+
 # ---------------------------------------------------------------------------------
 # Monthly check-ins of a city
 # ---------------------------------------------------------------------------------

@@ -66,6 +66,7 @@ CASES = {
     "run_history": (S.run_run_history, H.RUN_HISTORY_SQL),
     "source_status": (S.run_source_status, H.SOURCE_STATUS_SQL),
     "ingest_counters": (S.run_ingest_counters, H.INGEST_COUNTERS_SQL),
+    "roll_up_fetch_log": (R.run_stream_fetch_rollup, H.FETCH_ROLLUP_SQL),
     "duration_histograms": (S.run_duration_histograms, H.DURATION_HISTOGRAMS_SQL),
     "flatten_graphql_payloads": (X.run_flatten_graphql_payloads, P.FLATTEN_GRAPHQL_PAYLOADS_SQL),
     "catalog_datasets": (X.run_catalog_datasets, P.CATALOG_DATASETS_SQL),
@@ -104,3 +105,11 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     got = rows(run(spark, path).collect())
     want = rows(duck(path).execute(sql).fetchall())
     assert got == want
+
+
+def test_pages_of_offers_by_the_last_row_seen(spark, mid_dir):
+    pages, after = [], None
+    for _ in range(3):
+        pages.append(D.run_browse_offers(spark, mid_dir, limit=7, offset=0, after=after).collect())
+        after = (pages[-1][-1].scraped_at, pages[-1][-1].id)
+    assert [r for page in pages for r in page] == D.run_browse_offers(spark, mid_dir, limit=21, offset=0).collect()

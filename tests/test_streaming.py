@@ -89,6 +89,20 @@ def test_request_rate_counts_late_rows_once(spark, mid_dir, work):
     assert rows_of(got, batch.columns) == rows_of(batch)
 
 
+def test_fetch_rollup_counts_every_fetch_once(spark, mid_dir, work, monkeypatch):
+    monkeypatch.setattr(R, "COMPACT_EVERY", 2)  # so that a few batches make snapshots
+    src, out = os.path.join(work, "in"), os.path.join(work, "out")
+    files = split_table(mid_dir, src, "fetch_events", [1, 1, 1, 1])
+    shutil.copy(files[0], files[0].replace("part-000", "part-004"))  # delivered again as a whole
+    R.stream_fetch_rollup(R.read_stream(spark, src, "fetch_events", max_files_per_trigger=1), out)
+    shutil.copy(files[1], files[1].replace("part-001", "part-005"))  # and again after a restart
+    paths = R.stream_fetch_rollup(R.read_stream(spark, src, "fetch_events", max_files_per_trigger=1), out)
+    log, rollup = Tables(spark, mid_dir).fetch_events, R.current_rollup(spark, paths["rollup"])
+    assert rows_of(rollup) == rows_of(H.roll_up_fetches(H.unique_fetches(log)), rollup.columns)
+    assert rows_of(H.counters_of(rollup)) == rows_of(H.ingest_counters(log))
+    assert rows_of(H.histograms_of(rollup)) == rows_of(H.duration_histograms(log))
+
+
 def test_ingest_pages_stream_equals_batch(spark, mid_dir, work):
     src = os.path.join(work, "in")
     # each search's pages arrive in one file; detail and review pages in their own
@@ -150,13 +164,15 @@ def test_ingest_pages_after_a_search_has_ended_early(spark, work, small_dir):
     assert found == [(0, 20, "First Page Inn"), (1, 22, "Third Page Inn"), (1, 23, "Second Page Inn")]
 
 
-def test_source_status_when_a_latest_run_is_corrected(spark, work):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_source_status_when_a_latest_run_is_corrected(spark, work, monkeypatch, compact_every):
     """A run's completion is followed, one batch later, by a later failed completion of the same run.
 
     The events are made up for this test.
     """
     from lodgeflow.sources.tables import RUN_EVENTS
 
+    monkeypatch.setattr(R, "COMPACT_EVERY", compact_every)
     t = lambda minute: dt.datetime(2026, 5, 1, 10, minute)
 
     def ev(run, event, minute, source, status, records=0, data=None, duration=None, error=None):
