@@ -220,10 +220,10 @@ def conformed_columns(gaz: Gazetteer) -> dict[str, Column]:
     }
 
 
-def conform_offers(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Bring stored offers to the canonical typed shape with defaults filled."""
+def conform_offers(offers: DataFrame, gazetteer: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bring stored offers to the canonical typed shape with defaults filled; columns to keep are passed on as they are."""
     cols = conformed_columns(Gazetteer(gazetteer))
-    return offers.select(F.col("id"), *[e.alias(n) for n, e in cols.items()], merged_raw_data().alias("raw_data"))
+    return offers.select("id", *[e.alias(n) for n, e in cols.items()], *keep, merged_raw_data().alias("raw_data"))
 
 
 PROMOTED_KEYS = ("search_city", "record_type", "location_verified")

@@ -16,7 +16,7 @@ from lodgeflow.operators import statistics as S
 from lodgeflow.operators.quality import Registry
 from lodgeflow.plans.ingest import STATISTICS_YEAR
 from lodgeflow.plans.rules_sql import city_match_sql, normalized_city_sql
-from lodgeflow.sources.tables import Tables
+from lodgeflow.sources.tables import Tables, spread
 
 
 def _cards(t: Tables) -> DataFrame:
@@ -31,6 +31,16 @@ def run_extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.extract_records(t.listing_pages, t.extract_profiles)
 
 
+def run_select_listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of extract_records, selected in SQL through the table function."""
+    t = Tables(spark, tables_dir)
+    E.register_card_function(spark, t.extract_profiles)
+    return spark.sql("""
+        SELECT p.page_id, c.item_pos, p.source, c.name, c.url, c.price, c.score, c.review_count, c.address, c.room_type
+        FROM {pages} p, LATERAL listing_cards(p.source, p.html) c
+        WHERE p.page_kind = 'search' AND p.html IS NOT NULL""", pages=spread(t.listing_pages, "page_id"))
+
+
 def run_extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return E.extract_listings(t.listing_pages, t.extract_profiles, t.gazetteer, t.source_registry)

@@ -7,6 +7,8 @@ Timestamps are written as ISO text with microseconds in UTC.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,21 +69,39 @@ def write_json(df: DataFrame, path: str, mode: str = "append") -> None:
      .json(path))
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType = OFFERS, array_file: bool = False) -> DataFrame:
-    """Read JSON records with a declared schema.
+def read_json(spark: SparkSession, path: str, schema: T.StructType = OFFERS) -> DataFrame:
+    """Read JSON Lines with a declared schema.
 
     Fields are read as text first and then typed, so a mistyped value only
-    nulls itself; a line that is not JSON gives no row.  ``array_file``
-    reads files that each hold one JSON array.
+    nulls itself; a line that is not JSON gives no row.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    reader = spark.read.schema(text_schema).option("mode", "DROPMALFORMED")
-    if array_file:
-        reader = reader.option("multiLine", True)
-    raw = reader.json(path)
+    raw = spark.read.schema(_text_schema(schema)).option("mode", "DROPMALFORMED").json(path)
     return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _text_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType = OFFERS) -> tuple[DataFrame, DataFrame]:
+    """Read files that each hold one JSON array of objects; return their typed rows and the names (``file``) of unreadable files.
+
+    A file that is cut off, empty, or anything but one valid array gives no
+    rows at all.  A mistyped value only nulls itself, and an element that is
+    no object gives no row.  One task reads a file as a whole.
+    """
+    texts = spark.read.text(path, wholetext=True)
+    files = texts.select("value", F.col("_metadata.file_name").alias("file"))
+    # Put in brackets, the text must be exactly one valid value, and by itself an array
+    readable = F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1, F.lit(False)) & F.json_array_length("value").isNotNull()
+    elements = files.filter(readable).select(F.explode(F.from_json("value", "array<string>")).alias("element"))
+    raw = elements.filter(F.ltrim("element").startswith("{")).select(F.from_json("element", _text_schema(schema)).alias("row")).select("row.*")
+    # Empty files give no text to judge, but are listed like all others
+    listed = spark.createDataFrame([(unquote(name.rsplit("/", 1)[-1]),) for name in texts.inputFiles()], "file string")
+    unreadable = listed.join(files.filter(readable), "file", "left_anti")
+    return raw.select(*[_typed(f.name, f.dataType).alias(f.name) for f in schema.fields]), unreadable
+
+
 def json_members(raw: Column) -> Column:
     """Members of a JSON object in a text column, as a map of variants; the last value of a repeated key counts.
 

@@ -252,6 +252,17 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     return map_pages(pages, carry, computed, every_page if keep_unparsed else per_page)
 
 
+def card_values(html: str | None, profile: dict[str, Rule], item_field: str, fields: tuple[str, ...]) -> list[tuple]:
+    """The text of each field in each element that the item selector finds; none for markup that can't be read."""
+    if html is None or item_field not in profile:
+        return []
+    try:
+        items = selector(profile[item_field].selector).select(parse_html(html))
+        return [tuple(read_rule(item, profile[field]) if field in profile else None for field in fields) for item in items]
+    except Exception:  # as in every page scan, such a page gives nothing
+        return []
+
+
 def selector_matches(pages: DataFrame, profiles: dict[str, dict[str, Rule]], places: dict[str, dict[str, str | None]]) -> DataFrame:
     """Rows (source, fetched_at, field, places, matched): how often each page's selectors find an element.
 

@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 
 from lodgeflow.operators import extract as E
+from lodgeflow.plans import extraction as X
 from lodgeflow.sources.tables import LISTING_PAGES
 
 FETCHED = dt.datetime(2026, 3, 1, 12, 0)
@@ -105,6 +106,11 @@ def test_records(pages, tables):
     assert recs[(3, 0)]["name"] == "X"                       # truncated page keeps what was read
 
 
+def test_records_in_sql(spark, small_dir):
+    rows = lambda frame: sorted(map(tuple, frame.collect()))
+    assert rows(X.run_select_listing_cards(spark, small_dir)) == rows(X.run_extract_records(spark, small_dir)) != []
+
+
 def test_listings(pages, tables):
     got = by_key(E.extract_listings(pages, tables.extract_profiles, tables.gazetteer, tables.source_registry)
                  .collect(), "page_id", "item_pos")

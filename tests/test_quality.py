@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import quality as Q
-from lodgeflow.plans.offers_jobs import purge_junk
+from lodgeflow.plans.offers_jobs import import_offer_files, purge_junk
 from lodgeflow.sources import offers_store as store
 from lodgeflow.sources.tables import OFFERS
 
@@ -127,3 +127,20 @@ def test_the_last_value_of_a_repeated_raw_key_counts(spark, tables, tmp_path):
     assert read == {1: ("new", None, True), 2: (None, None, None), 3: (None, None, None)}
     kept, removed = purge_junk(frame, tables.source_registry, str(tmp_path / "purged"))
     assert [r.id for r in kept.collect()] == [1] and removed == 2
+
+
+def test_offer_files_with_json_arrays(spark, tables, tmp_path):
+    # made-up files, some deliberately corrupted
+    row = {"id": 1, "hotel_name": " Palm House ", "source": "StayFinder", "city": "marisport city", "checkin_date": "2026-07-01", "nightly_rate": "cheap",
+           "currency": "Rs", "scraped_at": "2026-06-01T08:30:00.123456", "location_verified": True, "raw_data": '{"a": 1}'}
+    whole = json.dumps([row, row | {"id": 2, "hotel_name": "unknown"}, 7, None, row | {"id": 3, "guest_score": 9.5}], indent=2)
+    files = {"good": whole, "cut": whole[:-20], "empty": "", "none": "[]", "object": json.dumps(row), "two": "[]\n[]", "text": "[offers"}
+    for name, text in files.items():
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{name}.json").write_text(text)
+    target = str(tmp_path / "offers")
+    saved, n = import_offer_files(spark, str(tmp_path / "in"), tables.gazetteer, tables.source_registry, target)
+    found = {r.id: (r.hotel_name, r.city, r.nightly_rate, r.currency, r.guest_score, r.scraped_at) for r in saved.collect()}
+    assert n == 2 and found == {1: ("Palm House", "Marisport", 0.0, "LKR", 0.0, T0), 3: ("Palm House", "Marisport", 0.0, "LKR", 9.5, T0)}
+    unreadable = {r.file for r in spark.read.parquet(f"{target}-unreadable").collect()}
+    assert unreadable == {"cut.json", "empty.json", "object.json", "two.json", "text.json"}
