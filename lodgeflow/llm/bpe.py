@@ -30,7 +30,37 @@ CACHE = 300_000  # runs of text a task remembers; beyond that it starts over
 
 LONG_WORD = 300  # symbols
 
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# Letters and digits of newer Unicode versions than 16, by which the vocabulary's library sorts characters; to it they are symbols
+NEWER_LETTERS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+    10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+NEWER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+# Capitals of Unicode 16 and 17, whose small letters str.lower() may not know
+NEWER_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+                  **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+
+
+def _known(category: str, newer: str) -> str:
+    ranges = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in newer.split())
+    return rf"[\p{{{category}}}--[{ranges}]]"
+
+
+def _pieces(letter: str, digit: str) -> regex.Pattern:
+    return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{letter}+|{digit}|[^\p{{White_Space}}{letter}{digit}]+")
+
+
+_PIECES, _RARE_PIECES = _pieces(r"\p{L}", r"\p{N}"), _pieces(_known("L", NEWER_LETTERS), _known("N", NEWER_DIGITS))
+_RARE = "\u0558"  # the first character for which the versions differ
+
+
+def split_words(chunk: str) -> list[str]:
+    """The words, digits and runs of symbols of a text without white space."""
+    if chunk.isascii() or max(chunk) < _RARE:
+        return _PIECES.findall(chunk)
+    return _RARE_PIECES.findall(chunk.translate(NEWER_CAPITALS))
+
+
 _SPACES = regex.compile(r"\p{White_Space}+")
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")  # white space to str.split(), but symbols here
 
@@ -159,7 +189,7 @@ class Encoder:
             self.known.clear()
             self.compatible.clear()
         new = [chunk for chunk in set().union(*split) if chunk not in self.known]
-        pieces = [[] if chunk in self.special else _PIECES.findall(chunk) for chunk in new]
+        pieces = [[] if chunk in self.special else split_words(chunk) for chunk in new]
         if words := list(set().union(*pieces)):
             ids = dict(zip(words, self.encode_words(words)))
             self.known.update((chunk, b"".join(map(ids.__getitem__, own))) for chunk, own in zip(new, pieces))

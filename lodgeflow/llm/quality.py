@@ -69,10 +69,10 @@ class QualityModel:
 def fit_quality(rows: list[np.ndarray], good: np.ndarray, cost: float = 0.1) -> QualityModel:
     """Scale every indicator by the log ratio of its smoothed frequencies in both classes, then fit the hinge loss.
 
-    With no row of one class, all texts score near the other class.
+    With no row of one class, all texts score near the other class; with no rows at all they score 0.5.
     """
     if good.all() or not good.any():
-        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 3.0 if good.all() and len(good) else 0.0)
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.0 if not len(good) else 3.0 if good.all() else -3.0)
     shares = []
     for of_class in (good, ~good):
         counts = 1.0 + np.bincount(np.concatenate([rows[i] for i in np.flatnonzero(of_class)]), minlength=BUCKETS)

@@ -88,6 +88,16 @@ def test_tokens_equal_the_tokenizers_library(spark):
     assert ids[9001] == ids[9002] == []
 
 
+def test_every_character_is_encoded_as_by_the_tokenizers_library():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    texts = [" ".join(f"a{chr(c)}b {chr(c)}" for c in range(first, first + 64)) for first in range(0, 0x110000, 64) if not 0xD800 <= first < 0xE000]
+    library = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [text for text, own, other in zip(texts, encoder.encode(texts), library) if own.tolist() != other.ids] == []
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_strings_against_every_string(spark, keep_first):
     rng = random.Random(4)
@@ -209,6 +219,14 @@ def test_quality_of_unseen_texts(spark):
     assert all((scores[i] > 0.5) == (i <= 60) for i in range(3, 121, 3)) and 0 <= scores[9001] <= 1
 
 
+def test_quality_with_labels_of_one_kind(spark):
+    frame = documents(spark, ["a text", "another one"])
+    for label, expected in ((0, False), (1, True)):
+        model = quality.train_quality(frame, spark.createDataFrame([(1, label), (2, label)], "doc_id long, label int"))
+        assert {r.score > 0.5 for r in quality.score_quality(frame, model).collect()} == {expected}
+        assert quality.keep_good(frame, model).isEmpty() != expected
+
+
 def test_toxicity_of_unseen_and_misspelt_words(spark):
     rng = random.Random(9)
     texts = [prose(rng, 40) for _ in range(200)]
