@@ -166,6 +166,53 @@ def test_leaks_in_any_order(spark):
         (1, 1, 1.0, 2), (4, 3, 1.0, 1), (6, 1, 1.0, 1), (6, 3, 1.0, 1), (6, 4, 1.0, 1)]
 
 
+def tile_slowly(text, test, least):
+    """Greedy string tiling by comparing all places with each other."""
+    free_text, free_test, tiles = [word != 0 for word in text], [True] * len(test), []
+    while True:
+        found = []
+        for j in range(len(test)):
+            for i in range(len(text)):
+                n = 0
+                while i + n < len(text) and j + n < len(test) and text[i + n] == test[j + n] and free_text[i + n] and free_test[j + n]:
+                    n += 1
+                found.append((n, j, i))
+        longest = max(n for n, _, _ in found)
+        if longest < least:
+            return tiles
+        for n, j, i in found:
+            if n == longest and all(free_text[i : i + n]) and all(free_test[j : j + n]):
+                tiles.append((i, j, n))
+                free_text[i : i + n] = free_test[j : j + n] = [False] * n
+
+
+def test_tiles_against_all_places():
+    rng = random.Random(11)
+    for _ in range(300):
+        text, test = ([rng.randint(first, 3) for _ in range(rng.randint(1, most))] for first, most in ((0, 30), (1, 14)))
+        least = rng.randint(1, 4)
+        assert decontaminate.tile(np.array(text, np.uint64), np.array(test, np.uint64), least) == tile_slowly(text, test, least)
+
+
+def test_leaks_against_tiling_of_all_pairs(spark):
+    rng = random.Random(17)
+    items = [prose(rng, n) for n in (1, 3, 5, 9, 20, 37, 60) for _ in range(3)] + ["ba " * 30, WORDS[0] + " " + " ".join(WORDS[:20])]
+    texts = []
+    for item in items * 4:
+        words = item.split()
+        cut = sorted(rng.randrange(len(words) + 1) for _ in range(2))
+        texts.append(" ".join([prose(rng, 5), *words[cut[1]:], prose(rng, 1), *words[: cut[0]], " ".join(WORDS[:7]), "ba " * rng.choice([0, 40])]))
+    found = decontaminate.find_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    number = {word: i + 1 for i, word in enumerate({w for text in [*texts, *items] for w in text.split()})}
+    expected = set()
+    for doc_id, text in enumerate(texts, 1):
+        for item_id, item in enumerate(items):
+            words, test = ([number[w] for w in t.split()] for t in (text, item))
+            if sum(n for _, _, n in tile_slowly(words, test, min(decontaminate.RUN, len(test)))) >= 0.5 * len(test):
+                expected.add((doc_id, item_id))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("batch", [50, 10_000])
 def test_nearest_vectors_against_all_distances(spark, batch):
     rng = np.random.default_rng(6)
