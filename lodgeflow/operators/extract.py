@@ -43,9 +43,12 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 
 def scan_search_pages(pages: DataFrame, profiles: DataFrame, with_candidates: bool = False,
-                      with_failed: bool = False) -> DataFrame:
+                      with_failed: bool = False, only: tuple[str, ...] | None = None) -> DataFrame:
     """One row per search page: context, item count, next-control state and the raw cards.
 
+    ``only`` names what is read of each card, among the search fields,
+    ``card_text`` and ``jsonld``; by default everything.
+
     ``with_candidates`` also reads the hotel-like objects of JSON blobs in
     the page's scripts (map-site pages) in the same pass; ``with_failed``
     keeps captures with no html as bare rows (for pagination).
@@ -56,8 +59,9 @@ def scan_search_pages(pages: DataFrame, profiles: DataFrame, with_candidates: bo
     if not with_failed:
         search = search.filter(F.col("html").isNotNull())
     return scan_pages(
-        search, load_profiles(profiles), item_field="item", fields=SEARCH_FIELDS,
-        page_fields={"next_state": "next"}, with_card_text=True, with_jsonld=True, carry=PAGE_CONTEXT,
+        search, load_profiles(profiles), item_field="item", fields={f: f for f in SEARCH_FIELDS if only is None or f in only},
+        page_fields={"next_state": "next"}, with_card_text=only is None or "card_text" in only,
+        with_jsonld=only is None or "jsonld" in only, carry=PAGE_CONTEXT,
         extras=extras, keep_unparsed=with_failed)
 
 
@@ -68,7 +72,7 @@ def card_records(scanned: DataFrame) -> DataFrame:
 
 def extract_records(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Raw listing-card field strings, one row per item element of each search page."""
-    return card_records(scan_search_pages(pages, profiles)).select(
+    return card_records(scan_search_pages(pages, profiles, only=tuple(SEARCH_FIELDS))).select(
         "page_id", "item_pos", "source", *SEARCH_FIELDS)
 
 

@@ -136,8 +136,8 @@ def year_range(col: str, year: int) -> Column:
 # Write-side gate
 # ---------------------------------------------------------------------------------
 
-def junk_reason(registry: Registry, record_type: str = "record_type",
-                location_verified: str = "location_verified") -> Column:
+def junk_reason(registry: Registry, record_type: str | Column = "record_type",
+                location_verified: str | Column = "location_verified") -> Column:
     """First write-side rule a row breaks, or NULL when it may be stored.
 
     Values are compared trimmed and lower-cased, NULL as ''.  The record
@@ -146,13 +146,13 @@ def junk_reason(registry: Registry, record_type: str = "record_type",
     """
     src = F.lower(strip_ws(F.coalesce(F.col("source"), F.lit(""))))
     kind = registry.kind_of(src)
-    rtype = F.lower(strip_ws(F.coalesce(F.col(record_type), F.lit(""))))
+    rtype = F.lower(strip_ws(F.coalesce(record_type, F.lit(""))))
     return (
         F.when(kind.isNull() | (kind == F.lit("catalogue")), F.lit("source"))
         .when(is_junk(F.col("hotel_name")), F.lit("name"))
         .when(is_junk(F.col("city")), F.lit("city"))
         .when((kind == F.lit("government")) & rtype.isin(*STATISTICS_RECORD_TYPES), F.lit("statistics"))
-        .when((kind == F.lit("travel")) & ~F.coalesce(F.col(location_verified), F.lit(False)),
+        .when((kind == F.lit("travel")) & ~F.coalesce(location_verified, F.lit(False)),
               F.lit("unverified"))
     )
 

@@ -19,9 +19,9 @@ from lodgeflow.plans.rules_sql import city_match_sql, normalized_city_sql
 from lodgeflow.sources.tables import Tables, spread
 
 
-def _cards(t: Tables) -> DataFrame:
-    """Raw card rows with their page context (searched city) for the per-card cleaning queries."""
-    return E.card_records(E.scan_search_pages(t.listing_pages, t.extract_profiles))
+def _cards(t: Tables, *fields: str) -> DataFrame:
+    """Raw card rows with the given fields and their page context (searched city) for the per-card cleaning queries."""
+    return E.card_records(E.scan_search_pages(t.listing_pages, t.extract_profiles, only=fields))
 
 
 # -- listing cards --------------------------------------------------------------------
@@ -52,27 +52,27 @@ def run_extract_jsonld_locations(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = _cards(Tables(spark, tables_dir))
+    cards = _cards(Tables(spark, tables_dir), "price")
     rate, currency = X.parse_price(F.col("price"))
     return cards.select("page_id", "item_pos", F.col("price").alias("price_text"),
                         rate.alias("nightly_rate"), currency.alias("currency"))
 
 
 def run_normalize_listing_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = _cards(Tables(spark, tables_dir))
+    cards = _cards(Tables(spark, tables_dir), "score")
     return cards.select("page_id", "item_pos", F.col("score").alias("score_text"),
                         X.listing_score(F.col("score")).alias("guest_score"))
 
 
 def run_parse_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = _cards(Tables(spark, tables_dir))
+    cards = _cards(Tables(spark, tables_dir), "review_count")
     text = F.col("review_count")
     return cards.select("page_id", "item_pos", text.alias("text"), X.digits_number(text).alias("digits"),
                         X.decimal_number(text).alias("decimal"), X.integer_number(text).alias("integer"))
 
 
 def run_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = _cards(Tables(spark, tables_dir))
+    cards = _cards(Tables(spark, tables_dir), "name", "address")
     return cards.select("page_id", "item_pos", X.clean_text(F.col("name")).alias("name_clean"),
                         X.clean_text(F.col("address")).alias("address_clean"))
 
@@ -80,12 +80,12 @@ def run_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_absolutize_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     base_url = Registry(t.source_registry).base_url_of(F.col("source"))
-    return _cards(t).select("page_id", "item_pos", X.absolutize(F.col("url"), base_url).alias("url"))
+    return _cards(t, "url").select("page_id", "item_pos", X.absolutize(F.col("url"), base_url).alias("url"))
 
 
 def run_match_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return E.match_cities(_cards(t), t.gazetteer)
+    return E.match_cities(_cards(t, "address", "name", "url"), t.gazetteer)
 
 
 def run_resolve_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

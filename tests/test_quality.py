@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import quality as Q
-from lodgeflow.plans.offers_jobs import import_offer_files, purge_junk
+from lodgeflow.plans.offers_jobs import import_offer_files, purge_junk, purge_months
 from lodgeflow.sources import offers_store as store
 from lodgeflow.sources.tables import OFFERS
 
@@ -144,3 +144,15 @@ def test_offer_files_with_json_arrays(spark, tables, tmp_path):
     assert n == 2 and found == {1: ("Palm House", "Marisport", 0.0, "LKR", 0.0, T0), 3: ("Palm House", "Marisport", 0.0, "LKR", 9.5, T0)}
     unreadable = {r.file for r in spark.read.parquet(f"{target}-unreadable").collect()}
     assert unreadable == {"cut.json", "empty.json", "object.json", "two.json", "text.json"}
+
+
+def test_purging_months_leaves_clean_ones_alone(spark, tables, tmp_path):
+    months = [dt.date(2026, 7, 1), dt.date(2026, 8, 1), dt.date(2026, 9, 1), None]
+    frame = spark.createDataFrame([offer(10 * k + i, checkin=day, verified=not (i == 1 and k in (1, 3)) and k != 2)
+                                   for k, day in enumerate(months) for i in range(3)], OFFERS)
+    stored, output = str(tmp_path / "stored"), str(tmp_path / "purged")
+    store.append_offers(frame, stored)
+    left = purge_months(spark, stored, tables.source_registry, output)
+    assert sorted(r.id for r in left.collect()) == [0, 1, 2, 10, 12, 30, 32]  # the third month was all junk
+    assert {name for name in os.listdir(output) if "=" in name} == {"checkin_month=2026-08", "checkin_month=__HIVE_DEFAULT_PARTITION__"}
+    assert purge_months(spark, stored, tables.source_registry.where("false"), str(tmp_path / "all")).isEmpty()
