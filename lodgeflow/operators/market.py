@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.common import JUNK_WORDS, round_half_up
+from lodgeflow.functions.common import JUNK_WORDS, is_junk, round_half_up
 from lodgeflow.functions.places import Gazetteer, strip_ws
-from lodgeflow.operators.quality import normalize_currency, quality_filter
+from lodgeflow.operators.quality import Registry, junk_reason, normalize_currency, quality_filter
 
 
 def spelling(name: Column) -> Column:
@@ -89,6 +89,40 @@ def site_prices(offers: DataFrame, fx_rates: DataFrame) -> DataFrame:
         ((F.col("highest_usd") - F.col("best.price")) / F.col("highest_usd") * 100).alias("saving_pct"))
 
 
+def price_changes(offers: DataFrame) -> DataFrame:
+    """One row for every offer whose nightly rate differs from the one before it for the same hotel, site, stay and currency.
+
+    offers are those of hotel_offers().  A hotel with very many offers has them spread over its stays.
+    """
+    priced = offers.where("checkout_date > checkin_date AND nightly_rate > 0").withColumn("currency", normalize_currency(F.col("currency")))
+    history = ["name_key", "city", "site", "checkin_date", "checkout_date", "currency"]
+    order = Window.partitionBy(*history).orderBy("scraped_at", "id")
+    seen = priced.select("id", *history, "nightly_rate", "scraped_at", F.lag("nightly_rate").over(order).alias("previous_rate"),
+                         F.lag("scraped_at").over(order).alias("previous_seen_at"))
+    return seen.where("nightly_rate != previous_rate").select(
+        "id", "name_key", "city", F.col("site").alias("source"), "checkin_date", "checkout_date", "currency", "previous_rate", "nightly_rate",
+        ((F.col("nightly_rate") - F.col("previous_rate")) / F.col("previous_rate") * 100).alias("change_pct"), "previous_seen_at", "scraped_at")
+
+
+def rescue_offers(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame) -> DataFrame:
+    """Offers of travel sites that the write-side gate drops for their city alone, with the city that the hotel's other offers settle.
+
+    Adds outcome: 'confirmed' if a stored offer of the hotel has the same city, 'filled' if the offer names none and the hotel
+    is known in one city only, else 'unresolved'; and known_city, NULL if unresolved.
+    """
+    sites, gaz = Registry(registry), Gazetteer(gazetteer)
+    travel = offers.where((sites.kind_of(F.lower(strip_ws(F.coalesce("source", F.lit(""))))) == "travel") & ~is_junk(F.col("hotel_name"))).withColumns({
+        "_key": F.lower(spelling(F.col("hotel_name"))), "_city": gaz.normalize(F.col("city"))})
+    dropped = junk_reason(sites).isNotNull()
+    known = travel.where(~dropped).groupBy("_key").agg(F.collect_set("_city").alias("_known"))
+    unsettled = travel.where(dropped).join(known, "_key", "left")
+    nameless = is_junk(F.col("city"))
+    outcome = (F.when(~nameless & F.array_contains("_known", F.col("_city")), "confirmed")
+               .when(nameless & (F.size("_known") == 1), "filled").otherwise("unresolved"))
+    city = F.when(F.col("outcome") == "confirmed", F.col("_city")).when(F.col("outcome") == "filled", F.col("_known")[0])
+    return unsettled.withColumn("outcome", outcome).withColumn("known_city", city).drop("_key", "_city", "_known")
+
+
 def city_market(offers: DataFrame, occupancy: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Per city and month the collected check-ins and hotels beside official occupancy and room nights.
 

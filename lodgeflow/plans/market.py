@@ -15,6 +15,7 @@ from lodgeflow.operators.quality import Registry, quality_filter, validation_err
 from lodgeflow.plans.offers_jobs import AS_OF
 from lodgeflow.session import new_work_dir
 from lodgeflow.sources.offers_store import write_table
+from lodgeflow.sources.pages import compare_cards, load_profiles
 from lodgeflow.sources.tables import Tables, spread
 
 
@@ -34,6 +35,38 @@ def run_convert_offer_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.with_dollar_rates(t.offers, t.fx_rates).select("id", "nightly_rate", "currency", "usd_rate", "rate_usd")
 
 
+def run_track_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return M.price_changes(M.hotel_offers(t.offers, t.gazetteer, t.source_registry))
+
+
+def run_rescue_unverified_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every offer in question is written with its outcome; those that are settled also go to a table of their own, as verified ones."""
+    t, path = Tables(spark, tables_dir), new_work_dir(spark, "rescued-offers")
+    write_table(M.rescue_offers(spread(t.offers, "id"), t.gazetteer, t.source_registry), f"{path}-judged")
+    judged = spark.read.parquet(f"{path}-judged")
+    settled = judged.where("known_city IS NOT NULL").withColumns({"city": F.col("known_city"), "location_verified": F.lit(True)})
+    write_table(settled.select(t.offers.columns), path)
+    return judged.select("id", "outcome", F.col("known_city").alias("city"))
+
+
+def preview_profiles(pages: DataFrame, old: DataFrame, new: DataFrame, output: str) -> DataFrame:
+    """Per source and field how many card values stay, change, go or come when new selector profiles replace the old ones.
+
+    Pages are parsed once.  Every value that differs is written to ``output`` with its old and new text.
+    """
+    spark, c = pages.sparkSession, F.col
+    compared = compare_cards(pages.where("page_kind = 'search' AND html IS NOT NULL"), load_profiles(old), load_profiles(new), tuple(E.SEARCH_FIELDS))
+    write_table(compared.select("page_id", "source", "cards", F.explode_outer("differences").alias("d")).select("page_id", "source", "cards", "d.*"), output)
+    differences = spark.read.parquet(output)
+    totals = differences.groupBy("source", "page_id").agg(F.first("cards").alias("cards")).groupBy("source").agg(F.sum("cards").alias("cards"))
+    kinds = {"changed": c("old").isNotNull() & c("new").isNotNull(), "lost": c("new").isNull(), "gained": c("old").isNull()}
+    counted = differences.where("field IS NOT NULL").groupBy("source", "field").agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+    every = totals.where("cards > 0").select("source", "cards", F.explode(F.array(*map(F.lit, E.SEARCH_FIELDS))).alias("field"))
+    joined = every.join(counted, ["source", "field"], "left").na.fill(0, list(kinds))
+    return joined.select("source", "field", "cards", (c("cards") - c("changed") - c("lost") - c("gained")).alias("same"), *kinds)
+
+
 def run_city_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return M.city_market(quality_filter(t.offers, t.source_registry), S.occupancy_stats(S.extract_table_rows(t.gov_pages)), t.gazetteer)

@@ -14,6 +14,7 @@ A page that cannot be parsed yields nothing and never fails its task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -263,6 +264,24 @@ def card_values(html: str | None, profile: dict[str, Rule], item_field: str, fie
         return []
 
 
+def compare_cards(pages: DataFrame, old: dict[str, dict[str, Rule]], new: dict[str, dict[str, Rule]], fields: tuple[str, ...]) -> DataFrame:
+    """Rows (page_id, source, cards, differences): the cards that either profile finds, and the fields on which both differ.
+
+    Cards go by their position.  An empty value counts as none.
+    """
+    difference = T.StructType([T.StructField("item_pos", T.IntegerType()), *[T.StructField(n, T.StringType()) for n in ("field", "old", "new")]])
+    computed = T.StructType([T.StructField("cards", T.LongType()), T.StructField("differences", T.ArrayType(difference))])
+
+    def per_page(page: dict) -> list[dict]:
+        before, after = (card_values(page["html"], rules.get(page["source"], {}), "item", fields) for rules in (old, new))
+        none = (None,) * len(fields)
+        found = [{"item_pos": pos, "field": field, "old": a or None, "new": b or None}
+                 for pos, pair in enumerate(zip_longest(before, after, fillvalue=none)) for field, a, b in zip(fields, *pair) if (a or None) != (b or None)]
+        return [{"cards": max(len(before), len(after)), "differences": found}]
+
+    return map_pages(pages, ("page_id", "source"), computed, per_page)
+
+
 def selector_matches(pages: DataFrame, profiles: dict[str, dict[str, Rule]], places: dict[str, dict[str, str | None]]) -> DataFrame:
     """Rows (source, fetched_at, field, places, matched): how often each page's selectors find an element.
 

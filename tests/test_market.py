@@ -10,8 +10,11 @@ from lodgeflow.operators import extract as E
 from lodgeflow.operators import market as M
 from lodgeflow.operators import planning as P
 from lodgeflow.operators import statistics as S
+from lodgeflow.operators.quality import quality_filter
+from lodgeflow.plans import dashboard as D
+from lodgeflow.plans import ingest as I
 from lodgeflow.sources.page_files import load_page_files
-from lodgeflow.sources.tables import FX_RATES, LISTING_PAGES, OFFERS
+from lodgeflow.sources.tables import FX_RATES, LISTING_PAGES, OFFERS, Tables
 
 SEEN = dt.datetime(2026, 3, 1, 12)
 STAY = dt.date(2026, 5, 1), dt.date(2026, 5, 3)
@@ -114,3 +117,68 @@ def test_valid_offers_by_canonical_city(spark, tables):
     stored = offers(spark, {"hotel_name": "A", "city": " MARISPORT "}, {"hotel_name": "A"}, {"hotel_name": None})
     errors = F.when(F.col("hotel_name").isNull(), F.array(F.lit("name"))).otherwise(F.array().cast("array<string>"))
     assert [tuple(r) for r in M.valid_offer_counts(stored, errors, tables.gazetteer).collect()] == [("stayfinder", "Marisport", 2)]
+
+
+def test_price_changes_within_one_history(spark, tables):
+    at = lambda day: SEEN + dt.timedelta(day)
+    stored = offers(
+        spark, {"hotel_name": "Tea Inn", "nightly_rate": 100.0}, {"hotel_name": "tea  inn", "nightly_rate": 100.0, "scraped_at": at(1)},
+        {"hotel_name": "TEA INN", "nightly_rate": 80.0, "scraped_at": at(2), "source": " StayFinder ", "currency": "US$"},
+        {"hotel_name": "Tea Inn", "nightly_rate": 120.0, "scraped_at": at(2)}, {"hotel_name": "Tea Inn", "nightly_rate": 0.0, "scraped_at": at(3)},
+        {"hotel_name": "Tea Inn", "nightly_rate": 90.0, "scraped_at": at(4), "currency": "EUR"},
+        {"hotel_name": "Tea Inn", "nightly_rate": 70.0, "scraped_at": at(4), "source": "mapstay"},
+        {"hotel_name": "Tea Inn", "nightly_rate": 60.0, "scraped_at": at(4), "checkout_date": STAY[0]})
+    found = M.price_changes(M.hotel_offers(stored, tables.gazetteer, tables.source_registry)).orderBy("id").collect()
+    assert [(r.id, r.source, r.previous_rate, r.nightly_rate, r.change_pct, r.previous_seen_at) for r in found] == [
+        (2, "stayfinder", 100.0, 80.0, -20.0, at(1)), (3, "stayfinder", 80.0, 120.0, 50.0, at(2))]
+
+
+def test_unverified_offers_are_settled_by_the_hotels_other_offers(spark, tables):
+    yes = {"location_verified": True}
+    stored = offers(
+        spark, {"hotel_name": "Tea Inn", **yes}, {"hotel_name": "TEA  INN ", "city": "marisport city"}, {"hotel_name": "Tea Inn", "city": "Kandor"},
+        {"hotel_name": "Tea Inn", "city": " n/a ", **yes}, {"hotel_name": "Bay House", **yes}, {"hotel_name": "Bay House", "city": "Kandor", **yes},
+        {"hotel_name": "Bay House", "city": None}, {"hotel_name": "Bay House", "city": "KANDOR"}, {"hotel_name": "Lone House"},
+        {"hotel_name": "unknown"}, {"hotel_name": "Tea Inn", "source": "tourstat", "city": ""}, {"hotel_name": "Tea Inn", "source": "nosuchsite"})
+    found = M.rescue_offers(stored, tables.gazetteer, tables.source_registry).orderBy("id").collect()
+    assert [(r.id, r.outcome, r.known_city) for r in found] == [
+        (1, "confirmed", "Marisport"), (2, "unresolved", None), (3, "filled", "Marisport"), (6, "unresolved", None), (7, "confirmed", "Kandor"),
+        (8, "unresolved", None)]
+
+
+def test_review_job_against_its_reviews(spark, tables, mid_dir):
+    t = Tables(spark, mid_dir)
+    scores = {}
+    for r in E.extract_reviews(t.listing_pages, t.extract_profiles).collect():
+        scores.setdefault(r.hotel_url, []).append(r.score or 0)
+    hotels = {r.url for r in E.extract_details(t.listing_pages, t.extract_profiles).collect() if r.url is not None}
+    found = {r.url: r for r in I.run_ingest_reviews(spark, mid_dir).collect()}
+    assert found.keys() == hotels
+    for url, r in found.items():
+        own = scores.get(url, [])
+        rated = [s for s in own if s > 0]
+        assert (r.total_reviews, r.reviews_with_scores) == (len(own), len(rated))
+        assert abs(r.average_score - (sum(rated) / len(rated) if rated else 0)) <= 0.0051
+
+
+def test_statistics_job_against_its_page_rows(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    pages = {r.page_id: (r.source, r.fetched_at) for r in t.gov_pages.collect()}
+    kinds = {"tourist_arrival": S.arrival_stats, "hotel_occupancy": S.occupancy_stats, "revenue": S.revenue_stats}
+    rows = S.extract_table_rows(t.gov_pages)
+    expected = {(r.page_id, r.table_no, r.row_no, kind) for kind, read in kinds.items() for r in read(rows).collect()}
+    found = I.run_ingest_statistics(spark, mid_dir).collect()
+    assert len(found) == len(expected) and {(r.page_id, r.table_no, r.row_no, r.record_type) for r in found} == expected
+    assert all((r.source, r.scraped_at) == pages[r.page_id] and r.country == "Ceylara" for r in found)
+    assert all((r.arrival_count is None, r.occupancy_pct is None and r.room_nights is None) == (r.record_type != "tourist_arrival", r.record_type != "hotel_occupancy")
+               for r in found if r.record_type == "revenue")
+
+
+def test_approximate_hotels_stay_near_the_exact_count(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    exact = {r.month: (r.rows, r.hotels) for r in quality_filter(t.offers, t.source_registry).where("checkin_date IS NOT NULL").groupBy(
+        F.date_format("checkin_date", "yyyy-MM").alias("month")).agg(F.count("*").alias("rows"), F.countDistinct("hotel_name").alias("hotels")).collect()}
+    found = {r.month: r for r in D.run_approx_monthly_hotels(spark, mid_dir).collect()}
+    assert {month: r.checkins for month, r in found.items()} == {month: rows for month, (rows, _) in exact.items()}
+    near = [abs(r.approx_hotels - exact[month][1]) <= 0.05 * exact[month][1] for month, r in found.items()]
+    assert sum(near) >= 0.95 * len(near) and all(r.approx_hotels <= r.checkins for r in found.values())
