@@ -254,23 +254,24 @@ def stream_fetch_rollup(fetch_events: DataFrame, work_dir: str) -> dict[str, str
 
     Every micro-batch adds the counts of its new fetches.  Copies of a fetch
     have the same time, so a batch is compared only with the ids stored for
-    the days that it touches.  A replayed batch ignores and replaces what its
+    the weeks that it touches.  A replayed batch ignores and replaces what its
     first attempt wrote.
     """
     paths = _folders(work_dir, "ids", "rollup", "checkpoint")
     spark = fetch_events.sparkSession
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fetches = H.unique_fetches(batch).withColumns({"day": F.date_format("ts", "yyyyMMdd"), "batch": F.lit(batch_id)})
-        days = [r["day"] for r in batch.select(F.date_format("ts", "yyyyMMdd").alias("day")).distinct().collect()]
-        known = [folder for day in days if is_folder(spark, folder := f"{paths['ids']}/day={day}")]
+        week = F.date_format(F.date_trunc("week", "ts"), "yyyyMMdd")
+        fetches = H.unique_fetches(batch).withColumns({"week": week, "batch": F.lit(batch_id)})
+        weeks = [r["week"] for r in batch.select(week.alias("week")).distinct().collect()]
+        known = [folder for start in weeks if is_folder(spark, folder := f"{paths['ids']}/week={start}")]
         if known:
             before = spark.read.option("basePath", paths["ids"]).parquet(*known).filter(F.col("batch") < batch_id)
             fetches = fetches.join(before.select("fetch_id"), "fetch_id", "left_anti")
         fetches = fetches.persist()
         try:
-            (fetches.select("fetch_id", "day", "batch").repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch").parquet(paths["ids"]))
+            (fetches.select("fetch_id", "week", "batch").repartition("week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("week", "batch").parquet(paths["ids"]))
             write_batch(H.roll_up_fetches(fetches), paths["rollup"], batch_id)
         finally:
             fetches.unpersist()
