@@ -58,10 +58,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     All rows stay, repeated ones too; null texts stay null and empty ones empty.
     """
-    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    rows = docs.select("doc_id", "text", F.struct(*[name for name in docs.columns if name != "text"]).alias("row"))
     hidden = find_secrets(rows).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    changed = {"text": F.col("text"), "n_chars": F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))}
-    return hidden.select(*[changed.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns])
+    length = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": length}
+    return hidden.select(*[changed[name] if name in changed else F.col("row").getField(name) for name in docs.columns]).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
