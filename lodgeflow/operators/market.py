@@ -74,6 +74,11 @@ def with_dollar_rates(offers: DataFrame, fx_rates: DataFrame) -> DataFrame:
         "rate_usd", F.col("nightly_rate") * F.col("usd_rate")).drop("_currency", "_month", "_rate")
 
 
+def mean_rates(offers: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Mean nightly rate in US dollars of each hotel of hotel_offers(), over its offers with a rate above 0."""
+    return with_dollar_rates(offers, fx_rates).where("rate_usd > 0").groupBy("name_key", "city").agg(F.avg("rate_usd").alias("rate_usd"))
+
+
 def site_prices(offers: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """For each hotel and stay that several sites price: the cheapest site and the saving against the dearest.
 

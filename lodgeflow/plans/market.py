@@ -11,6 +11,7 @@ from lodgeflow.operators import extract as E
 from lodgeflow.operators import market as M
 from lodgeflow.operators import planning as P
 from lodgeflow.operators import statistics as S
+from lodgeflow.operators.neighbours import nearest_hotels
 from lodgeflow.operators.quality import Registry, quality_filter, validation_errors
 from lodgeflow.plans.offers_jobs import AS_OF
 from lodgeflow.session import new_work_dir
@@ -35,6 +36,16 @@ def run_convert_offer_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.with_dollar_rates(t.offers, t.fx_rates).select("id", "nightly_rate", "currency", "usd_rate", "rate_usd")
 
 
+def run_nearby_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels are written with their coordinates and mean rates first, as the search reads them several times."""
+    t, path = Tables(spark, tables_dir), new_work_dir(spark, "located-hotels")
+    offers = M.hotel_offers(t.offers, t.gazetteer, t.source_registry)
+    directory = M.hotel_directory(offers, E.extract_details(t.listing_pages, t.extract_profiles, keep_time=True))
+    located = directory.where("latitude IS NOT NULL AND longitude IS NOT NULL").select("name_key", "city", "latitude", "longitude")
+    write_table(located.join(M.mean_rates(offers, t.fx_rates), ["name_key", "city"], "left"), path)
+    return nearest_hotels(spark.read.parquet(path))
+
+
 def run_track_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return M.price_changes(M.hotel_offers(t.offers, t.gazetteer, t.source_registry))
