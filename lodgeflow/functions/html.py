@@ -12,6 +12,7 @@ stray end tags) and the CSS subset the selector profiles use: tag,
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -41,15 +42,15 @@ class Node:
             stack.extend(reversed(node.elements()))
 
     # -- text --------------------------------------------------------------------
-    def text_nodes(self) -> list[str]:
-        """Text nodes in document order, skipping script, style and template content."""
+    def text_nodes(self, hidden: Collection[str] = RAW_TEXT_TAGS) -> list[str]:
+        """Text nodes in document order, skipping the content of hidden elements: by default script, style and template."""
         out: list[str] = []
         stack: list[Node | str] = [self]
         while stack:
             item = stack.pop()
             if isinstance(item, str):
                 out.append(item)
-            elif item.tag not in RAW_TEXT_TAGS or item is self:
+            elif item.tag not in hidden or item is self:
                 stack.extend(reversed(item.children))
         return out
 

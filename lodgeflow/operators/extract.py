@@ -21,11 +21,12 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
 from lodgeflow.functions.common import JUNK_WORDS, round_half_up
+from lodgeflow.functions.html import parse_html
 from lodgeflow.functions.places import Gazetteer, strip_ws, url_text, with_places
 from lodgeflow.functions import text as X
 from lodgeflow.operators.quality import Registry
 from lodgeflow.session import ship_package
-from lodgeflow.sources.pages import card_values, explode_items, load_profiles, scan_pages, selector_matches
+from lodgeflow.sources.pages import card_values, explode_items, load_profiles, map_pages, scan_pages, selector_matches, visible_texts
 
 SEARCH_FIELDS = {f: f for f in ("name", "url", "price", "score", "review_count", "address", "room_type")}
 PAGE_CONTEXT = ("page_id", "search_id", "page_no", "source", "search_city", "checkin_date", "checkout_date",
@@ -43,18 +44,22 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 
 def scan_search_pages(pages: DataFrame, profiles: DataFrame, with_candidates: bool = False,
-                      with_failed: bool = False, only: tuple[str, ...] | None = None) -> DataFrame:
+                      with_failed: bool = False, only: tuple[str, ...] | None = None, with_texts: bool = False) -> DataFrame:
     """One row per search page: context, item count, next-control state and the raw cards.
 
     ``only`` names what is read of each card, among the search fields,
     ``card_text`` and ``jsonld``; by default everything.
 
     ``with_candidates`` also reads the hotel-like objects of JSON blobs in
-    the page's scripts (map-site pages) in the same pass; ``with_failed``
+    the page's scripts (map-site pages) in the same pass; ``with_texts``
+    also the page's distinct visible texts; ``with_failed``
     keeps captures with no html as bare rows (for pagination).
     """
-    extras = {"candidates": (T.ArrayType(HOTEL_CANDIDATE), lambda page: hotel_objects(find_blobs(page["html"])))} \
-        if with_candidates else None
+    extras = {}
+    if with_candidates:
+        extras["candidates"] = (T.ArrayType(HOTEL_CANDIDATE), lambda page: hotel_objects(find_blobs(page["html"])))
+    if with_texts:
+        extras["texts"] = (T.ArrayType(T.StringType()), lambda page: visible_texts(page["tree"]))
     search = pages.filter(F.col("page_kind") == F.lit("search"))
     if not with_failed:
         search = search.filter(F.col("html").isNotNull())
@@ -65,6 +70,14 @@ def scan_search_pages(pages: DataFrame, profiles: DataFrame, with_candidates: bo
         extras=extras, keep_unparsed=with_failed)
 
 
+def texts_without_profile(pages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """page_id, source and visible texts of the search pages that scan_search_pages() leaves out, as their site has no card selector."""
+    known = [source for source, profile in load_profiles(profiles).items() if "item" in profile]
+    others = pages_of_kind(pages, "search").filter(~F.coalesce(F.col("source").isin(known), F.lit(False)))
+    texts = T.StructType([T.StructField("texts", T.ArrayType(T.StringType()))])
+    return map_pages(others, ("page_id", "source"), texts, lambda page: [{"texts": visible_texts(parse_html(page["html"]))}])
+
+
 def card_records(scanned: DataFrame) -> DataFrame:
     """One row per card of a search-page scan: page context, raw field strings, card text, JSON-LD."""
     return explode_items(scanned, *[c for c in PAGE_CONTEXT if c != "page_id"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import extract as E
+from lodgeflow.operators import losses as L
 from lodgeflow.operators import market as M
 from lodgeflow.operators import planning as P
 from lodgeflow.operators import statistics as S
@@ -46,6 +47,14 @@ def run_nearby_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_hotels(spark.read.parquet(path))
 
 
+def run_missed_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages are parsed once; their texts and the known names are written, as the search reads both twice."""
+    t, path = Tables(spark, tables_dir), new_work_dir(spark, "page-names")
+    write_table(L.known_names(M.hotel_offers(t.offers, t.gazetteer, t.source_registry)), f"{path}-known")
+    write_table(L.page_names(t.listing_pages, t.extract_profiles, t.gazetteer), path)
+    return L.missed_hotels(spark.read.parquet(path), spark.read.parquet(f"{path}-known"))
+
+
 def run_track_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return M.price_changes(M.hotel_offers(t.offers, t.gazetteer, t.source_registry))

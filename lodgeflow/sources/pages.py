@@ -62,6 +62,11 @@ def node_joined_text(node: Node) -> str:
     return node.get_text(" ", strip=True)
 
 
+def visible_texts(root: Node) -> list[str]:
+    """Distinct text nodes of a page outside scripts and styles, in document order; blank ones are left out."""
+    return list(dict.fromkeys(text for text in root.text_nodes(hidden=("script", "style")) if text.strip()))
+
+
 def next_state(node: Node | None) -> str:
     """State of a pagination control: absent, disabled (attribute or class) or enabled."""
     if node is None:
@@ -180,7 +185,7 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
     item; at most ``max_items`` are returned.  Pages whose source has no
     profile (or no item selector, when items are asked for) yield nothing.
     ``extras`` maps further output names to ``(type, fn(page) -> value)``,
-    computed from the page's row in the same pass.  ``keep_unparsed`` also
+    computed in the same pass from the page's row and its parsed ``tree``.  ``keep_unparsed`` also
     emits a bare row (no items, NULL values) for a page that can't be read, so
     failed captures stay visible without a second read of the table.
     """
@@ -220,7 +225,7 @@ def scan_pages(pages: DataFrame, profiles: dict[str, dict[str, Rule]], *,
             return []
         if item_field is not None and item_field not in profile:
             return []
-        root = parse_html(html)
+        root = page["tree"] = parse_html(html)
         row: dict = {}
         for out_name, name in page_fields.items():
             rule = rule_for(profile, name, out_name)
