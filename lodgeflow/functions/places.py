@@ -214,6 +214,16 @@ def with_places(rows: DataFrame, gazetteer: DataFrame, keys: tuple[str, ...], te
     return rows.join(named, list(keys), "left").withColumn("_places", F.coalesce("_places", none)), NamedPlaces("_places", longest)
 
 
+def with_canonical_city(rows: DataFrame, gazetteer: DataFrame, column: str = "city", max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
+    """Rows with the names in ``column`` normalised as by :meth:`Places.normalize`; a large gazetteer is joined by alias."""
+    name = F.col(column)
+    if not is_large(gazetteer, max_rows):
+        return rows.withColumn(column, Gazetteer(gazetteer).normalize(name))
+    known = gazetteer.groupBy(F.col("alias").alias("_alias")).agg(F.max("city").alias("_canonical"))
+    found = rows.join(known, F.lower(strip_ws(name)) == F.col("_alias"), "left")
+    return found.withColumn(column, F.when(name.isNotNull(), F.coalesce("_canonical", title_case(strip_ws(name))))).drop("_alias", "_canonical")
+
+
 def names_of_city(gazetteer: DataFrame, city: str) -> DataFrame:
     """Lower-cased names (``name``) that denote a city: as given if it is unknown, else the canonical name and every alias."""
     given = gazetteer.sparkSession.createDataFrame([(city.strip().lower(), city.lower())], "alias string, name string")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.common import round_half_up
-from lodgeflow.functions.places import Gazetteer
+from lodgeflow.functions.places import Gazetteer, with_canonical_city
 from lodgeflow.operators.quality import analytic_base, quality_predicate, Registry, year_range
 
 
@@ -268,18 +268,14 @@ def source_inventory(offers: DataFrame, registry: DataFrame) -> DataFrame:
 
 def monthly_price_trends(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame) -> DataFrame:
     """Monthly rate and volume per canonical city, US-dollar offers only."""
-    gaz = Gazetteer(gazetteer)
     base = offers.filter(
         quality_predicate(Registry(registry))
         & (F.col("nightly_rate") > 0)
         & F.col("checkin_date").isNotNull()
         & (F.upper(F.trim(F.col("currency"))) == F.lit("USD"))
     )
-    keyed = base.select(
-        gaz.normalize(F.col("city")).alias("city"),
-        F.date_format("checkin_date", "yyyy-MM").alias("month"),
-        "hotel_name", "nightly_rate",
-    )
+    keyed = with_canonical_city(base, gazetteer).select(
+        "city", F.date_format("checkin_date", "yyyy-MM").alias("month"), "hotel_name", "nightly_rate")
     return keyed.groupBy("city", "month").agg(
         F.count(F.lit(1)).alias("offers"),
         F.countDistinct("hotel_name").alias("hotels"),
@@ -313,10 +309,8 @@ def top_hotels_per_city(offers: DataFrame, gazetteer: DataFrame, registry: DataF
     ``WindowGroupLimit`` before the exchange to keep just k rows per city
     from each partition.
     """
-    gaz = Gazetteer(gazetteer)
-    base = offers.filter(quality_predicate(Registry(registry))).select(
-        gaz.normalize(F.col("city")).alias("city"), "hotel_name", "nightly_rate", "guest_score"
-    ).filter(F.col("city") != "")
+    base = with_canonical_city(offers.filter(quality_predicate(Registry(registry))), gazetteer).select(
+        "city", "hotel_name", "nightly_rate", "guest_score").filter(F.col("city") != "")
     grouped = base.groupBy("city", "hotel_name").agg(
         F.count(F.lit(1)).alias("checkin_count"),
         _avg2("nightly_rate").alias("avg_nightly_rate"),
@@ -329,8 +323,7 @@ def top_hotels_per_city(offers: DataFrame, gazetteer: DataFrame, registry: DataF
 
 def normalize_cities(offers: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Every offer's city re-normalised through the gazetteer."""
-    gaz = Gazetteer(gazetteer)
-    return offers.select("id", F.col("city").alias("city_raw"), gaz.normalize(F.col("city")).alias("city"))
+    return with_canonical_city(offers.select("id", F.col("city").alias("city_raw"), "city"), gazetteer)
 
 
 # ---------------------------------------------------------------------------------

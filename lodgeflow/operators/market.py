@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.common import JUNK_WORDS, is_junk, round_half_up
-from lodgeflow.functions.places import Gazetteer, strip_ws
+from lodgeflow.functions.places import Gazetteer, strip_ws, with_canonical_city
 from lodgeflow.operators.quality import Registry, junk_reason, normalize_currency, quality_filter
 
 
@@ -28,9 +28,8 @@ def spelling(name: Column) -> Column:
 
 def hotel_offers(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame) -> DataFrame:
     """Usable offers of named hotels in named cities, with spelling, name_key, canonical city and site."""
-    named = quality_filter(offers, registry).withColumns({
-        "spelling": spelling(F.col("hotel_name")), "city": Gazetteer(gazetteer).normalize(F.col("city")),
-        "site": F.lower(strip_ws(F.col("source")))}).withColumn("name_key", F.lower("spelling"))
+    named = with_canonical_city(quality_filter(offers, registry), gazetteer).withColumns({
+        "spelling": spelling(F.col("hotel_name")), "site": F.lower(strip_ws(F.col("source")))}).withColumn("name_key", F.lower("spelling"))
     return named.where(~F.col("name_key").isin(*JUNK_WORDS) & ~F.lower("city").isin(*JUNK_WORDS))
 
 
@@ -115,9 +114,9 @@ def rescue_offers(offers: DataFrame, gazetteer: DataFrame, registry: DataFrame)
     Adds outcome: 'confirmed' if a stored offer of the hotel has the same city, 'filled' if the offer names none and the hotel
     is known in one city only, else 'unresolved'; and known_city, NULL if unresolved.
     """
-    sites, gaz = Registry(registry), Gazetteer(gazetteer)
-    travel = offers.where((sites.kind_of(F.lower(strip_ws(F.coalesce("source", F.lit(""))))) == "travel") & ~is_junk(F.col("hotel_name"))).withColumns({
-        "_key": F.lower(spelling(F.col("hotel_name"))), "_city": gaz.normalize(F.col("city"))})
+    sites = Registry(registry)
+    travel = with_canonical_city(offers.where((sites.kind_of(F.lower(strip_ws(F.coalesce("source", F.lit(""))))) == "travel") & ~is_junk(F.col("hotel_name"))).withColumns({
+        "_key": F.lower(spelling(F.col("hotel_name"))), "_city": F.col("city")}), gazetteer, "_city")
     dropped = junk_reason(sites).isNotNull()
     known = travel.where(~dropped).groupBy("_key").agg(F.collect_set("_city").alias("_known"))
     unsettled = travel.where(dropped).join(known, "_key", "left")
@@ -164,6 +163,6 @@ def reviews_by_hotel(reviews: DataFrame, details: DataFrame) -> DataFrame:
 
 def valid_offer_counts(offers: DataFrame, errors: Column, gazetteer: DataFrame) -> DataFrame:
     """Offers without validation errors by source and canonical city."""
-    return offers.where(F.size(errors) == 0).groupBy(
-        F.lower(strip_ws(F.col("source"))).alias("source"), Gazetteer(gazetteer).normalize(F.col("city")).alias("city")).agg(
+    return with_canonical_city(offers.where(F.size(errors) == 0), gazetteer).groupBy(
+        F.lower(strip_ws(F.col("source"))).alias("source"), "city").agg(
         F.count("*").alias("valid_offers"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.common import dimension_rows
-from lodgeflow.functions.places import Gazetteer
+from lodgeflow.functions.places import Gazetteer, with_canonical_city
 from lodgeflow.operators.extract import is_usable, stops_after
 from lodgeflow.operators.quality import Registry
 
@@ -132,7 +132,7 @@ def crawl_gaps(manifest: DataFrame, captures: DataFrame, gazetteer: DataFrame) -
     c, search = F.col, ["source", "city", "checkin_date", "checkout_date"]
     planned = manifest.groupBy(*search, "page_no").agg(
         F.countDistinct("request_id").alias("requests"), F.min(F.struct("request_id", "url"))["url"].alias("url"))
-    captured = captures.withColumn("city", Gazetteer(gazetteer).normalize(c("search_city"))).groupBy(*search, "page_no").agg(
+    captured = with_canonical_city(captures.withColumn("city", c("search_city")), gazetteer).groupBy(*search, "page_no").agg(
         F.count("*").alias("captures"), F.max(is_usable()).alias("usable"), F.max(is_usable() & stops_after()).alias("final"))
     last = captured.where("final").groupBy(*search).agg(F.min("page_no").alias("last_page"))
     return planned.join(captured, [*search, "page_no"], "left").join(last, search, "left").where(

@@ -77,6 +77,12 @@ def test_a_large_gazetteer_gives_the_answers_of_a_small_one(spark, tables):
     assert isinstance(gaz, places.NamedPlaces) and answers[0] == answers[1]
 
 
+def test_names_are_normalised_alike_with_any_gazetteer(spark, tables):
+    stored = tables.offers.select("id", "city").union(spark.createDataFrame([(-1, None), (-2, " "), (-3, "\u00a0KANDOR "), (-4, "st. élan-bay")], "id long, city string"))
+    small, joined = ({r.id: r.city for r in places.with_canonical_city(stored, tables.gazetteer, max_rows=n).collect()} for n in (20_000, 0))
+    assert small == joined and [joined[i] for i in (-1, -2, -3, -4)] == [None, "", "Kandor", "St. Élan-Bay"]
+
+
 def test_cards_and_filters_with_a_million_aliases(spark, tables):
     more = spark.range(1_000_000).select(F.concat(F.lit("hamlet "), "id").alias("alias"), F.concat(F.lit("Hamlet "), "id").alias("city"),
                                          *[F.lit(None).cast("string").alias(n) for n in ("unless_word", "unless_pattern", "then_city")])
