@@ -25,7 +25,7 @@ from lodgeflow.operators import health as H
 from lodgeflow.operators import quality as Q
 from lodgeflow.plans import ingest as I
 from lodgeflow.session import is_folder, new_work_dir
-from lodgeflow.sources.tables import SCHEMAS, Tables, conform_to
+from lodgeflow.sources.tables import SCHEMAS, SLOW_ROW_TASKS, Tables, conform_to
 
 FETCH_LATENESS = "7 hours"
 RATE_WINDOW, RATE_SLIDE = "60 seconds", "30 seconds"
@@ -371,7 +371,8 @@ def walk_search(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
 
 def stream_page_scan(pages: DataFrame, tables: Tables, path: str, checkpoint: str) -> None:
     """Parse new captures as they arrive and append the result to ``path``, in a folder for each hour of arrival."""
-    spread = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")  # one file of pages is one task
+    tasks = SLOW_ROW_TASKS * pages.sparkSession.sparkContext.defaultParallelism
+    spread = pages.repartition(tasks, "page_id")  # one file of pages is one task
     parsed = I.scan_collection_pages(spread, tables.extract_profiles, tables.gazetteer).withColumn(
         "arrived", F.date_format(F.current_timestamp(), "'h'yyyyMMddHH"))
     run_until_caught_up(parsed.writeStream.partitionBy("arrived").option("path", path), checkpoint)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeflow.functions.html import parse_html
 from lodgeflow.operators import extract as E
 from lodgeflow.operators import payloads as P
 from lodgeflow.operators import quality as Q
 from lodgeflow.session import is_folder
+from lodgeflow.sources.pages import map_rows
 
 
 def test_hotels_at_any_depth_in_document_order():
@@ -66,3 +68,21 @@ def test_folders_are_found_by_path_and_uri(spark, tmp_path):
     (tmp_path / "file").write_text("x")
     assert is_folder(spark, str(tmp_path)) and is_folder(spark, tmp_path.as_uri())
     assert not is_folder(spark, str(tmp_path / "file")) and not is_folder(spark, str(tmp_path / "none"))
+
+
+def test_results_of_few_rows_are_held_at_a_time(spark):
+    class Result(dict):
+        held = 0
+
+        def __init__(self, **values):
+            super().__init__(**values)
+            Result.held += 1
+
+        def __del__(self):
+            Result.held -= 1
+
+    rows = spark.range(0, 1000, 1, 1)
+    out = map_rows(rows, ("id",), ("id",), T.StructType([T.StructField("held", T.IntegerType())]), lambda row: [Result(held=Result.held)])
+    found = out.collect()
+    assert sorted(r["id"] for r in found) == list(range(1000))
+    assert max(r["held"] for r in found) < 200
