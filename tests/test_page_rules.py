@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeflow.functions.html import parse_html
+from lodgeflow.functions.html import parse_html, selector
 from lodgeflow.operators import extract as E
 from lodgeflow.operators import payloads as P
 from lodgeflow.operators import quality as Q
@@ -86,3 +86,20 @@ def test_results_of_few_rows_are_held_at_a_time(spark):
     found = out.collect()
     assert sorted(r["id"] for r in found) == list(range(1000))
     assert max(r["held"] for r in found) < 200
+
+
+def test_pages_of_one_file_split_are_dealt_out(spark):
+    rows = spark.range(0, 8000, 1, 8).where("id < 1000")  # all in the first of eight splits
+    out = map_rows(rows, ("id",), ("id",), T.StructType([T.StructField("same", T.LongType())]), lambda row: [{"same": row["id"]}], spread_on="id")
+    tasks = out.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 1000
+    assert max(r["count"] for r in tasks) < 200
+
+
+def test_elements_inside_another_are_a_slice_of_the_page():
+    page = parse_html("<div id='a'><p class='x'>1<b>2</b><p>3</div><div><p class='x y'>4</div><br><i>5")
+    first, second = (node for node in page.elements() if node.tag == "div")
+    assert [node.get_text() for node in first.iter_descendants()] == ["12", "2", "3"]
+    assert [node.get_text() for node in second.iter_descendants()] == ["4"]
+    assert [node.get_text() for node in selector(".x, i").select(page)] == ["12", "4", "5"]
+    assert selector("#a").select(second) == [] and selector("p + p").select_one(first).get_text() == "3"
