@@ -121,6 +121,23 @@ def test_repeated_strings_against_every_string(spark, keep_first):
         assert places.get(i + 1, set()) == expected
 
 
+def test_common_phrases_are_no_pieces(spark):
+    rng = random.Random(5)
+    phrase, passage = " sent to all our guests today ", prose(rng, 70)[:410]
+    texts = [phrase.join(prose(rng, 12) for _ in range(9)) for _ in range(12)]
+    found = []
+    for text in texts:
+        part = np.frombuffer(text.encode(), np.uint8)
+        found.append(set(repeats.stretches(part, np.array([0, len(part)]), 400)[3].tolist()))
+    assert all(found) and len(set.union(*found)) == sum(map(len, found))
+
+    texts[0], texts[1] = texts[0] + passage + "1", "2" + passage + texts[1]
+    starts = {0: len(texts[0]) - 411, 1: 1}
+    frame = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    places = {r.row: {p.at + k for p in r.places for k in range(p.strings)} for r in repeats.find_repeats(frame, 400, keep_first=False).collect()}
+    assert places == {row: set(range(at, at + 11)) for row, at in starts.items()}
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(8)
     base = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(80)]
