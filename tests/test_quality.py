@@ -146,6 +146,32 @@ def test_offer_files_with_json_arrays(spark, tables, tmp_path):
     assert unreadable == {"cut.json", "empty.json", "object.json", "two.json", "text.json"}
 
 
+def parses(frame, capsys):
+    """How often the executed plan of a frame parses JSON text."""
+    capsys.readouterr()
+    frame.explain()
+    return capsys.readouterr().out.count("from_json(")
+
+
+def test_json_is_parsed_once_for_all_uses(spark, tables, tmp_path, capsys):
+    (tmp_path / "a.json").write_text('[{"id": 1}]')
+    offers, _ = store.read_json_arrays(spark, str(tmp_path))
+    gated = Q.drop_junk(offers, tables.gazetteer, tables.source_registry)
+    assert 0 < parses(gated, capsys) == parses(offers, capsys)  # the gate reads parsed values
+    merged = spark.createDataFrame([offer(1)], OFFERS).select(Q.merged_raw_data())
+    assert parses(merged, capsys) == 2  # raw_data and the promoted columns
+
+
+def test_arrays_with_elements_that_are_no_objects(spark, tmp_path):
+    # made-up files
+    texts = ['[{"id": 1}, null, {"id": 2}]', ' \n[null]', '[{"id": 3}, [{"id": 4}], "text", {"id": "5", "raw_data": {"a": [1]}}]', '[{}]', '1, [2]', '[{"id": 6}], 7']
+    for i, text in enumerate(texts):
+        (tmp_path / f"{i}.json").write_text(text)
+    offers, unreadable = store.read_json_arrays(spark, str(tmp_path))
+    assert sorted((r.id or 0, r.raw_data) for r in offers.collect()) == [(0, None), (1, None), (2, None), (3, None), (5, '{"a":[1]}')]
+    assert {r.file for r in unreadable.collect()} == {"4.json", "5.json"}
+
+
 def test_purging_months_leaves_clean_ones_alone(spark, tables, tmp_path):
     months = [dt.date(2026, 7, 1), dt.date(2026, 8, 1), dt.date(2026, 9, 1), None]
     frame = spark.createDataFrame([offer(10 * k + i, checkin=day, verified=not (i == 1 and k in (1, 3)) and k != 2)
