missed_hotels: clean each text and name once

Symptom: missed_hotels spends most of its name search on cleaning texts, in Spark and in Python.
Evidence: The plan normalises page texts in Python in five places. Spark moved the filter on a text's number of words ahead of distinct() and across the join, so every copy of a text was cleaned and split, twice. The filter on short names did the same to the name of every offer.
Fix: Texts are no longer filtered by their words, as short ones give no matches anyway. Names are counted by length instead of filtered, so that duplicates go first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1759 -> 1150 s, shuffle 0.76 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 354 -> 387 MB; at 6 GB of input CPU 8553 -> 4406 s, shuffle 4.37 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 78 -> 36 s, peak JVM execution memory of a task 807 -> 773 MB; with hot keys, at 1 GB of input CPU 1896 -> 1045 s, shuffle 0.76 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 354 -> 387 MB.

@@ -21,9 +21,13 @@ def comparable(text: Column) -> Column:
 
 
 def known_names(offers: DataFrame) -> DataFrame:
-    """Distinct comparable names (``name``) of hotels with a name_key, without very short ones."""
-    return offers.select("name_key").distinct().select(comparable(F.col("name_key")).alias("name")).where(
-        F.char_length("name") >= SHORTEST_NAME).distinct()
+    """Distinct comparable names (``name``) of hotels with a name_key, without very short ones.
+
+    Names that are long enough are counted, not filtered: Spark would move a filter on the name ahead of the first distinct(),
+    and drop that one beside a second distinct(), and so clean the name of every offer.
+    """
+    names = offers.select("name_key").distinct().select(comparable(F.col("name_key")).alias("name"))
+    return names.groupBy("name").agg(F.count_if(F.char_length("name") >= SHORTEST_NAME).alias("long")).where("long > 0").select("name")
 
 
 def pieces(text: Column) -> Column:
@@ -41,7 +45,8 @@ def names_in_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
     if not lengths:
         return texts.select("text", F.lit("").alias("name")).where("false")
     c = F.col
-    split = texts.select("text", pieces(comparable(c("text"))).alias("pieces")).where(F.size("pieces") >= lengths[0])
+    # Texts are not filtered by their pieces: Spark would move that filter ahead of distinct() and joins, and split every copy of a text
+    split = texts.select("text", pieces(comparable(c("text"))).alias("pieces"))
 
     def is_free(at: Column) -> Column:
         return ~F.coalesce(F.get("pieces", at).rlike(f"^{WORD}"), F.lit(False))
@@ -51,7 +56,7 @@ def names_in_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
         return F.transform(fitting, lambda n: F.struct(
             start.alias("start"), (start + n).alias("end"), F.array_join(F.slice("pieces", start + 1, n), "").alias("name")))
 
-    starts = F.filter(F.sequence(F.lit(0), F.size("pieces") - 1), lambda i: is_free(i - 1))
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size("pieces") - 1, F.lit(0))), lambda i: is_free(i - 1))
     runs = split.select("text", F.explode(starts).alias("start"), "pieces").select("text", F.inline(runs_from(c("start"))))
     before = Window.partitionBy("text").orderBy("start", c("end").desc()).rowsBetween(Window.unboundedPreceding, -1)
     found = runs.join(known, "name").withColumn("covered_to", F.max("end").over(before))

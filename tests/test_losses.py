@@ -57,3 +57,20 @@ def test_missed_hotels_of_each_kind_of_page(spark, tables):
     assert sorted(map(tuple, found)) == [
         (1, "s", "bay inn annex"), (1, "s", "sea view"), (2, "s", "tea inn"), (3, "other", "sea view"), (3, "other", "tea inn"),
         (4, "mapstay", "sea view"), (5, "mapstay", "sea view")]
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_text_and_name_is_cleaned_once(spark):
+    """Copies are dropped before the costly cleaning, not after it."""
+    offers = spark.range(20).selectExpr("concat('Sea View ', id % 3) AS name_key")
+    known = L.known_names(offers)
+    assert "composed" not in optimized(known).rpartition("Aggregate [name_key")[2]
+    named = spark.createDataFrame([(1, "s", ["Sea View 1", None, "", "-"], None), (2, "s", ["Sea View 1"], ["sea view 1"]), (3, None, None, None)],
+                                  "page_id bigint, source string, texts array<string>, extracted array<string>")
+    stored = spark.createDataFrame(known.collect(), "name string")
+    missed = L.missed_hotels(named, stored)
+    assert optimized(missed).count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in missed.collect()] == [(1, "s", "sea view 1")]
