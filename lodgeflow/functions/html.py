stream_ingest_pages: read plain tags, places and page records once

Symptom: stream_ingest_pages takes much JVM and Python time per GB of captured pages.
Evidence: Profiles name three causes. HTMLParser matches every tag several times. JSON-LD texts and city lookups are evaluated again wherever their result is used. For each search, itertuples() makes a new class, which takes longer than the page records themselves.
Fix: One match reads a tag with quoted attributes; all other markup goes to HTMLParser as before. JSON-LD and city lookups are evaluated once per value. Page records are read column by column.
Effect: at 1 GB of input CPU 2328 -> 1750 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 489 -> 489 MB; at 6 GB of input CPU 9470 -> 7026 s, shuffle 6.54 -> 6.54 GB, spill 0.23 -> 0.26 GB, read 4.14 -> 4.14 GB, longest task 172 -> 93 s, peak JVM execution memory of a task 1112 -> 1112 MB; with hot keys, at 1 GB of input CPU 2005 -> 1761 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 384 -> 384 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -88,6 +89,14 @@ IMPLIED_ENDS = {
 }
 
 
+# Tags as most pages write them: quoted attributes set apart by spaces.  One match reads such a tag; HTMLParser reads all others.
+_PLAIN_START = re.compile(r"""<([a-zA-Z][a-zA-Z0-9]*)((?:[ \t\n]+[a-zA-Z][a-zA-Z0-9:_-]*=(?:"[^"]*"|'[^']*'))*)[ \t\n]*>""")
+_PLAIN_ATTRIBUTE = re.compile(r"""([a-zA-Z][a-zA-Z0-9:_-]*)=("[^"]*"|'[^']*')""")
+_PLAIN_END = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)>")
+#: Elements whose content HTMLParser may have to read as text.
+TEXT_ONLY_TAGS = frozenset("script style textarea title iframe noembed noframes noscript plaintext xmp".split())
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -98,6 +107,20 @@ class _TreeBuilder(HTMLParser):
         """Keep no count of lines: nobody asks where a tag stood."""
         return j
 
+    def parse_starttag(self, i):
+        plain = _PLAIN_START.match(self.rawdata, i)
+        if plain is None or (tag := plain[1].lower()) in TEXT_ONLY_TAGS:
+            return super().parse_starttag(i)
+        self.handle_starttag(tag, [(name.lower(), unescape(value[1:-1])) for name, value in _PLAIN_ATTRIBUTE.findall(plain[2])])
+        return plain.end()
+
+    def parse_endtag(self, i):
+        plain = _PLAIN_END.match(self.rawdata, i) if self.cdata_elem is None else None
+        if plain is None:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1].lower())
+        return plain.end()
+
     def _end_implied(self, tag):
         ended, holders = IMPLIED_ENDS[tag]
         for i in range(len(self.stack) - 1, 0, -1):

@@ -142,18 +142,21 @@ class Gazetteer(Places):
             found,
             lambda a: F.struct(F.length(a).alias("n"), self.canonical(a).alias("city"), a.alias("alias")),
         )
-        best = F.array_max(ranked)
-        city = F.coalesce(best.getField("city"), F.lit(""))
-        for r in self.rows:
-            if r["unless_word"] and r["unless_pattern"] and r["then_city"]:
-                word = r"(?U)\b" + re.escape(r["unless_word"].lower()) + r"\b"
-                cond = (
-                    (best.getField("alias") == F.lit(r["alias"]))
-                    & lowered.rlike(word)
-                    & lowered.rlike("(?U)" + r["unless_pattern"])
-                )
-                city = F.when(cond, F.lit(r["then_city"])).otherwise(city)
-        return city
+
+        def city_of(best: Column) -> Column:
+            city = F.coalesce(best.getField("city"), F.lit(""))
+            for r in self.rows:
+                if r["unless_word"] and r["unless_pattern"] and r["then_city"]:
+                    word = r"(?U)\b" + re.escape(r["unless_word"].lower()) + r"\b"
+                    cond = (
+                        (best.getField("alias") == F.lit(r["alias"]))
+                        & lowered.rlike(word)
+                        & lowered.rlike("(?U)" + r["unless_pattern"])
+                    )
+                    city = F.when(cond, F.lit(r["then_city"])).otherwise(city)
+            return city
+
+        return computed_once(F.array_max(ranked), city_of)
 
 
 def word_runs(text: Column, longest: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
-from lodgeflow.functions.common import JUNK_WORDS, round_half_up
+from lodgeflow.functions.common import JUNK_WORDS, computed_once, round_half_up
 from lodgeflow.functions.html import parse_html
 from lodgeflow.functions.places import Gazetteer, strip_ws, url_text, with_places
 from lodgeflow.functions import text as X
@@ -137,11 +137,13 @@ def jsonld_location(blocks: Column, clean: bool = True) -> Column:
         e.getField("@type").isNull() | e.getField("@type").isin(*JSONLD_TYPES)))
 
     def text(value: Column) -> Column:
-        return F.when(value.isNotNull(), X.clean_text(value)) if clean else value
+        return X.clean_text(value) if clean else value
 
     def parts(e: Column) -> Column:
         raw = e.getField("address")
-        obj = F.when(raw.startswith("{"), F.from_json(raw, JSONLD_ADDRESS_SCHEMA))
+        return computed_once(F.when(raw.startswith("{"), F.from_json(raw, JSONLD_ADDRESS_SCHEMA)), lambda obj: parts_of(e, raw, obj))
+
+    def parts_of(e: Column, raw: Column, obj: Column) -> Column:
         joined = F.concat_ws(", ", F.filter(F.array(
             obj.getField("streetAddress"), obj.getField("addressLocality"), obj.getField("addressRegion")),
             lambda p: p.isNotNull() & (p != F.lit(""))))
@@ -153,16 +155,18 @@ def jsonld_location(blocks: Column, clean: bool = True) -> Column:
             text(address).alias("address"), text(obj.getField("addressLocality")).alias("locality"),
             pair.alias("pair"))
 
-    per_entry = F.transform(counting, parts)
-    pair = F.try_element_at(F.filter(F.transform(per_entry, lambda p: p.getField("pair")), lambda p: p.isNotNull()),
-                            F.lit(-1))
-    decoded = F.struct(
-        (F.size(counting) > 0).alias("counted"),
-        _last_nonempty(F.transform(per_entry, lambda p: p.getField("address"))).alias("address"),
-        _last_nonempty(F.transform(per_entry, lambda p: p.getField("locality"))).alias("locality"),
-        pair.getField("lat").alias("latitude"),
-        pair.getField("lng").alias("longitude"),
-    )
+    def location(per_entry: Column) -> Column:
+        pair = F.try_element_at(F.filter(F.transform(per_entry, lambda p: p.getField("pair")), lambda p: p.isNotNull()),
+                                F.lit(-1))
+        return F.struct(
+            (F.size(per_entry) > 0).alias("counted"),
+            _last_nonempty(F.transform(per_entry, lambda p: p.getField("address"))).alias("address"),
+            _last_nonempty(F.transform(per_entry, lambda p: p.getField("locality"))).alias("locality"),
+            pair.getField("lat").alias("latitude"),
+            pair.getField("lng").alias("longitude"),
+        )
+
+    decoded = computed_once(F.transform(counting, parts), location)
     # most cards carry no JSON-LD at all; they skip the decoding and get a NULL struct
     return F.when(F.size(F.coalesce(blocks, F.array().cast("array<string>"))) > 0, decoded)
 
@@ -180,10 +184,8 @@ def extract_jsonld_locations(pages: DataFrame, profiles: DataFrame) -> DataFrame
 # ---------------------------------------------------------------------------------
 
 def first_nonempty(*cities: Column) -> Column:
-    out: Column = F.lit("")
-    for c in reversed(cities):
-        out = F.when(F.coalesce(c, F.lit("")) != F.lit(""), c).otherwise(out)
-    return out
+    """The first city that is neither NULL nor '', else ''; each is looked up once, and only if those before it gave none."""
+    return F.coalesce(*[computed_once(city, lambda found: F.when(found != F.lit(""), found)) for city in cities], F.lit(""))
 
 
 def match_cities(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -351,11 +351,10 @@ def walk_search(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
     """
     pages = {row[0]: list(row) for row in zip(*state.get)} if state.exists else {}
     for frame in frames:
-        for row in frame[list(PAGE_RECORD)].itertuples(index=False):
-            old = pages.get(row.page_no)
-            if old is None or (row.at, row.page_id) < (old[1], old[2]):
-                pages[row.page_no] = [int(row.page_no), int(row.at), int(row.page_id), bool(row.usable), bool(row.last),
-                                      old is not None and old[5], row.arrived]
+        for page_no, at, page_id, usable, last, _, arrived in zip(*(frame[name] for name in PAGE_RECORD)):
+            old = pages.get(page_no)
+            if old is None or (at, page_id) < (old[1], old[2]):
+                pages[page_no] = [int(page_no), int(at), int(page_id), bool(usable), bool(last), old is not None and old[5], arrived]
     due, number = [], 0
     while number in pages and pages[number][3]:
         page = pages[number]

@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from lodgeflow.functions.places import Gazetteer
 from lodgeflow.operators import extract as E
 from lodgeflow.plans import extraction as X
 from lodgeflow.sources.tables import LISTING_PAGES
@@ -220,3 +222,15 @@ def test_extraction_health(spark, tables):
                                    for i, (source, text) in enumerate(captures)], LISTING_PAGES)
     found = E.extraction_health(frame, tables.extract_profiles, tables.gazetteer)
     assert sorted(map(tuple, found.collect())) == [("mapstay", 3, 2, 2 / 3, 0), ("stayfinder", 4, 1, 0.25, 1)]
+
+
+def test_places_of_cards_are_looked_up_once(spark, tables):
+    """Regular expressions over names and addresses, and JSON-LD texts, are evaluated once however often their result is used."""
+    gaz, c = Gazetteer(tables.gazetteer), F.col
+    rows = spark.createDataFrame([("Inn, Marisport", None, None), (None, "by Velmar road, Marisport", []), ("x", "", [None, "{", '{"address": "A"}']), (None, None, ["[]"])],
+                                 "address string, name string, blocks array<string>")
+    read = rows.select(E.first_nonempty(gaz.match_text(c("address")), gaz.match_text(c("name")), F.lit(None)).alias("city"), E.jsonld_location(c("blocks")).alias("ld"))
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("regexp_extract_all"), plan.count("from_json")) == (2, 2)
+    assert [(r.city, r.ld and tuple(r.ld)) for r in read.collect()] == [
+        ("Marisport", None), ("Marisport", None), ("", (True, "A", None, None, None)), ("", (False, None, None, None, None))]
